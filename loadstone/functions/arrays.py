@@ -1,16 +1,21 @@
-"""Searching constant arrays."""
+"""Constant arrays, and searching them."""
+
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """An array or map that Spark folds into one literal, where ``lit`` would send an expression per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def count_up_to(ascending: Column, length: int, value: Column) -> Column:
     """How many of the ``length`` elements of a sorted array are at most ``value``, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(length.bit_length(), 1)))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(ascending, passed + stride - 1) <= value, passed + stride).otherwise(
-            passed
-        ),
-    )
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, passed + stride - 1) <= value, passed + stride).otherwise(passed)
+
+    strides = [1 << bit for bit in reversed(range(length.bit_length()))]
+    return F.aggregate(constant(strides, "array<int>"), F.lit(0), advance)

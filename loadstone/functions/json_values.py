@@ -1,5 +1,7 @@
 """Reading untrusted JSON text as variants, which tell null from missing and text from numbers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,8 +17,21 @@ def parse_strict(text: Column) -> Column:
     pair = F.try_variant_get(
         F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))), "$", "array<variant>"
     )
-    whole = F.filter(F.array(pair), lambda found: F.get(found, 1).try_cast("string") == _END_MARK)
-    return F.get(F.get(whole, 0), 0)
+    return _once(pair, lambda found: F.when(F.get(found, 1).try_cast("string") == _END_MARK, F.get(found, 0)))
+
+
+def parse_typed(text: Column, schema: str) -> Column:
+    """A JSON object as a struct of ``schema``, in which a value of the wrong type is null on its own.
+
+    Spark's typed parser is several times faster than casting a variant, but gives up the whole array
+    around a wrong value. Only the texts that it complains about take the slower way.
+    """
+
+    def mended(parsed: Column) -> Column:
+        fitted = F.try_variant_get(F.try_parse_json(text), "$", schema)
+        return F.when(parsed["_misfit"].isNull(), parsed.dropFields("_misfit")).otherwise(fitted)
+
+    return _once(F.from_json(text, f"{schema}, _misfit string", {"columnNameOfCorruptRecord": "_misfit"}), mended)
 
 
 def member(value: Column, path: str) -> Column:
@@ -43,3 +58,8 @@ def has_content(value: Column) -> Column:
     """Whether the value is a string, array or object with something in it."""
     spelled = F.to_json(value)
     return F.coalesce(F.left(spelled, F.lit(1)).isin('"', "[", "{") & ~spelled.isin('""', "[]", "{}"), F.lit(False))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` bound to a variable, so that it is computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)

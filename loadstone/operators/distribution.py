@@ -11,9 +11,10 @@ def repartition(rows: DataFrame, count: int) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores, ahead of costly work on each row.
+    """Spread a scan of a few small files over all cores, ahead of costly work on each row.
 
-    Well-compressed JSON makes few splits for much parsing. A large table is left as it is.
+    Well-compressed JSON makes few row groups for much parsing. A large table is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return repartition(scan, cores) if scan.rdd.getNumPartitions() < cores else scan
+    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores / 2
+    return repartition(scan, cores) if is_small else scan

@@ -1,10 +1,11 @@
-"""Lag, lead and running sums over groups that are too large for one task.
+"""Lag, lead and running sums over groups that may be too large for one task.
 
-A plain window sorts each group in a single task. Here the sort order of the whole table is cut into
-slices at sampled rows, and the window runs per group and slice. Only a group that contains a cut
-spans several slices, so what must be carried across the cuts is at most two rows per cut.
+A plain window sorts each group in a single task. Here a sample shows which groups are hot, their
+order is cut into slices at the sampled rows, and the window runs per group and slice. What must be
+carried across the cuts is one row per slice. The sample affects the balance, never the result.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,8 +15,11 @@ from pyspark.sql.types import ArrayType
 from loadstone.functions.arrays import count_up_to
 from loadstone.session import shuffle_partitions
 
-CUTS_PER_TASK = 8
-MAX_CUTS = 20_000
+SAMPLED_ROWS_PER_TASK = 32
+MAX_SAMPLED_ROWS = 50_000
+
+# A group with this many sampled rows would fill about a quarter of a task on its own.
+MIN_ROWS_OF_HOT_GROUP = 8
 
 
 def scan_in_order(
@@ -33,44 +37,45 @@ def scan_in_order(
     null at the group's ends, and ``running_sums`` up to and including the row. ``rows`` is read
     several times, so cut its lineage first if it is costly.
     """
-    sliced = _slice(rows, keys, order)
     position = F.struct(*order)
     inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
     across = Window.partitionBy("_group").orderBy("_slice")
 
-    summaries, carries, results = [], [], {}
-    for name, value in (previous or {}).items():
-        summaries.append(F.max_by(value, position).alias(name))
-        carries.append(F.lag(name).over(across).alias(name))
-        has_previous = F.lag("_slice").over(inside).isNotNull()
-        results[name] = F.when(has_previous, F.lag(value).over(inside)).otherwise(F.col("_carry")[name])
-    for name, value in (following or {}).items():
-        summaries.append(F.min_by(value, position).alias(name))
-        carries.append(F.lead(name).over(across).alias(name))
-        has_following = F.lead("_slice").over(inside).isNotNull()
-        results[name] = F.when(has_following, F.lead(value).over(inside)).otherwise(F.col("_carry")[name])
+    # Per new column: its value within a slice, each slice's summary, and its value with the other slices' carry.
+    within, summaries, carries, whole = {}, [], [], {}
+    for neighbours, shift, edge in ((previous, F.lag, F.max_by), (following, F.lead, F.min_by)):
+        for name, value in (neighbours or {}).items():
+            within[name] = shift(value).over(inside)
+            summaries.append(edge(value, position).alias(name))
+            carries.append(shift(name).over(across).alias(name))
+            whole[name] = F.when(shift("_slice").over(inside).isNull(), F.col("_carry")[name]).otherwise(within[name])
     for name, value in (running_sums or {}).items():
+        within[name] = F.coalesce(F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
         summaries.append(F.sum(value).alias(name))
         carries.append(F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias(name))
-        so_far = F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, 0))
-        results[name] = F.coalesce(so_far, F.lit(0)) + F.coalesce(F.col("_carry")[name], F.lit(0))
+        whole[name] = within[name] + F.coalesce(F.col("_carry")[name], F.lit(0))
 
-    at_cuts = sliced.where("_at_cut").groupBy("_group", "_slice").agg(*summaries)
-    carried = at_cuts.select("_group", "_slice", F.struct(*carries).alias("_carry"))
-    scanned = sliced.join(F.broadcast(carried), ["_group", "_slice"], "left").withColumns(results)
-    return scanned.drop("_group", "_slice", "_at_cut", "_carry")
+    slicing = _hot_slices(rows, keys, order)
+    if slicing is None:
+        return rows.withColumn("_slice", F.lit(0)).withColumns(within).drop("_slice")
+    is_hot, slice_no = slicing
+    sliced = rows.withColumns({"_group": F.struct(*keys), "_slice": F.when(is_hot, slice_no).otherwise(0)})
+    per_slice = sliced.where(is_hot).groupBy("_group", "_slice").agg(*summaries)
+    carried = per_slice.select("_group", "_slice", F.struct(*carries).alias("_carry"))
+    scanned = sliced.join(F.broadcast(carried), ["_group", "_slice"], "left").withColumns(whole)
+    return scanned.drop("_group", "_slice", "_carry")
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number each row's slice, and mark the rows whose group reaches one of that slice's cuts."""
-    position = F.struct(*keys, *order)
-    wanted = min(CUTS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_CUTS)
+def _hot_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, Column] | None:
+    """Whether a row's group is hot, and the number of its slice; ``None`` if no group is."""
+    group, place = F.xxhash64(*keys), F.struct(*keys, *order)
+    wanted = min(SAMPLED_ROWS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SAMPLED_ROWS)
     sample = rows.select(*keys, *order).sample(wanted / max(rows.count(), wanted), seed=1)
-    spelled = [cut for (cut,) in sample.select(F.to_json(position)).collect()]
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(spelled)}]"), ArrayType(sample.schema)))
+    sampled = sample.select(group, F.to_json(place, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})).collect()
 
-    def shares_group(index: Column) -> Column:
-        return F.struct(*(F.get(cuts, index)[key].alias(key) for key in keys)) == F.col("_group")
-
-    numbered = rows.withColumns({"_group": F.struct(*keys), "_slice": count_up_to(cuts, len(spelled), position)})
-    return numbered.withColumn("_at_cut", shares_group(F.col("_slice") - 1) | shares_group(F.col("_slice")))
+    hot = {key for key, size in Counter(key for key, _ in sampled).items() if size >= MIN_ROWS_OF_HOT_GROUP}
+    if not hot:
+        return None
+    spelled = [cut for key, cut in sampled if key in hot]
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(spelled)}]"), ArrayType(sample.schema)))
+    return group.isin(sorted(hot)), count_up_to(cuts, len(spelled), place)

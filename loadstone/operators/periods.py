@@ -1,13 +1,12 @@
 """Placing rows in time: zones, days and the half-open intervals that scheduled runs cover."""
 
-import json
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from loadstone.functions.arrays import count_up_to
+from loadstone.functions.arrays import constant, count_up_to
 from loadstone.functions.names import named
 from loadstone.functions.temporal import (
     DAY_MONTH_YEAR,
@@ -88,7 +87,7 @@ class Calendar:
     def __init__(self, rows: DataFrame, column: str):
         distinct = rows.select(F.unix_date(named(column)).alias("day")).dropna().distinct()
         self.epoch_days: list[int] = sorted(day for (day,) in distinct.collect())
-        self._days = F.from_json(F.lit(json.dumps(self.epoch_days)), "array<int>")
+        self._days = constant(self.epoch_days, "array<int>")
 
     def __len__(self) -> int:
         return len(self.epoch_days)
@@ -98,6 +97,10 @@ class Calendar:
         return [date(1970, 1, 1) + timedelta(days=day) for day in self.epoch_days]
 
     def number_of(self, day: Column) -> Column:
+        """The number of a day; -1 if the calendar lacks it."""
+        return (F.array_position(self._days, F.unix_date(day)) - 1).cast("int")
+
+    def number_as_of(self, day: Column) -> Column:
         """The number of the calendar's last day on or before ``day``; -1 if there is none."""
         return count_up_to(self._days, len(self), F.unix_date(day)) - 1
 

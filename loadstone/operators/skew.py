@@ -17,7 +17,11 @@ from loadstone.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 50
-PIECES_PER_TASK = 4
+
+# A key is hot if it would fill this share of a task. It is dealt in pieces so small that it does not
+# matter when several of them hash to the same task.
+HOT_SHARE_OF_TASK = 0.25
+PIECES_PER_TASK = 16
 
 # Keys beyond the heaviest 128 hold under 1% of the rows each, and adaptive execution splits those.
 MAX_SALTED_KEYS = 128
@@ -52,13 +56,13 @@ def salted_join(
     sides = [left] if unique_right else [left, right.where(~any_null(keys))]
     salts = _salts_per_hot_key(sides, key_hash)
     if 0 in salts:
-        left, right = _deal(left, salts[0], "_left_salt"), _repeat(right, salts[0], "_left_salt")
+        left, right = _deal(left, keys, salts[0], "_left_salt"), _repeat(right, salts[0], "_left_salt")
         on.append("_left_salt")
     if 1 not in salts:
         return left.join(right, on, how).drop("_left_salt")
 
     # A key that is hot on the right has partners, so a copy of a left row that meets none is surplus.
-    left, right = _repeat(left, salts[1], "_right_salt"), _deal(right, salts[1], "_right_salt")
+    left, right = _repeat(left, salts[1], "_right_salt"), _deal(right, on, salts[1], "_right_salt")
     joined = left.join(right.withColumn("_met", F.lit(True)), [*on, "_right_salt"], how)
     return joined.where(F.col("_met") | (salts[1] == 1)).drop("_left_salt", "_right_salt", "_met")
 
@@ -82,18 +86,23 @@ def _salts_per_hot_key(sides: Sequence[DataFrame], key_hash: Column) -> dict[int
         .orderBy(F.desc("sampled"), F.asc_nulls_first("side"))
         .take(MAX_SALTED_KEYS + 1)
     )
-    pieces = PIECES_PER_TASK * shuffle_partitions(sides[0].sparkSession)
+    tasks = shuffle_partitions(sides[0].sparkSession)
     salts: dict[int, Column] = {}
     for side, key, sampled in heaviest[1:]:
-        needed = math.ceil(pieces * sampled / heaviest[0].sampled)
-        if needed > 1 and sampled >= MIN_SAMPLED_ROWS:
-            salts[side] = salts.get(side, F).when(key_hash == key, needed)
+        filled_tasks = tasks * sampled / heaviest[0].sampled
+        if filled_tasks >= HOT_SHARE_OF_TASK and sampled >= MIN_SAMPLED_ROWS:
+            when = salts[side].when if side in salts else F.when
+            salts[side] = when(key_hash == key, math.ceil(PIECES_PER_TASK * filled_tasks))
     return {side: choice.otherwise(1) for side, choice in salts.items()}
 
 
-def _deal(rows: DataFrame, salts: Column, name: str) -> DataFrame:
-    """The input partition picks the salt: it parts exact copies, and a retried task picks the same."""
-    return rows.withColumn(name, F.spark_partition_id() % salts)
+def _deal(rows: DataFrame, keys: Sequence[str], salts: Column, name: str) -> DataFrame:
+    """Salt by the input partition, which parts exact copies, and by the first id-like column.
+
+    Unlike a random salt, both are the same again when a lost task is repeated.
+    """
+    ids = [column for column, kind in rows.dtypes if kind in ("bigint", "int") and column not in keys]
+    return rows.withColumn(name, F.pmod(F.hash(F.spark_partition_id(), *all_named(ids[:1])), salts))
 
 
 def _repeat(rows: DataFrame, salts: Column, name: str) -> DataFrame:

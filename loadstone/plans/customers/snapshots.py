@@ -110,7 +110,7 @@ def enrich_as_of(changes: DataFrame, snapshots: DataFrame) -> DataFrame:
         .withColumn("extract_no", F.explode(F.sequence("extract_no", "last_valid")))
     )
     dated = once_each(changes.select("change_id", "custid", "changed_at")).withColumn(
-        "extract_no", extracts.calendar.number_of(F.col("changed_at").cast("date"))
+        "extract_no", extracts.calendar.number_as_of(F.col("changed_at").cast("date"))
     )
     enriched = fill_defaults(look_up(dated, known, ["custid", "extract_no"]), {"usermodify": UNKNOWN_EDITOR})
     customer = ("snapshot_date", F.col("status").alias("customer_status"), "balance", "usermodify")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadstone.functions.text import is_code
 from loadstone.plans.models.features import learn_features, log_size
+from loadstone.workspace import cut_lineage
 
 # A slight ridge penalty makes the fit unique although one-hot columns add up to the intercept.
 RIDGE = 1e-3
@@ -28,7 +29,7 @@ def predict_closure(contracts: DataFrame, learn_before: date) -> DataFrame:
 
     numbers = {"amount": log_size("amount"), "terminals": log_size("terminals"), "fee_rate": F.col("fee_rate")}
     features = learn_features(older, ["product", "custtype", "auto_renew"], numbers).alias("features")
-    model = LogisticRegression(regParam=RIDGE, tol=1e-5, family="binomial").fit(
+    model = LogisticRegression(regParam=RIDGE, tol=1e-4, family="binomial").fit(
         older.select(features, F.col("closed").cast("double").alias("label"))
     )
     scored = model.transform(newer.select("contract_id", "closed", features))
@@ -50,6 +51,10 @@ def impute_amounts(contracts: DataFrame, learn_before: date) -> DataFrame:
 
     categories = ["product", "custtype", "auto_renew", "brid"]
     features = learn_features(older, categories, {"terminals": log_size("terminals")}).alias("features")
-    model = LinearRegression(regParam=RIDGE, solver="normal").fit(older.select(features, F.ln(amount).alias("label")))
+
+    # Least squares needs only the mean and the number of the contracts that have equal terms.
+    alike = older.groupBy(*categories, "terminals").agg(F.avg(F.ln(amount)).alias("label"), F.count("*").alias("rows"))
+    examples = cut_lineage(alike.select(features, "label", "rows"))
+    model = LinearRegression(regParam=RIDGE, solver="normal", weightCol="rows").fit(examples)
     estimated = model.transform(wanted.select("contract_id", "kind", "amount", features))
     return estimated.select("contract_id", "kind", "amount", F.exp("prediction").alias("estimate"))

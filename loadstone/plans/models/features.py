@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadstone.functions.arrays import constant
 from loadstone.functions.numbers import is_finite
 from loadstone.session import run_together
 
@@ -50,5 +52,7 @@ def _frequent_levels(training: DataFrame, categories: Sequence[str]) -> dict[str
 
 
 def _one_hot(name: str, levels: list[str]) -> Column:
-    value = F.col(name).cast("string")
-    return F.array(*(value.eqNullSafe(level) for level in levels)).cast("array<double>")
+    """A row of the identity matrix, or zeros for a value that is not among the levels."""
+    place = F.array_position(constant(levels, "array<string>"), F.col(name).cast("string"))
+    codes = constant(np.eye(len(levels) + 1)[:, 1:].tolist(), "array<array<double>>")
+    return F.get(codes, F.coalesce(place, F.lit(0)).cast("int"))

@@ -34,7 +34,7 @@ class PriceHistory:
 
     def merge(self, responses: DataFrame, set_aside_path: str) -> None:
         """Merge a batch of responses; batches may come in any order and be replayed."""
-        unwrapped = cut_lineage(unwrap(use_all_cores(responses)))
+        unwrapped = cut_lineage(unwrap(use_all_cores(responses), typed=True))
         run_together(
             responses.sparkSession,
             lambda: self._bars.merge(observed_bars(unwrapped)),
@@ -48,7 +48,8 @@ class PriceHistory:
 
 def find_revisions(responses: DataFrame) -> DataFrame:
     """Every close that differs from the one that the previous fetch gave for the same bar."""
-    bars = observed_bars(unwrap(use_all_cores(responses))).select(*BAR_KEY, *FETCH_ORDER, "position", "close")
+    unwrapped = unwrap(use_all_cores(responses), typed=True)
+    bars = observed_bars(unwrapped).select(*BAR_KEY, *FETCH_ORDER, "position", "close")
     observations = cut_lineage(latest_per_key(bars, ["response_id", "timestamp"], ["position"]).drop("position"))
     compared = scan_in_order(observations, BAR_KEY, FETCH_ORDER, previous={"before": F.struct("response_id", "close")})
     return compared.where(F.col("close") != F.col("before.close")).select(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.json_shape import JSON_SHAPE_SCHEMA, json_shape
-from loadstone.functions.json_values import as_text, is_object, member, parse_strict
+from loadstone.functions.json_values import as_text, is_object, member, parse_strict, parse_typed
 from loadstone.operators.distribution import use_all_cores
 from loadstone.operators.merge import latest_per_key
 from loadstone.operators.nested import compute_once, expand_struct
@@ -13,6 +13,7 @@ from loadstone.sources.parquet_files import write_parquet
 from loadstone.workspace import cached
 
 RESPONSE_SCHEMA = "response_id bigint, requested_symbol string, fetched_at timestamp_ntz, http_status int, body string"
+_CHART_SCHEMA = f"chart struct<result: array<struct<{SERIES_SCHEMA}>>>"
 
 # Of two responses the greater in these columns is the newer.
 FETCH_ORDER = ("fetched_at", "response_id")
@@ -23,11 +24,12 @@ def is_usable() -> Column:
     return F.col("outcome") == "ok"
 
 
-def unwrap(responses: DataFrame) -> DataFrame:
-    """Judge each response by its body alone, which is parsed once, and take out its first chart result.
+def unwrap(responses: DataFrame, typed: bool = False) -> DataFrame:
+    """Judge each response by its body alone, and take out its first chart result.
 
     ``outcome`` is 'empty', 'not_json', 'no_result', 'no_symbol' or 'ok'. Usable rows have ``symbol``
-    and the ``document`` as a variant; the others keep their ``body`` instead.
+    and ``document``; the others keep their ``body`` instead. The document is a variant with all its
+    members or, if ``typed``, a struct of just the arrays that make up its bars.
     """
     parsed = compute_once(responses, "json", parse_strict(F.col("body")))
     opened = compute_once(parsed, "result", member(F.col("json"), "$.chart.result[0]"))
@@ -39,13 +41,14 @@ def unwrap(responses: DataFrame) -> DataFrame:
         .when(F.col("body").rlike(r"\S"), "not_json")
         .otherwise("empty")
     )
+    series = F.get(parse_typed(F.col("body"), _CHART_SCHEMA)["chart"]["result"], 0)
     return opened.withColumn("outcome", outcome).select(
         "response_id",
         "fetched_at",
         "outcome",
         as_text(member(F.col("json"), "$.chart.error.code")).alias("error_code"),
         F.when(is_usable(), symbol).alias("symbol"),
-        F.when(is_usable(), F.col("result")).alias("document"),
+        F.when(is_usable(), series if typed else F.col("result")).alias("document"),
         F.when(~is_usable(), F.col("body")).alias("body"),
     )
 
@@ -56,9 +59,8 @@ def unusable(unwrapped: DataFrame) -> DataFrame:
 
 
 def series_of(unwrapped: DataFrame) -> DataFrame:
-    """The usable responses with their documents as typed ``timestamp`` and ``indicators`` columns."""
-    typed = F.try_variant_get("document", "$", SERIES_SCHEMA)
-    return expand_struct(compute_once(unwrapped.where(is_usable()), "series", typed), "series").drop("document")
+    """The usable ones of typed responses, with ``timestamp`` and ``indicators`` as columns."""
+    return expand_struct(unwrapped.where(is_usable()), "document")
 
 
 def newest_per_symbol(unwrapped: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Loading every daily interval that has ended and is not loaded yet."""
 
-import json
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadstone.functions.arrays import constant
 from loadstone.functions.temporal import days_between, utc_time
 from loadstone.operators.periods import DAY, assign_day, slice_interval
 from loadstone.sources.partitions import overwrite_partitions, read_partitions
@@ -52,17 +52,17 @@ class DailyLoad:
 
     def intervals(self) -> DataFrame:
         """Each loaded interval with the run that loaded it and the rows that its partition holds now."""
-        spelled = json.dumps({str(day): run_time for day, run_time in self._run_times().items()})
-        recorded = self.spark.range(1).select(F.explode(F.from_json(F.lit(spelled), "map<string,string>")))
+        run_times = constant({str(day): time for day, time in self._run_times().items()}, "map<string,string>")
+        recorded = self.spark.range(1).select(F.explode(run_times).alias("day", "run_time"))
         counts = read_partitions(self.spark, self.rows_path, StructType().add(DAY, "date")).groupBy(DAY).count()
         return (
-            recorded.withColumn(DAY, F.col("key").cast("date"))
+            recorded.withColumn(DAY, F.col("day").cast("date"))
             .join(counts, DAY, "left")
             .select(
                 F.col(DAY).cast("timestamp_ntz").alias("interval_start"),
                 F.date_add(DAY, 1).cast("timestamp_ntz").alias("interval_end"),
                 F.coalesce("count", F.lit(0)).alias("row_count"),
-                F.col("value").cast("timestamp_ntz").alias("run_time"),
+                F.col("run_time").cast("timestamp_ntz"),
             )
         )
 

@@ -10,15 +10,24 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat the same plans for every batch and pass, so generated code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine files open and tasks start quickly, so even a few megabytes are worth spreading.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+
 
 def build_session(name: str = "loadstone", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; sizing is left to ``spark-submit``."""
@@ -26,14 +35,14 @@ def build_session(name: str = "loadstone", settings: Mapping[str, str] | None =
 
 
 def local_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session sized for one machine, where listing folders is cheaper than scheduling tasks."""
+    """Start a session sized for one machine, on all of its cores by default."""
     cores = cores or os.cpu_count()
     sizing = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
-    return build_session(settings={**sizing, **(settings or {})})
+    return build_session(settings={**LOCAL_SETTINGS, **sizing, **(settings or {})})
 
 
 @contextmanager

@@ -16,6 +16,7 @@ from loadstone.operators.merge import latest_per_key, upsert
 from loadstone.sources import storage
 from loadstone.sources.parquet_files import no_rows
 from loadstone.sources.tables import same_layout
+from loadstone.workspace import cached
 
 
 class VersionedTable:
@@ -88,6 +89,7 @@ class KeyedTable(VersionedTable):
 
     REWRITE_SHARE = 0.2
     MAX_OVERRIDES = 16
+    MAX_BROADCAST_KEYS = 500_000
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]):
         super().__init__(spark, path)
@@ -114,28 +116,34 @@ class KeyedTable(VersionedTable):
         if not self.exists():
             self.replace(self._newest(changes))
             return
-        folders, schema = self._latest()
-        base, overrides = folders[:1], folders[1:]
-        stored = self._scan(folders, schema)
-        winners = self._newer_than(stored, self._newest(same_layout(changes, stored)))
-        all_overrides = self._newest(winners.unionByName(self._scan(overrides, schema)))
-
-        if overrides and self._bytes(overrides) >= self.REWRITE_SHARE * self._bytes(base):
-            self.replace(upsert(self._scan(base, schema), all_overrides, self.keys, check_keys=False))
-        elif len(overrides) >= self.MAX_OVERRIDES:
-            self._publish([*base, self.write_folder(all_overrides)], schema)
-        else:
-            self._publish([*folders, self.write_folder(winners)], schema)
+        stored = self._scan(*self._latest())
+        with cached(self._newest(same_layout(changes, stored))) as latest:
+            if change_count := latest.count():
+                self._store(self._newer_than(stored, latest, change_count))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order)
 
-    def _newer_than(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """Only the key and order columns of the stored rows are read."""
-        held = stored.select(*(F.col(key).alias(f"_held_{key}") for key in self.keys), F.struct(*self.order).alias("_held"))
-        same_key = [F.col(key) == F.col(f"_held_{key}") for key in self.keys]
-        contested = held.join(changes, same_key, "left_semi")
-        return changes.join(contested, [*same_key, F.struct(*self.order) <= F.col("_held")], "left_anti")
+    def _newer_than(self, stored: DataFrame, changes: DataFrame, change_count: int) -> DataFrame:
+        """Only the stored key and order columns are read, and for a small batch they are not shuffled."""
+        if change_count <= self.MAX_BROADCAST_KEYS:
+            stored = stored.join(F.broadcast(changes.select(self.keys)), self.keys, "left_semi")
+        held = stored.select(*(F.col(key).alias(f"_{key}") for key in self.keys), F.struct(*self.order).alias("_held"))
+        same_key = [F.col(key) == F.col(f"_{key}") for key in self.keys]
+        return changes.join(held, [*same_key, F.struct(*self.order) <= F.col("_held")], "left_anti")
+
+    def _store(self, winners: DataFrame) -> None:
+        folders, schema = self._latest()
+        base, overrides = folders[:1], folders[1:]
+        rewrite = overrides and self._bytes(overrides) >= self.REWRITE_SHARE * self._bytes(base)
+        if not rewrite and len(overrides) < self.MAX_OVERRIDES:
+            self._publish([*folders, self.write_folder(winners)], schema)
+            return
+        combined = self._newest(winners.unionByName(self._scan(overrides, schema)))
+        if rewrite:
+            self.replace(upsert(self._scan(base, schema), combined, self.keys, check_keys=False))
+        else:
+            self._publish([*base, self.write_folder(combined)], schema)
 
     def _bytes(self, folders: Sequence[str]) -> int:
         return sum(storage.folder_bytes(self.spark, f"{self.path}/{name}") for name in folders)

@@ -24,7 +24,7 @@ def flatten_responses(arrivals: Arrivals, bars_path: str, quarantine_path: str)
 
         # Nothing is shuffled after flattening, so a response's bars share one file and land all or not at all.
         new = not_yet_landed(dated, "response_id", bars_path, days).hint("rebalance", DAY)
-        with cached(assign_day(unwrap(new), "fetched_at")) as unwrapped:
+        with cached(assign_day(unwrap(new, typed=True), "fetched_at")) as unwrapped:
             bars = flatten_prices(series_of(unwrapped), keep=(DAY, "response_id", "symbol"))
             bars.write.partitionBy(DAY).option("maxRecordsPerFile", 0).parquet(bars_path, mode="append")
             append_days(not_yet_landed(unusable(unwrapped), "response_id", quarantine_path, days), quarantine_path)
