@@ -30,6 +30,6 @@ def is_code(text: Column, code: str) -> Column:
 def plain_words(text: Column) -> Column:
     """The words and numbers of ``text`` in lower case and without accents, in either Unicode form."""
     letters = _plain_letters()
-    unmarked = F.regexp_replace(F.lower(text), r"[̀-ͯ]", "")
+    unmarked = F.regexp_replace(F.lower(text), r"[\u0300-\u036f]", "")
     plain = F.translate(unmarked, "".join(letters), "".join(letters.values()))
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

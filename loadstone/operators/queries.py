@@ -109,7 +109,8 @@ ALL_CUSTOMER_ROWS_SQL = "FROM bank_customers UNION ALL BY NAME FROM customer_sna
 def customers_as_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source's customers, each replaced by their most recently extracted row if they have one."""
     snapshots = load_table(spark, data_dir, "customer_snapshots")
-    last_seen = merge.latest_per_key(snapshots, ["custid"], ["snapshot_date", "copy_id"]).drop("snapshot_date", "copy_id")
+    latest = merge.latest_per_key(snapshots, ["custid"], ["snapshot_date", "copy_id"])
+    last_seen = latest.drop("snapshot_date", "copy_id")
     customers = columns.project(load_table(spark, data_dir, "bank_customers"), last_seen.columns)
     return merge.upsert(customers, last_seen, ["custid"])
 

@@ -19,7 +19,7 @@ FIRST_RUN = datetime(2024, 8, 22)
 SECOND_RUN = datetime(2024, 8, 23)
 
 
-def source_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _source_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The contracts and the customers, by table name."""
     return {name: load_table(spark, data_dir, name) for name in SOURCE_TABLES}
 
@@ -53,7 +53,7 @@ FROM bank_contracts k LEFT JOIN bank_customers c ON k.custid = c.custid
 
 def enrich_contracts_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched contracts with both sides' branch, type and status kept for inspection."""
-    return enrichment.enrich_contracts(*source_tables(spark, data_dir).values(), FIRST_RUN, keep_clashing=True)
+    return enrichment.enrich_contracts(*_source_tables(spark, data_dir).values(), FIRST_RUN, keep_clashing=True)
 
 
 ENRICHED_WITH_ALL_COLUMNS_SQL = f"""
@@ -128,7 +128,7 @@ def check_warehouse_limits(spark: SparkSession, data_dir: str) -> DataFrame:
         keys = [not_null(name) for name in rows.columns if name in KEY_COLUMNS]
         return check_quality(rows, keys + limit_rules(rows.schema))
 
-    return per_table(source_tables(spark, data_dir), check)
+    return per_table(_source_tables(spark, data_dir), check)
 
 
 _VIOLATIONS = {"not_null": "{} IS NULL", "max_255_bytes": "strlen({}) > 255", "fits_19_4": "NOT abs({}) < 1e15"}
@@ -150,7 +150,7 @@ LIMIT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
 
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and text lengths of every source column, for choosing keys and sizes."""
-    return per_table(source_tables(spark, data_dir), profile_columns)
+    return per_table(_source_tables(spark, data_dir), profile_columns)
 
 
 COLUMN_PROFILES_SQL = "\nUNION ALL\n".join(
@@ -167,7 +167,7 @@ FROM (UNPIVOT (
 
 def audit_contract_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per branch, the contracts that find no customer or several, and the audit values that get filled."""
-    return enrichment.audit_enrichment(*source_tables(spark, data_dir).values())
+    return enrichment.audit_enrichment(*_source_tables(spark, data_dir).values())
 
 
 ENRICHMENT_AUDIT_SQL = """
@@ -185,7 +185,7 @@ FROM paired GROUP BY brid
 
 def find_hot_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that hold at least 1% of the contracts and so would skew a plain join."""
-    return enrichment.hot_customer_keys(*source_tables(spark, data_dir).values())
+    return enrichment.hot_customer_keys(*_source_tables(spark, data_dir).values())
 
 
 HOT_KEYS_SQL = """
@@ -198,7 +198,7 @@ GROUP BY custid HAVING count(*) * 100 >= (SELECT count(custid) FROM bank_contrac
 
 def customer_contract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: contract counts, total amount and newest contract."""
-    return reports.customer_summary(*source_tables(spark, data_dir).values())
+    return reports.customer_summary(*_source_tables(spark, data_dir).values())
 
 
 CUSTOMER_SUMMARY_SQL = """
@@ -228,7 +228,7 @@ GROUP BY ROLLUP (brid, product, signed_year)
 
 def top_customers_per_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the largest amounts in each branch."""
-    return reports.top_customers(*source_tables(spark, data_dir).values())
+    return reports.top_customers(*_source_tables(spark, data_dir).values())
 
 
 TOP_CUSTOMERS_SQL = """
@@ -268,5 +268,5 @@ FROM bank_contracts LEFT JOIN descent USING (contract_id)
 
 def sample_test_environment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a repeatable tenth of the customers with their contracts, and count what each brought."""
-    tables = source_tables(spark, data_dir).values()
+    tables = _source_tables(spark, data_dir).values()
     return sampling.sample_customers(*tables, scratch_folder(spark, "sample"), fraction=0.1, seed=42)

@@ -46,8 +46,8 @@ def _profiles(customers: DataFrame) -> DataFrame:
     """The words of the ``name``, the telling words of the ``place``, and ``born``; empty where unknown."""
     place = F.filter(plain_words(F.col("address")), lambda word: ~word.isin(ADDRESS_FILLERS))
     born = F.when(F.col("birth_date") >= EARLIEST_BIRTH_DATE, F.col("birth_date").cast("string"))
-    worded = compute_once(customers, "words", F.struct(plain_words(F.col("custname")).alias("name"), place.alias("place")))
-    profiles = worded.select(
+    words = F.struct(plain_words(F.col("custname")).alias("name"), place.alias("place"))
+    profiles = compute_once(customers, "words", words).select(
         "custid",
         "words.name",
         F.when(F.array_size("words.place") >= 2, F.col("words.place")).otherwise(F.array()).alias("place"),
@@ -68,7 +68,8 @@ def _bucket_keys() -> Column:
     house_number = F.get(F.filter("place", lambda word: word.rlike("^[0-9]")), 0)
     street = F.get(F.filter("place", lambda word: ~word.rlike("^[0-9]")), 0)
     facts = F.array_remove(F.array("born", F.concat_ws(" ", house_number, street)), "")
-    return F.array_distinct(F.flatten(F.transform(facts, lambda fact: F.array(*(F.xxhash64(end, fact) for end in name_ends)))))
+    keys_per_fact = F.transform(facts, lambda fact: F.array(*(F.xxhash64(end, fact) for end in name_ends)))
+    return F.array_distinct(F.flatten(keys_per_fact))
 
 
 def _same_person(a: Column, b: Column) -> Column:

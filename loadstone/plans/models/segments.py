@@ -33,11 +33,18 @@ def segment_customers(contracts: DataFrame, segments: int = 5, seed: int = 0) ->
     cells = customers.groupBy(*(F.round(axis * CELLS_PER_DEVIATION) for axis in point)).agg(
         array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("customers")
     )
-    cells = cut_lineage(cells.select("features", "customers"))
+    centres = _centres(cut_lineage(cells.select("features", "customers")), segments, seed)
+    return customers.withColumn("segment", _nearest(point, sorted(centres, key=sum)))
+
+
+def _centres(cells: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    """The best of several k-means runs; with no more cells than segments, each cell is a centre."""
+    first_cells = cells.take(segments + 1)
+    if len(first_cells) <= segments:
+        return [list(cell.features) for cell in first_cells]
     attempts = (KMeans(k=segments, seed=seed + n, weightCol="customers", maxIter=50, tol=5e-3) for n in range(RESTARTS))
-    models = run_together(contracts.sparkSession, *(partial(attempt.fit, cells) for attempt in attempts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return customers.withColumn("segment", _nearest(point, sorted(map(list, best.clusterCenters()), key=sum)))
+    models = run_together(cells.sparkSession, *(partial(attempt.fit, cells) for attempt in attempts))
+    return list(map(list, min(models, key=lambda model: model.summary.trainingCost).clusterCenters()))
 
 
 def _totals(contracts: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def forecast_volumes(bars: DataFrame, learn_before: date) -> DataFrame:
     from the symbol's own mean so far, from the weekday and from its recent bars.
     """
     history = cut_lineage(_with_history(daily_bars(bars, ["volume"]).where(F.col("volume") > 0)))
-    weekdays = [(F.weekday(day) == number).cast("double") for day in ("trade_day", "previous_day") for number in range(7)]
+    weekdays = [(F.weekday(day) == n).cast("double") for day in ("trade_day", "previous_day") for n in range(7)]
     recent = [F.col(f"mean_of_{count}") - F.col("level") for count in TRAILING_BARS]
     examples = history.withColumns(
         {"features": array_to_vector(F.array(*recent, *weekdays)), "label": F.ln("volume") - F.col("level")}

@@ -40,8 +40,8 @@ def correlated_pairs(
     series = cut_lineage(_return_series(bars, min_bars))
     agreement = 1 - math.acos(threshold) / math.pi
     bands, bits = _banding(series.count(), agreement, recall)
-    sketch = _sketcher(market_days.epoch_days, bands, bits, seed)
-    sketched = cut_lineage(series.select("symbol", sketch("moves.day", "moves.change").alias("s")).select("symbol", "s.*"))
+    sketch = _sketcher(market_days.epoch_days, bands, bits, seed)("moves.day", "moves.change")
+    sketched = cut_lineage(series.withColumn("sketch", sketch).select("symbol", "sketch.*"))
 
     entries = sketched.select(
         F.explode("buckets").alias("bucket"), F.struct(F.col("symbol").alias("id"), "signature").alias("item")

@@ -1,6 +1,7 @@
 """The price jobs run on a folder of tables, each followed by DuckDB SQL for its result."""
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from loadstone.sources.parquet_files import load_table
 from loadstone.sources.tables import FolderTable
 from loadstone.workspace import scratch_folder
 
-SECOND_BATCH_FROM = date(2024, 2, 1)
+BATCH_BOUNDS = (None, date(2024, 2, 1), None)
 
 USABLE_RESPONSES_CTE = """
 parsed AS (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END AS valid FROM chart_responses),
@@ -65,7 +66,7 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _response_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     fetched = _responses(spark, data_dir)
-    return [slice_interval(fetched, "fetched_at", *span) for span in ((None, SECOND_BATCH_FROM), (SECOND_BATCH_FROM, None))]
+    return [slice_interval(fetched, "fetched_at", *span) for span in pairwise(BATCH_BOUNDS)]
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:

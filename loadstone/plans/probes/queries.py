@@ -50,7 +50,8 @@ def service_outage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 OUTAGE_SPANS_SQL = """
 WITH numbered AS (
     SELECT *, coalesce(http_status = 429 OR http_status >= 500, true) AS failed, lead(probed_at) OVER along AS next_at,
-           row_number() OVER along - row_number() OVER (PARTITION BY service, failed ORDER BY probed_at, probe_id) AS run
+           row_number() OVER along
+           - row_number() OVER (PARTITION BY service, failed ORDER BY probed_at, probe_id) AS run
     FROM probe_responses WHERE probed_at IS NOT NULL
     WINDOW along AS (PARTITION BY service ORDER BY probed_at, probe_id))
 SELECT service, first(probe_id ORDER BY probed_at, probe_id) AS first_probe_id, min(probed_at) AS started_at,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadstone.functions.names import any_null
 from loadstone.operators.ordered import scan_in_order
 from loadstone.sources import storage
 from loadstone.sources.parquet_files import refuse_overwriting_input
@@ -34,6 +35,8 @@ _DIALECT = {
 def write_csv(rows: DataFrame, path: str, sep: str = ",") -> None:
     """Replace an export; every file starts with the column names."""
     refuse_overwriting_input(rows, path)
+    if len(rows.columns) == 1 and not rows.where(any_null(rows.columns)).isEmpty():
+        raise ValueError("a null in the only column would be a blank line, which CSV readers skip; add a column")
     rows.write.options(**_DIALECT, sep=sep, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
 
 
@@ -69,8 +72,8 @@ def read_lines(spark: SparkSession, root: str, suffix: str = ".csv") -> DataFram
     numbered = scan_in_order(
         cut_lineage(lines), ["uri"], ["split_start", "read_order"], running_sums={"line_no": F.lit(1)}
     )
-    below_root = F.substr("uri", F.lit(len(storage.absolute_uri(spark, root).rstrip("/")) + 2))
-    file_path = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+    full_path = F.url_decode(F.replace(F.parse_url("uri", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    file_path = F.substr(full_path, F.lit(len(storage.address_of(spark, root).path) + 2))
     return numbered.select(file_path.alias("file_path"), F.col("line_no").cast("int"), "line_text")
 
 

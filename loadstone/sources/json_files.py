@@ -1,6 +1,6 @@
 """UTF-8 JSON documents, one per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -9,6 +9,7 @@ from loadstone.sources.parquet_files import refuse_overwriting_input
 from loadstone.sources.partitions import partition_writer
 
 _MISFIT = "_misfit_document"
+_LONGEST_FOLDER_NAME = 120
 
 
 def write_json(rows: DataFrame, path: str) -> None:
@@ -38,16 +39,19 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
 def write_json_by_key(rows: DataFrame, path: str, key: str, document: str | None = None) -> None:
     """Store documents in a folder per key, replacing the keys that ``rows`` bring and no others.
 
-    ``document`` names a column of ready JSON text; by default the whole row is the document. Folder
-    names are URL-encoded, so that any key makes a portable path.
+    ``document`` names a column of ready JSON text; by default the whole row is the document.
     """
     whole_row = F.to_json(F.struct(*all_named(rows.columns)), {"ignoreNullFields": "false"})
-    keyed = rows.select(
-        F.url_encode(named(key).cast("string")).alias(key), (named(document) if document else whole_row).alias("_json")
-    )
-    partition_writer(keyed, key, "overwrite").text(path)
+    text = named(document) if document else whole_row
+    partition_writer(rows.select(_folder_name(named(key)).alias(key), text.alias("_json")), key, "overwrite").text(path)
 
 
 def read_json_text(spark: SparkSession, path: str) -> DataFrame:
     """The documents under a folder as text, in the column ``json``."""
     return spark.read.text(path, recursiveFileLookup=True).toDF("json")
+
+
+def _folder_name(key: Column) -> Column:
+    """A portable name for any key: URL-encoded, clear of Spark's own ``_`` names, and hashed if too long."""
+    encoded = F.regexp_replace(F.url_encode(key.cast("string")), "^_", "%5F")
+    return F.when(F.length(encoded) > _LONGEST_FOLDER_NAME, F.sha2(encoded, 256)).otherwise(encoded)

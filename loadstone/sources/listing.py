@@ -3,7 +3,7 @@
 Such a listing comes from the store's own inventory or from ``list_tree``.
 """
 
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +28,8 @@ def list_tree(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     start = folder.strip("/")
     if not storage.exists(spark, f"{root}/{start}"):
         raise FileNotFoundError(f"there is no folder {root}/{start}")
-    address = urlsplit(storage.absolute_uri(spark, root))
-    uri = f"{_ARROW_SCHEMES.get(address.scheme, address.scheme)}://{address.netloc}{quote(unquote(address.path))}"
+    scheme, host, path = storage.address_of(spark, root)
+    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{quote(path)}"
 
     def list_children(batches):
         import pyarrow as pa

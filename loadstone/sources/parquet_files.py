@@ -1,7 +1,6 @@
 """Staged Parquet datasets."""
 
 from contextlib import AbstractContextManager
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,8 +47,8 @@ def refuse_overwriting_input(rows: DataFrame, path: str) -> None:
     """
     if not storage.exists(rows.sparkSession, path):
         return
-    folder = _comparable(storage.absolute_uri(rows.sparkSession, path))
-    if any(_comparable(file).startswith(folder) for file in rows.inputFiles()):
+    folder = storage.address_of(rows.sparkSession, path)
+    if any(folder.contains(storage.Address.of(file)) for file in rows.inputFiles()):
         raise ValueError(f"{path} is an input of the rows to be written; write them to another folder")
 
 
@@ -87,8 +86,3 @@ def rebalance_files(rows: DataFrame, path: str, file_count: int) -> DataFrame:
         F.coalesce("count", F.lit(0)).alias("row_count"),
         written.agg(F.count("*")).scalar().alias("total_rows"),
     )
-
-
-def _comparable(uri: str) -> str:
-    parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path).rstrip('/')}/"

@@ -91,7 +91,8 @@ FROM chart_documents
 
 def probes_written_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     """A day-partitioned table of probes after the same load ran twice: every probe is there once."""
-    dated, target = assign_day(load_table(spark, data_dir, "probe_responses"), "probed_at"), scratch_folder(spark, "probes")
+    dated = assign_day(load_table(spark, data_dir, "probe_responses"), "probed_at")
+    target = scratch_folder(spark, "probes")
     overwrite_partitions(dated, target)
     overwrite_partitions(dated, target)
     return read_partitions(spark, target, dated.schema)

@@ -4,11 +4,30 @@ import json
 import uuid
 from collections.abc import Collection
 from datetime import datetime, timezone
-from typing import Any
+from typing import Any, NamedTuple
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
 
+class Address(NamedTuple):
+    """A place in a store, with its ``path`` decoded and without a final slash."""
+
+    scheme: str
+    host: str
+    path: str
+
+    @classmethod
+    def of(cls, uri: str) -> "Address":
+        """The address that a percent-encoded URI spells."""
+        parts = urlsplit(uri)
+        return cls(parts.scheme, parts.netloc, unquote(parts.path).rstrip("/"))
+
+    def contains(self, other: "Address") -> bool:
+        """Whether ``other`` is this place or lies under it."""
+        return self[:2] == other[:2] and f"{other.path}/".startswith(f"{self.path}/")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -20,10 +39,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def absolute_uri(spark: SparkSession, path: str) -> str:
-    """``path`` as a percent-encoded URI with its file system's scheme."""
+def address_of(spark: SparkSession, path: str) -> Address:
+    """Where ``path`` leads, whether it is relative, absolute or a URI."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toString()
+    return Address.of(system.makeQualified(location).toUri().toString())
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

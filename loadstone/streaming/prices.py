@@ -51,8 +51,8 @@ class PriceBoard:
         candidates = priced_rows(bars)
         if self._bars.exists():
             candidates = candidates.unionByName(self._bars.read().drop("recency"))
-        newest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_day"))
-        ranked = latest_per_key(candidates, DAY_KEY, LOAD_ORDER).withColumn("recency", F.row_number().over(newest_first))
+        recency = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("trade_day")))
+        ranked = latest_per_key(candidates, DAY_KEY, LOAD_ORDER).withColumn("recency", recency)
         self._bars.replace(ranked.where(F.col("recency") <= 2))
 
     def read(self) -> DataFrame:

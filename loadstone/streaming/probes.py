@@ -5,9 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadstone.operators.periods import DAY
 from loadstone.plans.probes.availability import PROBE_SCHEMA, daily_availability
+from loadstone.session import session_settings
 from loadstone.sources.versioned import KeyedTable
 from loadstone.streaming.arrivals import Arrivals
 
+# Every state partition is saved after every batch, and tasks pass on only one row per service and day.
+STATE_PARTITIONS = 4
+
 
 class AvailabilityMonitor:
     """Stored counts of probes and failures per service and day.
@@ -22,7 +26,8 @@ class AvailabilityMonitor:
     def follow(self, arrivals: Arrivals) -> StreamingQuery:
         """Store the counts that each batch of arriving probes changes."""
         counts = daily_availability(arrivals.read(PROBE_SCHEMA))
-        return arrivals.start(counts, lambda changed, batch: self._counts.merge(changed))
+        with session_settings(arrivals.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+            return arrivals.start(counts, lambda changed, batch: self._counts.merge(changed))
 
     def read(self) -> DataFrame:
         """The current counts and last success of every service and day."""

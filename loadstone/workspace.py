@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadstone.session import session_settings
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without the setting."""
@@ -35,7 +37,9 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions of a ``with`` block; lost blocks are recomputed from lineage."""
-    rows.persist()
+    # Otherwise a cached shuffle keeps all its partitions, and a few rows would be written as hundreds of files.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

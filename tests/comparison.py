@@ -24,7 +24,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, tolerance: fl
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         types = [str(kind).lower() for kind in expected.types]
-        assert result.dtypes == [(name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
+        assert result.dtypes == [
+            (name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(expected.columns, types)
+        ]
         assert_rows(result, expected.fetchall(), tolerance)
 
 
