@@ -11,7 +11,7 @@ from loadstone.operators.joins import union_parts
 from loadstone.operators.merge import latest_per_key
 from loadstone.operators.ordered import scan_in_order
 from loadstone.operators.periods import DAY, slice_interval
-from loadstone.plans.changes.feed import CHANGE_ORDER, is_delete
+from loadstone.plans.changes.feed import CHANGE_ORDER, is_delete, once_each
 from loadstone.workspace import cut_lineage
 
 
@@ -41,6 +41,29 @@ def version_history(
     )
 
 
+def sequence_faults(contracts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes that do not fit the state before them, which points to messages that the feed lost.
+
+    ``finding`` is 'insert_of_existing', 'update_of_absent' or 'delete_of_absent'. Merging accepts
+    all of these, so only this report shows them.
+    """
+    delivered = once_each(changes.dropna(subset=["contract_id"])).select("contract_id", *CHANGE_ORDER, "op")
+    timeline = scan_in_order(
+        union_parts([contracts.select("contract_id"), cut_lineage(delivered)]),
+        ["contract_id"],
+        CHANGE_ORDER,
+        previous={"existed": ~is_delete(), "previous_change_id": F.col("change_id")},
+    )
+    existed, is_insert = F.coalesce("existed", F.lit(False)), F.col("op") == "I"
+    finding = (
+        F.when(existed & is_insert, "insert_of_existing")
+        .when(~existed & is_delete(), "delete_of_absent")
+        .when(~existed & ~is_insert, "update_of_absent")
+    )
+    faults = timeline.select("change_id", "contract_id", "previous_change_id", finding.alias("finding"))
+    return faults.dropna(subset=["finding"])
+
+
 def daily_balance(contracts: DataFrame, changes: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The number and total amount of the contracts of each product at the end of every day.
 

@@ -88,6 +88,23 @@ FROM periods WHERE op <> 'D'
 """
 
 
+def audit_change_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inserts of contracts that existed, and the updates and deletes of contracts that did not."""
+    return history.sequence_faults(_contracts(spark, data_dir), _changes(spark, data_dir))
+
+
+SEQUENCE_FAULTS_SQL = """
+SELECT change_id, contract_id, previous_change_id,
+       CASE op WHEN 'I' THEN 'insert_of_existing' WHEN 'D' THEN 'delete_of_absent'
+               ELSE 'update_of_absent' END AS finding
+FROM (SELECT *, lag(change_id) OVER along AS previous_change_id,
+             coalesce(lag(op) OVER along <> 'D', contract_id IN (SELECT contract_id FROM bank_contracts)) AS existed
+      FROM (SELECT DISTINCT * FROM contract_updates WHERE contract_id IS NOT NULL)
+      WINDOW along AS (PARTITION BY contract_id ORDER BY changed_at NULLS FIRST, change_id))
+WHERE existed = (op = 'I')
+"""
+
+
 def daily_portfolio_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracts and amounts per product at the end of each day of January and February 2024."""
     return history.daily_balance(

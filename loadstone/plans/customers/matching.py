@@ -1,7 +1,11 @@
 """Finding records of one person that differ in spelling.
 
-Names alone prove nothing, since many people share one. Two records match if their names are a few
-typing errors apart and they also agree in birth date or address, with no conflict of birth dates.
+Names alone prove nothing, since many people share one. Two records match if they have a fact in
+common, the birth date or the house, and their names are the same but for case, accents, word order
+and one typing error in each. A house is no proof between people with different birth dates.
+
+Such names have the same letters once at most one is struck from each. Those letters and the fact
+make the bucket key, which misses no match and keeps even common names and default dates apart.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,76 +19,71 @@ from loadstone.operators.skew import look_up
 from loadstone.plans.customers.linking import assign_groups
 from loadstone.workspace import cut_lineage
 
-MIN_NAME_SIMILARITY = 0.85
-MIN_ADDRESS_OVERLAP = 0.85
-NAME_KEY_LETTERS = 4
+MAX_EDITS = 2
+MIN_LETTERS_PER_EDIT = 6
 
 # Earlier birth dates are defaults of old systems.
 EARLIEST_BIRTH_DATE = "1900-01-02"
 
-# Words that say what kind of place an address is, or that it is unknown, but not which place it is.
-ADDRESS_FILLERS = (
-    "avenue ave boulevard blvd district dist drive dr lane ln no none null number quay road rd street st ward".split()
-)
+# Words that say what kind of place an address is, but not which place.
+ADDRESS_FILLERS = "avenue ave boulevard blvd district dist drive dr lane ln no number quay road rd street st ward"
 
 
 def match_similar(customers: DataFrame) -> DataFrame:
     """Every ``custid`` with the least id, ``person_id``, and the number of ids that describe the same person."""
-    records = cut_lineage(_profiles(use_all_cores(customers.select("custid", "custname", "address", "birth_date"))))
+    claims = cut_lineage(_claims(use_all_cores(customers.select("custid", "custname", "address", "birth_date"))))
 
-    # Records that are equal once normalized are compared only once, through the least of their ids.
-    profile = ["name", "place", "born"]
-    distinct = cut_lineage(records.groupBy(*profile).agg(F.min("custid").alias("id")))
-    equal = look_up(records, distinct, profile, "inner").select("custid", "id")
+    # Records with the same name and fact are compared with others only once, through the least of their ids.
+    distinct = cut_lineage(
+        claims.groupBy("name", "fact")
+        .agg(F.min("custid").alias("id"), F.min("born").alias("born"), F.max("born").alias("last_born"))
+        .where(F.col("born").eqNullSafe(F.col("last_born")))
+    )
+    equal = look_up(claims.drop("born"), distinct, ["name", "fact"], "inner").select("custid", "id")
 
-    entries = distinct.select(F.explode(_bucket_keys()).alias("bucket"), F.struct("id", *profile).alias("item"))
+    entries = distinct.select(F.explode(_letter_keys()).alias("letters"), "*").select(
+        F.xxhash64("letters", "fact").alias("bucket"), F.struct("id", "name", "born").alias("item")
+    )
     similar = matches_in_buckets(entries, _same_person).select("a.id", "b.id")
     return assign_groups(customers, equal.union(similar)).toDF("custid", "person_id", "id_count")
 
 
-def _profiles(customers: DataFrame) -> DataFrame:
-    """The words of the ``name``, the telling words of the ``place``, and ``born``; empty where unknown."""
-    place = F.filter(plain_words(F.col("address")), lambda word: ~word.isin(ADDRESS_FILLERS))
-    born = F.when(F.col("birth_date") >= EARLIEST_BIRTH_DATE, F.col("birth_date").cast("string"))
-    words = F.struct(plain_words(F.col("custname")).alias("name"), place.alias("place"))
-    profiles = compute_once(customers, "words", words).select(
-        "custid",
-        "words.name",
-        F.when(F.array_size("words.place") >= 2, F.col("words.place")).otherwise(F.array()).alias("place"),
-        F.coalesce(born, F.lit("")).alias("born"),
+def _claims(customers: DataFrame) -> DataFrame:
+    """A row for each ``fact`` of each named record, with its plain ``name`` and its birth date, ``born``."""
+    place = F.filter(plain_words(F.col("address")), lambda word: ~word.isin(ADDRESS_FILLERS.split()))
+    plain = F.struct(
+        F.array_join(plain_words(F.col("custname")), " ").alias("name"),
+        F.array_join(place, " ").alias("place"),
+        F.when(F.col("birth_date") >= EARLIEST_BIRTH_DATE, F.col("birth_date")).alias("born"),
+    )
+    records = compute_once(customers, "plain", plain).select("custid", "plain.*").where(F.col("name") != "")
+    facts = F.array(F.col("born").cast("string"), _house(F.col("place")))
+    return records.select("custid", "name", "born", F.explode(facts).alias("fact")).where(F.col("fact") != "")
+
+
+def _house(place: Column) -> Column:
+    """The house number and the word beside it, on whichever side it stands; floors and wards are passed over."""
+    number_first = F.regexp_substr(place, F.lit(r"[0-9]\S* \p{L}+"))
+    number_last = F.regexp_substr(place, F.lit(r"\p{L}++ [0-9]\S*"))
+    return F.coalesce(number_first, F.array_join(F.reverse(F.split(number_last, " ")), " "))
+
+
+def _letter_keys() -> Column:
+    """A hash of the name's letters in any order, and the same hash with each one of them struck out."""
+    codes = F.transform(F.split(F.replace("name", F.lit(" ")), ""), lambda letter: F.hash(letter).cast("bigint"))
+    return F.aggregate(
+        codes,
+        F.lit(0).cast("bigint"),
+        lambda total, code: total + code,
+        lambda total: F.transform(F.array_union(codes, F.array(F.lit(0))), lambda struck: total - struck),
     )
-    return profiles.where((F.array_size("name") > 0) & ((F.array_size("place") > 0) | (F.col("born") != "")))
-
-
-def _bucket_keys() -> Column:
-    """One end of a word of the name, combined with the birth date or with the house.
-
-    A typing error spoils at most one word, and the second half of the key keeps common names apart.
-    """
-    letters = F.lit(NAME_KEY_LETTERS)
-    first_word, last_word = F.get("name", 0), F.try_element_at("name", F.lit(-1))
-    name_ends = [end(word, letters) for word in (first_word, last_word) for end in (F.left, F.right)]
-
-    house_number = F.get(F.filter("place", lambda word: word.rlike("^[0-9]")), 0)
-    street = F.get(F.filter("place", lambda word: ~word.rlike("^[0-9]")), 0)
-    facts = F.array_remove(F.array("born", F.concat_ws(" ", house_number, street)), "")
-    keys_per_fact = F.transform(facts, lambda fact: F.array(*(F.xxhash64(end, fact) for end in name_ends)))
-    return F.array_distinct(F.flatten(keys_per_fact))
 
 
 def _same_person(a: Column, b: Column) -> Column:
-    both_dated = (a["born"] != "") & (b["born"] != "")
-    corroborated = F.when(both_dated, a["born"] == b["born"]).otherwise(_same_place(a["place"], b["place"]))
-    in_any_order = _similar_names(F.sort_array(a["name"]), F.sort_array(b["name"]))
-    return corroborated & (_similar_names(a["name"], b["name"]) | in_any_order)
-
-
-def _similar_names(a: Column, b: Column) -> Column:
-    one, other = F.array_join(a, " "), F.array_join(b, " ")
-    return F.levenshtein(one, other) <= (1 - MIN_NAME_SIMILARITY) * F.greatest(F.length(one), F.length(other))
-
+    def sorted_words(name: Column) -> Column:
+        return F.array_join(F.sort_array(F.split(name, " ")), " ")
 
-def _same_place(a: Column, b: Column) -> Column:
-    """Nearly all words of the shorter address are in the longer, which may add a floor or a gate."""
-    shorter = F.least(F.array_size(F.array_distinct(a)), F.array_size(F.array_distinct(b)))
-    return (shorter > 0) & (F.array_size(F.array_intersect(a, b)) >= MIN_ADDRESS_OVERLAP * shorter)
+    names = (a["name"], b["name"])
+    edits = F.least(F.levenshtein(*names), F.levenshtein(*map(sorted_words, names)))
+    allowed = F.least(F.lit(MAX_EDITS), F.greatest(*map(F.length, names)) / MIN_LETTERS_PER_EDIT)
+    return F.coalesce(a["born"] == b["born"], F.lit(True)) & (edits <= allowed)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.functions.numbers import floor_divide
+from loadstone.operators.ordered import scan_in_order
 from loadstone.sources.listing import under_folder
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -23,3 +25,26 @@ def folder_inventory(listing: DataFrame, root: str = "staging", suffix: str = ".
             F.bool_or(name == SUCCESS_MARKER).alias("committed"),
         )
     )
+
+
+def load_batches(listing: DataFrame, batch_bytes: int, root: str = "staging", suffix: str = ".parquet") -> DataFrame:
+    """Cut each dataset's loadable files, in path order, into batches of about ``batch_bytes`` each.
+
+    A warehouse that loads files itself then runs one task per batch rather than one per file. A
+    batch is a range of paths and exceeds the size by less than its last file. Empty files and those
+    in hidden folders, such as a failed job's ``_temporary``, are not loadable.
+    """
+    path, size = F.col("object_path"), F.col("size_bytes")
+    loadable = listing.where(under_folder(path, root) & path.endswith(suffix) & (size > 0) & ~path.rlike("/[_.]"))
+    dataset = F.substring_index(F.substr(path, F.lit(len(root.strip("/")) + 2)), "/", 1)
+    files = loadable.select(dataset.alias("dataset"), path, size)
+    return (
+        scan_in_order(files, ["dataset"], ["object_path"], running_sums={"bytes_so_far": size})
+        .groupBy("dataset", floor_divide(F.col("bytes_so_far") - size, batch_bytes).alias("batch_no"))
+        .agg(
+            F.min(path).alias("first_path"),
+            F.max(path).alias("last_path"),
+            F.count("*").alias("file_count"),
+            F.sum(size).alias("total_bytes"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadstone.plans.objects.inventory import folder_inventory
+from loadstone.plans.objects.inventory import folder_inventory, load_batches
 from loadstone.sources.listing import count_files, list_files
 from loadstone.sources.parquet_files import load_table
 
@@ -49,3 +49,19 @@ SELECT regexp_replace(object_path, '/[^/]*$', '') AS folder, count(data_bytes) A
 FROM (SELECT *, if(ends_with(object_path, '.parquet'), size_bytes, NULL) AS data_bytes FROM stored_objects)
 WHERE starts_with(object_path, 'staging/') AND NOT ends_with(object_path, '/') GROUP BY folder
 """
+
+
+def plan_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged dataset's files in batches of about a gigabyte, for a warehouse that loads files itself."""
+    return load_batches(load_table(spark, data_dir, "stored_objects"), batch_bytes=2**30)
+
+
+LOAD_BATCHES_SQL = """
+SELECT dataset, batch_no, min(object_path) AS first_path, max(object_path) AS last_path, count(*) AS file_count,
+       sum(size_bytes)::BIGINT AS total_bytes
+FROM (SELECT *, split_part(object_path, '/', 2) AS dataset,
+             (sum(size_bytes) OVER (PARTITION BY dataset ORDER BY object_path) - size_bytes)::BIGINT >> 30 AS batch_no
+      FROM stored_objects
+      WHERE object_path LIKE 'staging/%.parquet' AND size_bytes > 0 AND NOT regexp_matches(object_path, '/[_.]'))
+GROUP BY ALL
+"""

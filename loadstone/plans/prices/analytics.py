@@ -106,6 +106,19 @@ def return_and_drawdown(bars: DataFrame) -> DataFrame:
     )
 
 
+def find_spikes(bars: DataFrame, factor: float = 5.0, reach: int = 3) -> DataFrame:
+    """The closes that are ``factor`` times above or below the median of the bars around them.
+
+    Such a close, often a price in cents, passes every check on single rows and ruins returns. The
+    median ignores it, and a lasting jump such as a split moves the median along and is not reported.
+    """
+    around = F.sort_array(F.collect_list("close").over(along_symbol().rowsBetween(-reach, reach)))
+    size = F.array_size("around")
+    compared = daily_bars(bars).withColumn("around", around).where(size >= 3)
+    typical = compared.withColumn("typical_close", F.get("around", F.shiftright(size - 1, 1))).drop("around")
+    return typical.where(F.greatest("close", "typical_close") >= factor * F.least("close", "typical_close"))
+
+
 def top_movers(bars: DataFrame, places: int = 10) -> DataFrame:
     """The greatest gains and losses of every day. Each task passes on only its own leaders."""
     moves = daily_bars(bars).withColumn("daily_return", daily_return()).where(F.col("daily_return") != 0)

@@ -60,7 +60,7 @@ def correlated_pairs(
 
 def _return_series(bars: DataFrame, min_bars: int) -> DataFrame:
     """Per symbol that ever moves, its ``moves``: at most one per market day. The first bar's return is 0."""
-    change = F.ln(F.col("close") / F.lag("close").over(along_symbol()))
+    change = F.ln("close") - F.lag(F.ln("close")).over(along_symbol())
     move = F.when(F.col("change") != 0, F.struct(F.unix_date("trade_day").alias("day"), "change"))
     return (
         daily_bars(bars)

@@ -48,11 +48,32 @@ class PriceHistory:
 
 def find_revisions(responses: DataFrame) -> DataFrame:
     """Every close that differs from the one that the previous fetch gave for the same bar."""
+    return _refetched_closes(responses).where(F.col("old_close") != F.col("new_close"))
+
+
+def find_restatements(responses: DataFrame, min_bars: int = 5, min_share: float = 0.8) -> DataFrame:
+    """The fetches that changed most of a symbol's known closes at once, as happens after a split.
+
+    ``ratio`` is the median of the old closes over the new ones. Stored bars that are too old to be in
+    that fetch are still on the old scale and need dividing by it.
+    """
+    restated = (F.col("old_close") != F.col("new_close")) & (F.col("new_close") > 0)
+    closes = _refetched_closes(responses)
+    per_fetch = closes.groupBy("symbol", "response_id").agg(
+        F.count("*").alias("compared_bars"),
+        F.count_if(restated).alias("restated_bars"),
+        F.median(F.when(restated, F.col("old_close") / F.col("new_close"))).alias("ratio"),
+    )
+    return per_fetch.where(F.col("restated_bars") >= F.greatest(F.lit(min_bars), min_share * F.col("compared_bars")))
+
+
+def _refetched_closes(responses: DataFrame) -> DataFrame:
+    """Each close beside the one that the previous fetch of its bar gave; within a fetch the last position counts."""
     unwrapped = unwrap(use_all_cores(responses), typed=True)
     bars = observed_bars(unwrapped).select(*BAR_KEY, *FETCH_ORDER, "position", "close")
     observations = cut_lineage(latest_per_key(bars, ["response_id", "timestamp"], ["position"]).drop("position"))
     compared = scan_in_order(observations, BAR_KEY, FETCH_ORDER, previous={"before": F.struct("response_id", "close")})
-    return compared.where(F.col("close") != F.col("before.close")).select(
+    return compared.where(F.col("before").isNotNull()).select(
         *BAR_KEY,
         "response_id",
         F.col("before.response_id").alias("previous_response_id"),

@@ -264,13 +264,27 @@ def find_price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.find_revisions(_responses(spark, data_dir))
 
 
-PRICE_REVISIONS_SQL = f"""
+_REFETCHED_CLOSES = f"""
 WITH {_OBSERVED_CTE}
 SELECT symbol, timestamp, response_id, lag(response_id) OVER fetches AS previous_response_id,
        lag(close) OVER fetches AS old_close, close AS new_close
 FROM (SELECT DISTINCT ON (response_id, timestamp) * FROM observed ORDER BY place DESC)
 WINDOW fetches AS (PARTITION BY symbol, timestamp ORDER BY fetched_at, response_id)
-QUALIFY old_close <> new_close
+QUALIFY old_close IS NOT NULL
+"""
+PRICE_REVISIONS_SQL = f"SELECT * FROM ({_REFETCHED_CLOSES}) WHERE old_close <> new_close"
+
+
+def find_restated_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetches that rescaled a symbol's whole history, and by how much."""
+    return history.find_restatements(_responses(spark, data_dir))
+
+
+RESTATED_HISTORIES_SQL = f"""
+SELECT symbol, response_id, count(*) AS compared_bars, count(change) AS restated_bars, median(change) AS ratio
+FROM (SELECT *, if(old_close <> new_close AND new_close > 0, old_close / new_close, NULL) AS change
+      FROM ({_REFETCHED_CLOSES}))
+GROUP BY ALL HAVING restated_bars >= greatest(5, 0.8::DOUBLE * compared_bars)
 """
 
 
@@ -305,6 +319,19 @@ WHERE reasons <> ''
 """
 
 
+def find_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closes that are far out of line with the days around them."""
+    return analytics.find_spikes(_bars(spark, data_dir))
+
+
+PRICE_SPIKES_SQL = f"""
+WITH {DAILY_BARS_CTE}
+SELECT symbol, trade_day, close, quantile_disc(close, 0.5) OVER around AS typical_close
+FROM daily WINDOW around AS (PARTITION BY symbol ORDER BY trade_day ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)
+QUALIFY count(*) OVER around >= 3 AND (close >= 5 * typical_close OR typical_close >= 5 * close)
+"""
+
+
 def fill_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's closes with the market days that it missed filled from the last known one."""
     return analytics.fill_gaps(_bars(spark, data_dir))

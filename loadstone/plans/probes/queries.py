@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadstone.plans.probes import availability
 from loadstone.sources.parquet_files import load_table
 
-NAMES_COUNTRY_CONDITION = """CASE WHEN json_valid(body) THEN
+_NAMES_COUNTRY = """CASE WHEN json_valid(body) THEN
     json_type(body, '$.country') IN ('VARCHAR', 'ARRAY', 'OBJECT')
     AND (body -> '$.country')::VARCHAR NOT IN ('""', '[]', '{}') END"""
 
@@ -19,7 +19,7 @@ GEOLOCATION_ROUTES_SQL = f"""
 WITH asked AS (SELECT * FROM probe_responses WHERE starts_with(service, 'geo_'))
 SELECT round_id, coalesce(service, 'none') AS route
 FROM (SELECT DISTINCT round_id FROM asked)
-LEFT JOIN (SELECT DISTINCT round_id, service FROM asked WHERE {NAMES_COUNTRY_CONDITION}) USING (round_id)
+LEFT JOIN (SELECT DISTINCT round_id, service FROM asked WHERE {_NAMES_COUNTRY}) USING (round_id)
 """
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from loadstone.operators.periods import DAY
 from loadstone.operators.skew import look_up
+from loadstone.session import session_settings
 from loadstone.sources import storage
 from loadstone.sources.parquet_files import no_rows, read_parquet
 from loadstone.workspace import cut_lineage
@@ -67,7 +68,7 @@ def overwrite_partitions(
             nothing.write.parquet(folder, mode="overwrite")
 
 
-def compact_partitions(spark: SparkSession, path: str, rows_per_file: int, by: str = DAY) -> list:
+def compact_partitions(spark: SparkSession, path: str, rows_per_file: int, by: str = DAY) -> list[str | None]:
     """Rewrite each partition as the fewest files of at most ``rows_per_file`` rows; return those rewritten.
 
     Partitions that are already so are not touched. The others keep their old files until all the
@@ -75,7 +76,9 @@ def compact_partitions(spark: SparkSession, path: str, rows_per_file: int, by: s
     """
     if not storage.holds_file(spark, path, ".parquet"):
         return []
-    table = read_parquet(spark, path)
+    # No column of any file may be lost, and a folder such as ``code=007`` must not come back as ``code=7``.
+    with session_settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
+        table = spark.read.parquet(path, mergeSchema=True)
     located = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     files = cut_lineage(located.groupBy(by, "_file").agg(F.count("*").alias("rows")))
     untidy = (

@@ -50,7 +50,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    # Joined in the JVM, the listing reaches Python in one call instead of several per entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    joined = spark._jvm.org.apache.commons.lang3.StringUtils.joinWith("\0", paths)
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def holds_file(spark: SparkSession, folder: str, suffix: str) -> bool:

@@ -78,6 +78,15 @@ def test_daily_balance_follows_the_contract_from_any_first_day(life_of_a_contrac
     )
 
 
+def test_only_changes_that_contradict_the_state_are_faults(spark):
+    steps = [(1, "I"), (1, "D"), (1, "U"), (2, "D"), (2, "I"), (2, "U"), (None, "D")]
+    feed = changes(spark, *({"contract_id": contract, "op": op} for contract, op in steps))
+    assert_rows(
+        history.sequence_faults(contracts(spark, {}), feed.union(feed)),
+        [(1, 1, None, "insert_of_existing"), (3, 1, 2, "update_of_absent"), (4, 2, None, "delete_of_absent")],
+    )
+
+
 def test_a_local_day_starts_by_the_zone_rules_of_its_midnight(spark):
     local = timing.local_times(changes(spark, {"changed_at": datetime(2024, 3, 31, 12)}, {}), "Europe/Berlin")
     summer = (1, datetime(2024, 3, 31, 12), datetime(2024, 3, 31, 14), date(2024, 3, 31), datetime(2024, 3, 30, 23))

@@ -53,6 +53,12 @@ def test_a_bad_bar_is_quarantined_with_every_reason(spark, folder):
     assert_rows(spark.read.parquet(f"{folder}/clean").select("bar_id"), [(6,)])
 
 
+def test_a_spike_is_reported_but_a_lasting_jump_is_not(spark):
+    loaded = series(spark, spiky=[2.0, 200.0, 2.0, 2.0, 0.02, 2.0], split=[50.0] * 5 + [5.0] * 5, short=[1.0, 100.0])
+    spikes = analytics.find_spikes(loaded).select("symbol", "close", "typical_close")
+    assert_rows(spikes, [("spiky", 200.0, 2.0), ("spiky", 0.02, 2.0)])
+
+
 def test_only_market_days_inside_a_series_are_filled(spark):
     filled = analytics.fill_gaps(series(spark, A=[None, 1.0, -1.0, None, 4.0], B=[7.0, 7.0, 7.0, NAN, 7.0, 7.0]))
     assert_rows(

@@ -141,3 +141,10 @@ def test_the_history_keeps_old_bars_whatever_the_order_of_batches(spark, folder,
 def test_a_revision_passes_over_fetches_without_that_close(fetches):
     twice_delivered = fetches[0].union(fetches[1]).union(fetches[2]).union(fetches[2])
     assert_rows(history.find_revisions(twice_delivered), [("A", epoch(3), 6, 8, 5.0, 6.5)])
+
+
+def test_a_split_is_a_restatement_but_one_revised_bar_is_not(spark):
+    known = {day: 8.0 * day for day in range(1, 11)}
+    fetched = [known, known | {10: 81.0}, {day: close / 4 for day, close in known.items()} | {11: 1.0}]
+    raw = samples.responses(spark, *({"body": chart_body("A", closes)} for closes in fetched))
+    assert_rows(history.find_restatements(raw), [("A", 3, 10, 10, 4.0)])

@@ -1,6 +1,6 @@
 """Reports on service probes and on the object listing."""
 
-from loadstone.plans.objects.inventory import folder_inventory
+from loadstone.plans.objects.inventory import folder_inventory, load_batches
 from loadstone.plans.prices.exports import locate_exports
 from loadstone.plans.probes import availability
 from loadstone.sources.listing import list_files
@@ -49,6 +49,13 @@ def test_each_staging_folder_counts_only_what_it_holds_directly(spark):
     assert_rows(folder_inventory(listing), [("staging/a", 2, 5, 1, False), ("staging/a/b", 0, 0, 0, True)])
 
 
+def test_load_batches_take_every_loadable_file_once(spark):
+    sizes = {"a/1": 6, "a/2": 6, "a/3": 25, "a/4": 1, "a/5": 0, "a/_temporary/6": 3, "b/1": 1}
+    listing = table(spark, LISTING, *((f"staging/{key}.parquet", size, at(1)) for key, size in sizes.items()))
+    batches = load_batches(listing, batch_bytes=10).drop("first_path", "last_path")
+    assert_rows(batches, [("a", 0, 2, 12), ("a", 1, 1, 25), ("a", 3, 1, 1), ("b", 0, 1, 1)])
+
+
 def test_an_export_is_stale_only_if_all_its_files_are_older(spark):
     days = {"A/prices.json": 2, "A/formatted_prices/1.csv": 1, "A/formatted_prices/2.csv": 2, "B/prices.json": 2}
     days |= {"B/formatted_prices/1.csv": 1, "C/formatted_prices_old/1.csv": 3, "/prices.json": 1, "loose": 1}

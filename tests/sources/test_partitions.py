@@ -50,7 +50,7 @@ def test_compaction_leaves_the_fewest_files_and_the_same_rows(spark, folder, mon
         dated.write.partitionBy("ds").parquet(folder, mode="append")
     before, tidy = spark.read.parquet(folder).collect(), data_files(f"{folder}/ds={SECOND}")
 
-    assert set(compact_partitions(spark, folder, 10)) == {FIRST, THIRD, None}
+    assert set(compact_partitions(spark, folder, 10)) == {str(FIRST), str(THIRD), None}
     assert_rows(spark.read.parquet(folder), before)
     assert sorted(pq.read_metadata(file).num_rows for file in data_files(f"{folder}/ds={FIRST}")) == [5, 10, 10]
     assert data_files(f"{folder}/ds={SECOND}") == tidy
@@ -59,3 +59,12 @@ def test_compaction_leaves_the_fewest_files_and_the_same_rows(spark, folder, mon
     assert len(compacted) == 3 + 2 + 2 + 1
     assert compact_partitions(spark, folder, 10) == []
     assert data_files(folder) == compacted
+
+
+def test_compaction_keeps_added_columns_and_the_spelling_of_folders(spark, folder):
+    for rows in (table(spark, "a int", (1,)), table(spark, "a int, b int", (2, 3)), table(spark, "c int", (4,))):
+        rows.write.parquet(f"{folder}/branch=007", mode="append")
+    assert compact_partitions(spark, folder, 10, by="branch") == ["007"]
+    (file,) = data_files(folder)
+    assert file.parent.name == "branch=007"
+    assert_rows(spark.read.parquet(str(file)).select("a", "b", "c"), [(1, None, None), (2, 3, None), (None, None, 4)])

@@ -33,6 +33,7 @@ EXACT = [
     (changes.upsert_contracts, changes.UPSERTED_CONTRACTS_SQL),
     (changes.merge_change_batches, changes.MERGED_CONTRACTS_SQL),
     (changes.contract_version_history, changes.VERSION_HISTORY_SQL),
+    (changes.audit_change_sequence, changes.SEQUENCE_FAULTS_SQL),
     (changes.daily_portfolio_balance, changes.DAILY_BALANCE_SQL),
     (changes.localize_change_times, changes.LOCAL_TIMES_SQL),
     (changes.two_hour_interval_totals, changes.INTERVAL_TOTALS_SQL),
@@ -58,6 +59,7 @@ EXACT = [
     (prices.find_price_revisions, prices.PRICE_REVISIONS_SQL),
     (prices.dedupe_price_bars, prices.LAST_LOADED_BARS_SQL),
     (prices.check_price_bars, prices.BAD_BARS_SQL),
+    (prices.find_price_spikes, prices.PRICE_SPIKES_SQL),
     (prices.fill_price_gaps, prices.FILLED_CLOSES_SQL),
     (prices.weekly_price_bars, prices.WEEKLY_BARS_SQL),
     (prices.symbol_return_and_drawdown, prices.RETURN_AND_DRAWDOWN_SQL),
@@ -71,6 +73,7 @@ EXACT = [
     (probes.service_outage_spans, probes.OUTAGE_SPANS_SQL),
     (objects.list_staged_files, objects.JOINED_FILES_SQL),
     (objects.count_staged_files, objects.FOLDER_INVENTORY_SQL),
+    (objects.plan_load_batches, objects.LOAD_BATCHES_SQL),
     (objects.list_exported_files, objects.EXPORTED_FILES_SQL),
     (objects.count_joined_files, objects.JOINED_FILE_COUNT_SQL),
     (sources.contracts_from_parquet, sources.CONTRACTS_SQL),
@@ -109,6 +112,7 @@ EXACT = [
 # These divide or add up doubles, which the two engines may do in another order.
 UP_TO_ROUNDING = [
     (contracts.top_customers_per_branch, contracts.TOP_CUSTOMERS_SQL),
+    (prices.find_restated_histories, prices.RESTATED_HISTORIES_SQL),
     (prices.price_moving_indicators, prices.MOVING_INDICATORS_SQL),
     (prices.correlated_symbol_pairs, prices.CORRELATED_PAIRS_SQL),
 ]
