@@ -6,6 +6,7 @@ Nothing is deleted: ``unused_folders`` tells a retention job what it may expire.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether a first version has been published."""
-        return bool(self._versions.names())
+        return self._version_count() > 0
 
     def read(self) -> DataFrame:
         """The latest version; the result does not change when later ones are published."""
@@ -62,10 +63,10 @@ class VersionedTable:
         return [f"{self.path}/{name}" for name in names if name.startswith("data-") and name not in used]
 
     def _latest(self) -> tuple[list[str], StructType]:
-        versions = self._versions.names()
-        if not versions:
+        count = self._version_count()
+        if not count:
             raise FileNotFoundError(f"no version of {self.path} has been published")
-        version = self._versions.read(versions[-1])
+        version = self._versions.read(str(count))
         return version["folders"], StructType.fromJson(version["schema"])
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -74,9 +75,14 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _publish(self, folders: Sequence[str], schema: StructType) -> None:
-        versions = self._versions.names()
-        number = int(versions[-1]) + 1 if versions else 1
-        self._versions.add(f"{number:012d}", {"folders": list(folders), "schema": schema.jsonValue()})
+        self._versions.add(str(self._version_count() + 1), {"folders": list(folders), "schema": schema.jsonValue()})
+
+    def _version_count(self) -> int:
+        """Versions are numbered without gaps, so bisection finds the last one without listing them all."""
+        beyond = 1
+        while str(beyond) in self._versions:
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda number: str(number) not in self._versions)
 
 
 class KeyedTable(VersionedTable):
