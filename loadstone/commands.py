@@ -50,6 +50,20 @@ def snapshot(
     extract.snapshot_tables(spark, _source(spark, source, source_login, splits), tables, staging_root).show()
 
 
+def snapshot_live(
+    spark: SparkSession,
+    source: str,
+    tables: list[str],
+    clock_query: str,
+    staging_root: str,
+    source_login: str | None = None,
+) -> None:
+    """Copy tables of a changing database as of one instant, and print it. A table is NAME,KEY,LOG_TABLE."""
+    logged = [extract.LoggedTable(*table.split(",")) for table in tables]
+    database = _database(spark, source, source_login)
+    print(extract.snapshot_live_tables(spark, database, logged, clock_query, staging_root))
+
+
 def increment(
     spark: SparkSession,
     source: str,
@@ -105,6 +119,18 @@ def append_staged(
     print(contract_loads.append_staged(spark, staged, _warehouse(spark, warehouse, table, warehouse_login)))
 
 
+def replace_staged(
+    spark: SparkSession, staged: str, warehouse: str, table: str, warehouse_login: str | None = None
+) -> None:
+    """Replace a table by every Parquet file under a folder, matching their columns by name."""
+    contract_loads.replace_from_tree(spark, staged, _warehouse(spark, warehouse, table, warehouse_login))
+
+
+def define_table(spark: SparkSession, staged: str, table: str, output: str) -> None:
+    """Save the CREATE TABLE statement for a staged dataset as JSON."""
+    contract_loads.save_definition(read_parquet(spark, staged), table, output)
+
+
 def merge_changes(spark: SparkSession, contracts: str, changes: str, batch: int, table: str, set_aside: str) -> None:
     """Merge a numbered batch of changes into the contract table, which starts as the staged contracts."""
     _contract_table(spark, table, contracts).merge(read_parquet(spark, changes), batch, set_aside)
@@ -246,10 +272,13 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
 
 COMMANDS = (
     snapshot,
+    snapshot_live,
     increment,
     enrich,
     load_contracts,
     append_staged,
+    replace_staged,
+    define_table,
     merge_changes,
     sample,
     export_prices,

@@ -108,8 +108,10 @@ FROM bank_contracts QUALIFY row_no <= 20
 
 
 def conform_warehouse_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contracts in the warehouse's column types, flagged where a value does not fit."""
-    return conform_types(load_table(spark, data_dir, "bank_contracts"), keep_numeric=False, fits_as="fits")
+    """Define the contracts' warehouse table, and give them in its types, flagged where a value does not fit."""
+    contracts = load_table(spark, data_dir, "bank_contracts")
+    loads.save_definition(contracts, "contracts", f"{scratch_folder(spark, 'definition')}/contracts.json")
+    return conform_types(contracts, keep_numeric=False, fits_as="fits")
 
 
 CONFORMED_CONTRACTS_SQL = """

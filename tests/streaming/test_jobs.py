@@ -7,12 +7,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from loadstone.plans.changes.merging import ContractTable
+from loadstone.session import session_settings
 from loadstone.streaming import changes as change_jobs
 from loadstone.streaming import prices as price_jobs
 from loadstone.streaming.arrivals import Arrivals
 from loadstone.streaming.probes import AvailabilityMonitor
 from tests.comparison import assert_rows
-from tests.samples import NAN, at, bars, changes, chart_body, contracts, customers, epoch, probes, responses
+from tests.samples import NAN, at, bars, changes, chart_body, contracts, customers, data_files, epoch, probes, responses
 
 
 class CrashingArrivals(Arrivals):
@@ -51,6 +52,15 @@ def test_changes_land_once_however_late_their_copies_come(spark, folder, deliver
     assert_rows(quarantined, [(11, "changed_at:not_null", 0), (11, "changed_at:not_null", 1)])
 
 
+def test_a_batch_that_is_mostly_one_day_is_landed_by_several_tasks(spark, folder):
+    same_day = changes(spark, {"changed_at": at(1)}).withColumn("change_id", F.expr("explode(sequence(1L, 60000L))"))
+    same_day.write.parquet(f"{folder}/inbox")
+    arrivals = Arrivals(spark, f"{folder}/inbox", f"{folder}/checkpoint")
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        change_jobs.land_changes(arrivals, f"{folder}/table", f"{folder}/quarantine").awaitTermination()
+    assert len(data_files(f"{folder}/table")) > 2
+
+
 def test_every_delivery_but_deletes_is_enriched(spark, folder, deliver):
     known = customers(spark, {"usermodify": "clerk", "modifydate": at(1)})
     deliver(

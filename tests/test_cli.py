@@ -47,6 +47,7 @@ STAGED = "--contracts {bank_contracts} --customers {bank_customers}"
         ("enrich --output {out}/result --run-time 2024-08-22T00:00 " + STAGED, "result", 2),
         (LOAD + " --mode append", "result", 2),
         (LOAD + " --mode replace", "result", 2),
+        ("replace-staged --staged {bank_contracts} --warehouse {out} --table result", "result", 2),
         ("sample --target {out} --fraction 1 " + STAGED, "contracts", 1),
         ("load-prices --responses {responses} --storage-root {out}/store --warehouse {out}", "prices", 3),
         ("backfill --table branch-totals --rows {changes} --target {out}/result " + DAYS, "result", 1),
@@ -85,6 +86,19 @@ def test_commands_on_price_files(spark, folder, run):
     assert spark.read.parquet(f"{folder}/quarantine").first().line_no == 3
 
 
+def test_defining_a_table(folder, run):
+    run("define-table --staged {bank_customers} --table dw.customers --output {out}/table.json")
+    assert '"custid" NUMBER(19)' in json.loads(Path(folder, "table.json").read_text())["create_table_script"]
+
+
+def test_a_live_snapshot_of_a_quiet_database(spark, folder, run, database):
+    log = "CREATE TABLE log (change_no BIGINT, op CHAR(1), id INT)"
+    jdbc.execute(spark, database, "CREATE TABLE t (id INT)", "INSERT INTO t VALUES 1, 2", log)
+    clock = "--clock-query 'SELECT COUNT(*) AS n FROM log'"
+    run("snapshot-live --source {url} --tables t,id,log --staging-root {out} " + clock, url=database.url)
+    assert sorted(spark.read.parquet(f"{folder}/t").collect()) == [(1,), (2,)]
+
+
 def test_compacting(spark, folder, run):
     spark.range(4, numPartitions=4).selectExpr(
         "id", "date'2024-01-01' AS ds"
