@@ -12,8 +12,11 @@ from loadstone.functions.temporal import time_literal, utc_time
 
 
 def field_of(rows: DataFrame, name: str) -> StructField:
-    """The field that ``name`` resolves to, in the table's own spelling."""
-    return rows.select(*(named(own) for own in rows.columns if own.lower() == name.lower()), named(name)).schema[0]
+    """The field that ``name`` means, whatever its case, in the table's own spelling."""
+    for field in rows.schema:
+        if field.name.lower() == name.lower():
+            return field
+    raise ValueError(f"there is no column {name} among {rows.columns}")
 
 
 def project(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:

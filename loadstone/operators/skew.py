@@ -6,11 +6,12 @@ keys are joined as usual, and the sample affects only the balance, never the res
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
 from loadstone.functions.names import all_named, any_null
 from loadstone.session import shuffle_partitions
@@ -44,40 +45,46 @@ def salted_join(
 ) -> DataFrame:
     """``left.join(right, keys, how)`` for ``inner`` and ``left``, with hot keys split on either side.
 
-    ``unique_right`` says that no key is frequent on the right, which spares sampling that side.
+    The sample is taken when this is called. ``unique_right`` says that no key is frequent on the
+    right, which spares sampling that side.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    on = list(keys)
-    if not _hash_alike(left, right, keys):
+    on, key_hash = list(keys), _shared_hash(left, right, keys)
+    if key_hash is None:
         return left.join(right, on, how)
 
-    key_hash = F.xxhash64(*all_named(keys))
-    sides = [left] if unique_right else [left, right.where(~any_null(keys))]
+    sides = {"left": left} if unique_right else {"left": left, "right": right.where(~any_null(keys))}
     salts = _salts_per_hot_key(sides, key_hash)
-    if 0 in salts:
-        left, right = _deal(left, keys, salts[0], "_left_salt"), _repeat(right, salts[0], "_left_salt")
+    if "left" in salts:
+        left, right = _deal(left, on, salts["left"], "_left_salt"), _repeat(right, salts["left"], "_left_salt")
         on.append("_left_salt")
-    if 1 not in salts:
+    if "right" not in salts:
         return left.join(right, on, how).drop("_left_salt")
 
     # A key that is hot on the right has partners, so a copy of a left row that meets none is surplus.
-    left, right = _repeat(left, salts[1], "_right_salt"), _deal(right, on, salts[1], "_right_salt")
+    left, right = _repeat(left, salts["right"], "_right_salt"), _deal(right, on, salts["right"], "_right_salt")
     joined = left.join(right.withColumn("_met", F.lit(True)), [*on, "_right_salt"], how)
-    return joined.where(F.col("_met") | (salts[1] == 1)).drop("_left_salt", "_right_salt", "_met")
+    return joined.where(F.col("_met") | (salts["right"] == 1)).drop("_left_salt", "_right_salt", "_met")
 
 
-def _hash_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
-    """Equal keys are sure to hash alike only if both sides give them one type, compared byte by byte."""
-    left_types, right_types = ([kind for _, kind in side.select(*all_named(keys)).dtypes] for side in (left, right))
-    return left_types == right_types and not any("collate" in kind for kind in left_types)
+def _shared_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A hash that is equal for keys that join; ``None`` for types, such as text against numbers, that have none."""
+    left_keys, right_keys = left.select(*all_named(keys)), right.select(*all_named(keys))
+    for fields in zip(left_keys.schema, right_keys.schema):
+        one, other = (field.dataType for field in fields)
+        same_bytes = one == other and "collate" not in one.simpleString()
+        if not same_bytes and not all(isinstance(kind, (IntegralType, DecimalType)) for kind in (one, other)):
+            return None
+    widened = left_keys.union(right_keys).schema
+    return F.xxhash64(*(key.cast(field.dataType) for key, field in zip(all_named(keys), widened)))
 
 
-def _salts_per_hot_key(sides: Sequence[DataFrame], key_hash: Column) -> dict[int, Column]:
+def _salts_per_hot_key(sides: Mapping[str, DataFrame], key_hash: Column) -> dict[str, Column]:
     """For each side that has hot keys, the number of salts as an expression on the key columns."""
     samples = (
-        side.select(F.lit(number).alias("side"), key_hash.alias("key")).sample(SAMPLE_FRACTION, seed=number)
-        for number, side in enumerate(sides)
+        rows.select(F.lit(side).alias("side"), key_hash.alias("key")).sample(SAMPLE_FRACTION, seed=0)
+        for side, rows in sides.items()
     )
     heaviest = (
         reduce(DataFrame.union, samples)
@@ -86,8 +93,9 @@ def _salts_per_hot_key(sides: Sequence[DataFrame], key_hash: Column) -> dict[int
         .orderBy(F.desc("sampled"), F.asc_nulls_first("side"))
         .take(MAX_SALTED_KEYS + 1)
     )
-    tasks = shuffle_partitions(sides[0].sparkSession)
-    salts: dict[int, Column] = {}
+    tasks = shuffle_partitions(sides["left"].sparkSession)
+    salts: dict[str, Column] = {}
+    # The first row is the size of the whole sample.
     for side, key, sampled in heaviest[1:]:
         filled_tasks = tasks * sampled / heaviest[0].sampled
         if filled_tasks >= HOT_SHARE_OF_TASK and sampled >= MIN_SAMPLED_ROWS:

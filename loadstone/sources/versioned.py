@@ -8,6 +8,7 @@ Nothing is deleted: ``unused_folders`` tells a retention job what it may expire.
 import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,14 @@ from loadstone.sources.tables import same_layout
 from loadstone.workspace import cached
 
 
+class Version(NamedTuple):
+    """A table at one time: its number, counted from 1, its data folders and its schema."""
+
+    number: int
+    folders: list[str]
+    schema: StructType
+
+
 class VersionedTable:
     """A ``WarehouseTable`` in a folder whose readers only ever see whole loads. It takes one writer at a time."""
 
@@ -30,25 +39,27 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether a first version has been published."""
-        return self._version_count() > 0
+        return "1" in self._versions
 
     def read(self) -> DataFrame:
         """The latest version; the result does not change when later ones are published."""
-        return self._scan(*self._latest())
+        _, folders, schema = self._latest()
+        return self._scan(folders, schema)
 
     def create_if_missing(self, layout: DataFrame) -> None:
         """Publish an empty first version with the columns of ``layout``."""
         if not self.exists():
-            self._publish([], layout.schema)
+            self._publish(Version(1, [], layout.schema))
 
     def append(self, rows: DataFrame) -> None:
         """Publish a version with ``rows`` added."""
-        folders, schema = self._latest()
-        self._publish([*folders, self.write_folder(same_layout(rows, self._scan([], schema)))], schema)
+        number, folders, schema = self._latest()
+        added = self.write_folder(same_layout(rows, self._scan([], schema)))
+        self._publish(Version(number + 1, [*folders, added], schema))
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows``, which may be computed from this very table, as its whole content."""
-        self._publish([self.write_folder(rows)], rows.schema)
+        self._publish(Version(self._latest_number() + 1, [self.write_folder(rows)], rows.schema))
 
     def write_folder(self, rows: DataFrame) -> str:
         """Write rows where no reader looks yet, and return the new folder's name."""
@@ -57,33 +68,34 @@ class VersionedTable:
         return name
 
     def unused_folders(self) -> list[str]:
-        """The folders of superseded versions and of writes that were never published."""
-        used = set(self._latest()[0]) if self.exists() else set()
+        """The folders of superseded versions and of writes that are not published, a running one included."""
+        used = set(self._latest().folders) if self.exists() else set()
         names = storage.child_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith("data-") and name not in used]
 
-    def _latest(self) -> tuple[list[str], StructType]:
-        count = self._version_count()
-        if not count:
+    def _latest(self) -> Version:
+        number = self._latest_number()
+        if not number:
             raise FileNotFoundError(f"no version of {self.path} has been published")
-        version = self._versions.read(str(count))
-        return version["folders"], StructType.fromJson(version["schema"])
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        record = self._versions.read(str(number))
+        return Version(number, record["folders"], StructType.fromJson(record["schema"]))
 
-    def _publish(self, folders: Sequence[str], schema: StructType) -> None:
-        self._versions.add(str(self._version_count() + 1), {"folders": list(folders), "schema": schema.jsonValue()})
-
-    def _version_count(self) -> int:
+    def _latest_number(self) -> int:
         """Versions are numbered without gaps, so bisection finds the last one without listing them all."""
         beyond = 1
         while str(beyond) in self._versions:
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=lambda number: str(number) not in self._versions)
 
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+
+    def _publish(self, version: Version) -> None:
+        """Fails if another job has published that number since this one began to write."""
+        self._versions.add(str(version.number), {"folders": version.folders, "schema": version.schema.jsonValue()})
+
 
 class KeyedTable(VersionedTable):
     """A versioned table with one row per key: the one with the greatest ``order`` columns.
@@ -104,11 +116,9 @@ class KeyedTable(VersionedTable):
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        folders, schema = self._latest()
+        _, folders, schema = self._latest()
         base = self._scan(folders[:1], schema)
-        if len(folders) < 2:
-            return base
-        return upsert(base, self._newest(self._scan(folders[1:], schema)), self.keys, check_keys=False)
+        return self._overridden(base, self._scan(folders[1:], schema)) if folders[1:] else base
 
     def append(self, rows: DataFrame) -> None:
         """Adding rows to a keyed table means merging them."""
@@ -122,34 +132,40 @@ class KeyedTable(VersionedTable):
         if not self.exists():
             self.replace(self._newest(changes))
             return
-        stored = self._scan(*self._latest())
+        current = self._latest()
+        stored = self._scan(current.folders, current.schema)
         with cached(self._newest(same_layout(changes, stored))) as latest:
             if change_count := latest.count():
-                self._store(self._newer_than(stored, latest, change_count))
+                folders = self._folders_with(current, self._newer_than(stored, latest, change_count))
+                self._publish(Version(current.number + 1, folders, current.schema))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order)
 
+    def _overridden(self, base: DataFrame, overrides: DataFrame) -> DataFrame:
+        return upsert(base, self._newest(overrides), self.keys, check_keys=False)
+
     def _newer_than(self, stored: DataFrame, changes: DataFrame, change_count: int) -> DataFrame:
-        """Only the stored key and order columns are read, and for a small batch they are not shuffled."""
+        """Only stored keys and orders are read, and only those that could outrank a change are shuffled."""
+        rank = F.struct(*self.order)
         if change_count <= self.MAX_BROADCAST_KEYS:
-            stored = stored.join(F.broadcast(changes.select(self.keys)), self.keys, "left_semi")
-        held = stored.select(*(F.col(key).alias(f"_{key}") for key in self.keys), F.struct(*self.order).alias("_held"))
+            rivals = stored.join(F.broadcast(changes.select(self.keys)), self.keys, "left_semi")
+        else:
+            rivals = stored.where(rank >= changes.agg(F.min(rank)).scalar())
+        rivals = rivals.select(*(F.col(key).alias(f"_{key}") for key in self.keys), rank.alias("_rank"))
         same_key = [F.col(key) == F.col(f"_{key}") for key in self.keys]
-        return changes.join(held, [*same_key, F.struct(*self.order) <= F.col("_held")], "left_anti")
+        return changes.join(rivals, [*same_key, rank <= F.col("_rank")], "left_anti")
 
-    def _store(self, winners: DataFrame) -> None:
-        folders, schema = self._latest()
-        base, overrides = folders[:1], folders[1:]
+    def _folders_with(self, current: Version, winners: DataFrame) -> list[str]:
+        """Write the winners: alone, combined with the earlier overrides, or into a whole new base."""
+        base, overrides = current.folders[:1], current.folders[1:]
         rewrite = overrides and self._bytes(overrides) >= self.REWRITE_SHARE * self._bytes(base)
         if not rewrite and len(overrides) < self.MAX_OVERRIDES:
-            self._publish([*folders, self.write_folder(winners)], schema)
-            return
-        combined = self._newest(winners.unionByName(self._scan(overrides, schema)))
+            return [*current.folders, self.write_folder(winners)]
+        combined = winners.unionByName(self._scan(overrides, current.schema))
         if rewrite:
-            self.replace(upsert(self._scan(base, schema), combined, self.keys, check_keys=False))
-        else:
-            self._publish([*base, self.write_folder(combined)], schema)
+            return [self.write_folder(self._overridden(self._scan(base, current.schema), combined))]
+        return [*base, self.write_folder(self._newest(combined))]
 
     def _bytes(self, folders: Sequence[str]) -> int:
         return sum(storage.folder_bytes(self.spark, f"{self.path}/{name}") for name in folders)

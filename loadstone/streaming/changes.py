@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadstone.functions.numbers import money_total
 from loadstone.functions.temporal import utc_time
-from loadstone.operators.periods import DAY, Calendar, assign_day, assign_interval
+from loadstone.operators.periods import DAY, assign_day, assign_interval
 from loadstone.operators.quality import not_null, split_by_rules
 from loadstone.plans.changes.feed import CHANGE_SCHEMA, is_delete, once_each
 from loadstone.plans.changes.merging import ContractTable
@@ -18,7 +18,7 @@ from loadstone.sources.parquet_files import write_parquet
 from loadstone.sources.partitions import read_days
 from loadstone.sources.versioned import KeyedTable
 from loadstone.streaming.arrivals import Arrivals
-from loadstone.streaming.landing import append_days, not_yet_landed
+from loadstone.streaming.landing import BatchExtent, append_days
 
 
 def land_changes(arrivals: Arrivals, table_path: str, quarantine_root: str) -> StreamingQuery:
@@ -29,7 +29,7 @@ def land_changes(arrivals: Arrivals, table_path: str, quarantine_root: str) -> S
         dated = assign_day(valid, "changed_at")
         run_together(
             changes.sparkSession,
-            lambda: append_days(not_yet_landed(dated, "change_id", table_path, Calendar(dated, DAY)), table_path),
+            lambda: append_days(BatchExtent(dated, "change_id").not_yet_landed(dated, table_path), table_path),
             lambda: write_parquet(once_each(invalid), f"{quarantine_root}/batch={batch}"),
         )
 
@@ -86,11 +86,11 @@ class IntervalTotals:
         placed = assign_day(assign_interval(changes, "changed_at", self._every), "interval_start")
         is_late = F.col("received_at") > F.col("interval_end") + F.lit(self._grace)
         counted = ["change_id", "interval_start", "interval_end", "received_at", "amount", DAY]
-        days = Calendar(placed, DAY)
+        extent = BatchExtent(placed, "change_id")
 
         def land(rows: DataFrame, path: str) -> DataFrame:
-            append_days(not_yet_landed(rows, "change_id", path, days), path)
-            return read_days(spark, path, rows.select(*counted).schema, days.dates())
+            append_days(extent.not_yet_landed(rows, path), path)
+            return read_days(spark, path, rows.select(*counted).schema, extent.days)
 
         on_time, late = run_together(
             spark,

@@ -6,15 +6,36 @@ only the id column of the days that it touches. That also makes a repeated batch
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loadstone.operators.periods import DAY, Calendar
+from loadstone.operators.periods import DAY
 from loadstone.sources.partitions import partition_writer, read_days
 
+MAX_BROADCAST_IDS = 2_000_000
 
-def not_yet_landed(messages: DataFrame, id_column: str, path: str, days: Calendar) -> DataFrame:
-    """One copy of each message, dated by ``ds`` on one of ``days``, that the table at ``path`` lacks."""
-    landed = read_days(messages.sparkSession, path, messages.select(id_column, DAY).schema, days.dates())
-    return messages.dropDuplicates([id_column]).join(landed.select(id_column).distinct(), id_column, "left_anti")
+
+class BatchExtent:
+    """The days and the range of ids that one batch of messages, dated by ``ds``, touches."""
+
+    def __init__(self, batch: DataFrame, id_column: str):
+        per_day = batch.groupBy(DAY).agg(F.count("*"), F.min(id_column), F.max(id_column)).collect()
+        self.days = [day for day, *_ in per_day]
+        self._id_column = id_column
+        self._row_count = sum(rows for _, rows, _, _ in per_day)
+        ends = [end for _, _, *both in per_day for end in both]
+        self._in_range = F.col(id_column).between(min(ends, default=None), max(ends, default=None))
+
+    def not_yet_landed(self, messages: DataFrame, path: str) -> DataFrame:
+        """One copy of each of these messages of the batch that the table at ``path`` lacks.
+
+        The id range lets the scan skip row groups, and the ids of a small batch spare it a shuffle.
+        """
+        key = self._id_column
+        landed = read_days(messages.sparkSession, path, messages.select(key, DAY).schema, self.days)
+        landed = landed.where(self._in_range).select(key)
+        if self._row_count <= MAX_BROADCAST_IDS:
+            landed = landed.join(F.broadcast(messages.select(key)), key, "left_semi")
+        return messages.dropDuplicates([key]).join(landed.distinct(), key, "left_anti")
 
 
 def append_days(rows: DataFrame, path: str) -> None:

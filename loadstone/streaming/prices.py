@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadstone.operators.merge import latest_per_key
-from loadstone.operators.periods import DAY, Calendar, assign_day
+from loadstone.operators.periods import DAY, assign_day
 from loadstone.plans.prices.bars import DAY_KEY, LOAD_ORDER, LOADED_BAR_SCHEMA, priced_rows
 from loadstone.plans.prices.documents import flatten_prices
 from loadstone.plans.prices.responses import RESPONSE_SCHEMA, series_of, unusable, unwrap
 from loadstone.sources.versioned import VersionedTable
 from loadstone.streaming.arrivals import Arrivals
-from loadstone.streaming.landing import append_days, not_yet_landed
+from loadstone.streaming.landing import BatchExtent, append_days
 from loadstone.workspace import cached
 
 
@@ -20,12 +20,12 @@ def flatten_responses(arrivals: Arrivals, bars_path: str, quarantine_path: str)
 
     def flatten(responses: DataFrame, batch: int) -> None:
         dated = assign_day(responses, "fetched_at")
-        days = Calendar(dated, DAY)
+        extent = BatchExtent(dated, "response_id")
 
         # Nothing is shuffled after flattening, so a response's bars share one file and land all or not at all.
-        new = not_yet_landed(dated, "response_id", bars_path, days).hint("rebalance", DAY)
+        new = extent.not_yet_landed(dated, bars_path).hint("rebalance", DAY)
         with cached(assign_day(unwrap(new, typed=True), "fetched_at")) as unwrapped:
-            append_days(not_yet_landed(unusable(unwrapped), "response_id", quarantine_path, days), quarantine_path)
+            append_days(extent.not_yet_landed(unusable(unwrapped), quarantine_path), quarantine_path)
             bars = flatten_prices(series_of(unwrapped), keep=(DAY, "response_id", "symbol"))
             bars.write.partitionBy(DAY).option("maxRecordsPerFile", 0).parquet(bars_path, mode="append")
 

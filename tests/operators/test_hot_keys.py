@@ -1,6 +1,7 @@
 """Operators that split hot keys give the plain operator's result, and really do split."""
 
 import random
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
@@ -69,11 +70,18 @@ def test_hot_right_copies_in_one_salt_leave_no_unmatched_rows(spark):
     assert_same(skew.salted_join(left, right, ["k"], "left"), left.join(right, "k", "left"))
 
 
-def test_even_keys_and_keys_of_different_types_get_the_plain_join(spark):
+def test_even_keys_get_the_plain_join(spark):
     even = spark.range(ROWS).toDF("k")
     assert "salt" not in plan_of(skew.salted_join(even, even, ["k"]))
-    narrow = table(spark, "k int, v string", (1, "x"))
-    assert skew.salted_join(skewed(spark, 1), narrow, ["k"]).count() == ROWS // 2
+
+
+@pytest.mark.parametrize(
+    ("kind", "one", "salted"), [("int", 1, True), ("decimal(22,2)", Decimal(1), True), ("string", "01", False)]
+)
+def test_keys_of_another_type_still_find_their_partners(spark, kind, one, salted):
+    joined = skew.salted_join(skewed(spark, 1), table(spark, f"k {kind}", (one,)), ["k"])
+    assert joined.count() == ROWS // 2
+    assert ("salt" in plan_of(joined)) == salted
 
 
 @pytest.mark.parametrize("hot_key", [1, None])

@@ -72,6 +72,20 @@ def test_a_version_stays_readable_while_the_next_is_built_from_it(spark, folder)
     assert_rows(spark.read.parquet(*target.unused_folders()), [(0,), (1,)])
 
 
+def test_an_append_does_not_hide_a_version_published_meanwhile(spark, folder, monkeypatch):
+    slow, other = VersionedTable(spark, folder), VersionedTable(spark, folder)
+    slow.create_if_missing(spark.range(1))
+
+    def be_overtaken(rows):
+        other.append(spark.range(7, 8))
+        return other.write_folder(rows)
+
+    monkeypatch.setattr(slow, "write_folder", be_overtaken)
+    with pytest.raises(FileExistsError):
+        slow.append(spark.range(1))
+    assert_rows(other.read(), [(7,)])
+
+
 @pytest.mark.parametrize("limits", [{}, {"REWRITE_SHARE": 1e9, "MAX_OVERRIDES": 2, "MAX_BROADCAST_KEYS": 0}])
 def test_a_keyed_table_holds_the_newest_row_after_every_merge(spark, folder, monkeypatch, limits):
     for name, value in limits.items():

@@ -1,6 +1,7 @@
 """Every ready-made query against its DuckDB SQL, on the sample tables."""
 
 import json
+import re
 
 import pytest
 
@@ -14,6 +15,9 @@ from loadstone.plans.probes import queries as probes
 from loadstone.plans.reruns import queries as reruns
 from loadstone.sources import queries as sources
 from tests.comparison import assert_matches_sql, connect
+from tests.samples import plan_of
+
+UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 EXACT = [
     (contracts.snapshot_source_tables, contracts.SOURCE_SIZES_SQL),
@@ -120,7 +124,9 @@ UP_TO_ROUNDING = [
 
 @pytest.mark.parametrize(("query", "sql"), EXACT, ids=[query.__name__ for query, _ in EXACT])
 def test_query_equals_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+    result = query(spark, data_dir)
+    assert not re.search(UNSCALABLE_STEPS, plan_of(result))
+    assert_matches_sql(result, sql, data_dir)
 
 
 @pytest.mark.parametrize(("query", "sql"), UP_TO_ROUNDING, ids=[query.__name__ for query, _ in UP_TO_ROUNDING])
