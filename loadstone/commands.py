@@ -244,7 +244,7 @@ def stream(
         "enrich": lambda: change_streams.enrich_changes(arrivals, read_parquet(spark, staged), table),
         "merge": lambda: change_streams.merge_contracts(arrivals, _contract_table(spark, table, staged), aside),
         "totals": lambda: change_streams.IntervalTotals(spark, table).follow(arrivals),
-        "flatten": lambda: price_streams.flatten_responses(arrivals, table, aside),
+        "flatten": lambda: price_streams.flatten_responses(arrivals, table, aside, f"{root}/seen"),
         "board": lambda: price_streams.PriceBoard(spark, table).follow(arrivals),
         "availability": lambda: AvailabilityMonitor(spark, table).follow(arrivals),
     }

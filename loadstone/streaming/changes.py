@@ -2,23 +2,22 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadstone.functions.numbers import money_total
 from loadstone.functions.temporal import utc_time
-from loadstone.operators.periods import DAY, assign_day, assign_interval
+from loadstone.operators.periods import assign_day, assign_interval
 from loadstone.operators.quality import not_null, split_by_rules
 from loadstone.plans.changes.feed import CHANGE_SCHEMA, is_delete, once_each
 from loadstone.plans.changes.merging import ContractTable
 from loadstone.plans.contracts.enrichment import enrich_contracts
 from loadstone.session import run_together
 from loadstone.sources.parquet_files import write_parquet
-from loadstone.sources.partitions import read_days
 from loadstone.sources.versioned import KeyedTable
 from loadstone.streaming.arrivals import Arrivals
-from loadstone.streaming.landing import BatchExtent, append_days
+from loadstone.streaming.landing import first_deliveries, land_once
 
 
 def land_changes(arrivals: Arrivals, table_path: str, quarantine_root: str) -> StreamingQuery:
@@ -26,10 +25,9 @@ def land_changes(arrivals: Arrivals, table_path: str, quarantine_root: str) -> S
 
     def land(changes: DataFrame, batch: int) -> None:
         valid, invalid = split_by_rules(changes, [not_null("contract_id"), not_null("changed_at")])
-        dated = assign_day(valid, "changed_at")
         run_together(
             changes.sparkSession,
-            lambda: append_days(BatchExtent(dated, "change_id").not_yet_landed(dated, table_path), table_path),
+            lambda: land_once(assign_day(valid, "changed_at"), "change_id", table_path),
             lambda: write_parquet(once_each(invalid), f"{quarantine_root}/batch={batch}"),
         )
 
@@ -71,7 +69,7 @@ class IntervalTotals:
         grace: timedelta = timedelta(hours=24),
     ):
         self.late_path = f"{root}/late"
-        self._on_time_path = f"{root}/on_time"
+        self._seen_path = f"{root}/seen"
         self._totals = KeyedTable(spark, f"{root}/totals", ["interval_start"], ["batch"])
         self._every = every
         self._grace = grace
@@ -81,33 +79,35 @@ class IntervalTotals:
         return arrivals.start(arrivals.read(CHANGE_SCHEMA), self.update)
 
     def update(self, changes: DataFrame, batch: int) -> None:
-        """Land the new changes, then total the days that they touch again from what has landed."""
-        spark = changes.sparkSession
+        """Add the changes that a batch is the first to bring; batch numbers must rise, but may be repeated."""
         placed = assign_day(assign_interval(changes, "changed_at", self._every), "interval_start")
-        is_late = F.col("received_at") > F.col("interval_end") + F.lit(self._grace)
-        counted = ["change_id", "interval_start", "interval_end", "received_at", "amount", DAY]
-        extent = BatchExtent(placed, "change_id")
-
-        def land(rows: DataFrame, path: str) -> DataFrame:
-            append_days(extent.not_yet_landed(rows, path), path)
-            return read_days(spark, path, rows.select(*counted).schema, extent.days)
-
-        on_time, late = run_together(
-            spark,
-            lambda: land(placed.where(~is_late).select(*counted), self._on_time_path),
-            lambda: land(placed.where(is_late), self.late_path),
-        )
-        totals = (
-            on_time.union(late)
-            .groupBy("interval_start", "interval_end")
-            .agg(
-                F.count_if(~is_late).alias("change_count"),
-                money_total(F.when(~is_late, F.col("amount"))).alias("amount_total"),
-                F.count_if(is_late).alias("late_count"),
-            )
-        )
-        self._totals.merge(totals.withColumn("batch", F.lit(batch).cast("bigint")))
+        with first_deliveries(placed, "change_id", batch, self._seen_path) as new:
+            write_parquet(new.where(self._is_late()), f"{self.late_path}/batch={batch}")
+            self._add(new, batch)
 
     def read(self) -> DataFrame:
         """The totals of every interval that has had a change."""
         return self._totals.read().drop("batch")
+
+    def _is_late(self) -> Column:
+        return F.col("received_at") > F.col("interval_end") + F.lit(self._grace)
+
+    def _add(self, changes: DataFrame, batch: int) -> None:
+        """A stored total is replaced only by that of a later batch, so a repeated batch adds nothing."""
+        parts = changes.select(
+            "interval_start",
+            "interval_end",
+            (~self._is_late()).cast("bigint").alias("change_count"),
+            F.when(~self._is_late(), F.col("amount")).alias("amount_total"),
+            self._is_late().cast("bigint").alias("late_count"),
+            F.lit(batch).cast("bigint").alias("batch"),
+        )
+        if self._totals.exists():
+            parts = parts.unionByName(self._totals.read())
+        totals = parts.groupBy("interval_start", "interval_end").agg(
+            F.sum("change_count").alias("change_count"),
+            money_total("amount_total").alias("amount_total"),
+            F.sum("late_count").alias("late_count"),
+            F.max("batch").alias("batch"),
+        )
+        self._totals.merge(totals)

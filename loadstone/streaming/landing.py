@@ -1,43 +1,60 @@
-"""Landing each message once, however long after its first delivery a copy arrives.
+"""Taking each message once, however long after its first delivery a copy arrives.
 
 A watermark would forget old messages, and state without one would grow for ever. But copies are
-exact and so belong to the same day. The table itself therefore tells what is new: a batch reads
-only the id column of the days that it touches. That also makes a repeated batch harmless.
+exact and so belong to the same day, ``ds``. A table partitioned by day therefore tells what is new:
+a batch reads only the id column of the days that it touches.
 """
 
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.operators.periods import DAY
 from loadstone.sources.partitions import partition_writer, read_days
+from loadstone.workspace import cached
 
 MAX_BROADCAST_IDS = 2_000_000
 
 
-class BatchExtent:
-    """The days and the range of ids that one batch of messages, dated by ``ds``, touches."""
+def land_once(messages: DataFrame, id_column: str, table_path: str) -> None:
+    """Append the messages that the table lacks, which also makes a repeated batch harmless."""
+
+    def landed_on(days: Sequence[date]) -> DataFrame:
+        return read_days(messages.sparkSession, table_path, messages.schema, days)
+
+    partition_writer(_unknown(messages, id_column, landed_on), DAY, "append").parquet(table_path)
+
+
+@contextmanager
+def first_deliveries(messages: DataFrame, id_column: str, batch: int, ledger_path: str) -> Iterator[DataFrame]:
+    """Give a ``with`` block the messages that no earlier batch brought, then note them in a ledger of ids.
+
+    A repeated batch gets the same messages again, so the block can simply replace what it wrote.
+    """
+    entry = (id_column, DAY, F.lit(batch).cast("bigint").alias("batch"))
 
-    def __init__(self, batch: DataFrame, id_column: str):
-        per_day = batch.groupBy(DAY).agg(F.count("*"), F.min(id_column), F.max(id_column)).collect()
-        self.days = [day for day, *_ in per_day]
-        self._id_column = id_column
-        self._row_count = sum(rows for _, rows, _, _ in per_day)
-        ends = [end for _, _, *both in per_day for end in both]
-        self._in_range = F.col(id_column).between(min(ends, default=None), max(ends, default=None))
+    def noted_earlier_on(days: Sequence[date]) -> DataFrame:
+        noted = read_days(messages.sparkSession, ledger_path, messages.select(*entry).schema, days)
+        return noted.where(F.col("batch") < batch)
 
-    def not_yet_landed(self, messages: DataFrame, path: str) -> DataFrame:
-        """One copy of each of these messages of the batch that the table at ``path`` lacks.
+    with cached(_unknown(messages, id_column, noted_earlier_on)) as new:
+        yield new
+        partition_writer(new.select(*entry), DAY, "append").parquet(ledger_path)
 
-        The id range lets the scan skip row groups, and the ids of a small batch spare it a shuffle.
-        """
-        key = self._id_column
-        landed = read_days(messages.sparkSession, path, messages.select(key, DAY).schema, self.days)
-        landed = landed.where(self._in_range).select(key)
-        if self._row_count <= MAX_BROADCAST_IDS:
-            landed = landed.join(F.broadcast(messages.select(key)), key, "left_semi")
-        return messages.dropDuplicates([key]).join(landed.distinct(), key, "left_anti")
 
+def _unknown(messages: DataFrame, key: str, known_on: Callable[[Sequence[date]], DataFrame]) -> DataFrame:
+    """One copy of each message whose id is not known on its day.
 
-def append_days(rows: DataFrame, path: str) -> None:
-    """Add rows to the partitions of their days."""
-    partition_writer(rows, DAY, "append").parquet(path)
+    The batch's range of ids lets the scan skip row groups, and the ids of a small batch spare it a shuffle.
+    """
+    per_day = messages.groupBy(DAY).agg(F.count("*"), F.min(key), F.max(key)).collect()
+    if not per_day:
+        return messages
+    days, sizes, lowest, highest = zip(*per_day)
+    known = known_on(days).where(F.col(key).between(min(lowest), max(highest)))
+    if sum(sizes) <= MAX_BROADCAST_IDS:
+        known = known.join(F.broadcast(messages.select(key)), key, "left_semi")
+    return messages.dropDuplicates([key]).join(known, key, "left_anti")

@@ -5,29 +5,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadstone.operators.merge import latest_per_key
-from loadstone.operators.periods import DAY, assign_day
+from loadstone.operators.periods import assign_day
 from loadstone.plans.prices.bars import DAY_KEY, LOAD_ORDER, LOADED_BAR_SCHEMA, priced_rows
 from loadstone.plans.prices.documents import flatten_prices
 from loadstone.plans.prices.responses import RESPONSE_SCHEMA, series_of, unusable, unwrap
+from loadstone.sources.parquet_files import write_parquet
 from loadstone.sources.versioned import VersionedTable
 from loadstone.streaming.arrivals import Arrivals
-from loadstone.streaming.landing import BatchExtent, append_days
+from loadstone.streaming.landing import first_deliveries
 from loadstone.workspace import cached
 
 
-def flatten_responses(arrivals: Arrivals, bars_path: str, quarantine_path: str) -> StreamingQuery:
-    """Append the bars of each usable response once, by day of fetch, and quarantine the others once."""
+def flatten_responses(arrivals: Arrivals, bars_path: str, quarantine_path: str, ledger_path: str) -> StreamingQuery:
+    """Add the bars of each usable response once, in a partition per batch, and quarantine the others once."""
 
     def flatten(responses: DataFrame, batch: int) -> None:
-        dated = assign_day(responses, "fetched_at")
-        extent = BatchExtent(dated, "response_id")
-
-        # Nothing is shuffled after flattening, so a response's bars share one file and land all or not at all.
-        new = extent.not_yet_landed(dated, bars_path).hint("rebalance", DAY)
-        with cached(assign_day(unwrap(new, typed=True), "fetched_at")) as unwrapped:
-            append_days(extent.not_yet_landed(unusable(unwrapped), quarantine_path), quarantine_path)
-            bars = flatten_prices(series_of(unwrapped), keep=(DAY, "response_id", "symbol"))
-            bars.write.partitionBy(DAY).option("maxRecordsPerFile", 0).parquet(bars_path, mode="append")
+        with (
+            first_deliveries(assign_day(responses, "fetched_at"), "response_id", batch, ledger_path) as new,
+            cached(unwrap(new, typed=True)) as unwrapped,
+        ):
+            bars = flatten_prices(series_of(unwrapped), keep=("response_id", "symbol"))
+            write_parquet(bars, f"{bars_path}/batch={batch}")
+            write_parquet(unusable(unwrapped), f"{quarantine_path}/batch={batch}")
 
     return arrivals.start(arrivals.read(RESPONSE_SCHEMA), flatten)
 

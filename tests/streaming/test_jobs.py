@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loadstone.plans.changes.merging import ContractTable
 from loadstone.session import session_settings
 from loadstone.streaming import changes as change_jobs
+from loadstone.streaming import landing
 from loadstone.streaming import prices as price_jobs
 from loadstone.streaming.arrivals import Arrivals
 from loadstone.streaming.probes import AvailabilityMonitor
@@ -40,7 +41,9 @@ def deliver(spark, folder):
     return run
 
 
-def test_changes_land_once_however_late_their_copies_come(spark, folder, deliver):
+@pytest.mark.parametrize("broadcast_limit", [1_000, 0])
+def test_changes_land_once_however_late_their_copies_come(spark, folder, deliver, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(landing, "MAX_BROADCAST_IDS", broadcast_limit)
     old, undated = {"change_id": 10, "changed_at": at(1)}, {"change_id": 11}
     deliver(
         lambda arrivals: change_jobs.land_changes(arrivals, f"{folder}/table", f"{folder}/quarantine"),
@@ -99,8 +102,9 @@ def test_lateness_is_decided_by_the_change_not_by_its_batch(spark, folder, deliv
 
 def test_each_response_is_flattened_or_quarantined_once(spark, folder, deliver):
     first, broken = {"body": chart_body("A", {1: 1.5, 2: None})}, {"body": "<html>"}
+    paths = [f"{folder}/{name}" for name in ("bars", "quarantine", "seen")]
     deliver(
-        lambda arrivals: price_jobs.flatten_responses(arrivals, f"{folder}/bars", f"{folder}/quarantine"),
+        lambda arrivals: price_jobs.flatten_responses(arrivals, *paths),
         responses(spark, first, broken),
         responses(spark, first, broken, {"body": chart_body("A", {1: 2})}),
     )
