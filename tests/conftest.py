@@ -10,6 +10,9 @@ from loadstone.sources.jdbc import Database
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Tests run thousands of tiny jobs, for which the optimizing compiler costs more than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +22,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = local_session(settings=settings)
     session.sparkContext.setLogLevel("OFF")
