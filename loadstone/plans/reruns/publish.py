@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadstone.operators.conform import FRACTION_PRECISION, FRACTION_SCALE, TEXT_BYTES
 from loadstone.operators.periods import DAY
 from loadstone.operators.quality import Rule, breaks_any, fits_decimal, max_bytes, not_null
-from loadstone.sources.partitions import overwrite_partitions, read_partitions
+from loadstone.sources.partitions import overwrite_partitions, partition_writer, read_partitions
 from loadstone.sources.storage import OwnFolder
 from loadstone.workspace import cut_lineage
 
@@ -38,7 +38,7 @@ def stage_check_publish(
     counts = staged.groupBy(by).agg(F.count("*").alias("staged_rows"), F.count_if(breaks_any(rules)).alias("bad_rows"))
     checks = cut_lineage(counts.withColumn("published", (F.col("bad_rows") == 0) & F.col(by).isNotNull()))
     passing = [day for (day,) in checks.where("published").select(by).collect()]
-    overwrite_partitions(staged.where(F.col(by).isin(passing)), production_path, by)
+    partition_writer(staged.where(F.col(by).isin(passing)), by, "overwrite", rebalance=False).parquet(production_path)
     staging.discard({f"{by}={day}" for day in passing})
 
     in_production = read_partitions(spark, production_path, rows.schema).groupBy(by).count()

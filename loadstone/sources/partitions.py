@@ -17,12 +17,14 @@ from loadstone.workspace import cut_lineage
 MAX_BROADCAST_FILES = 200_000
 
 
-def partition_writer(rows: DataFrame, by: str, mode: str) -> DataFrameWriter:
+def partition_writer(rows: DataFrame, by: str, mode: str, rebalance: bool = True) -> DataFrameWriter:
     """A writer that touches only the partitions present in ``rows``.
 
-    Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+    Rebalancing gathers a small partition into one file and splits a large one over many tasks. Rows
+    that were read from a table with the same partitions are laid out so already and need no shuffle.
     """
-    return rows.hint("rebalance", by).write.partitionBy(by).mode(mode).option("partitionOverwriteMode", "dynamic")
+    laid_out = rows.hint("rebalance", by) if rebalance else rows
+    return laid_out.write.partitionBy(by).mode(mode).option("partitionOverwriteMode", "dynamic")
 
 
 def read_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

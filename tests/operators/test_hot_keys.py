@@ -70,6 +70,17 @@ def test_hot_right_copies_in_one_salt_leave_no_unmatched_rows(spark):
     assert_same(skew.salted_join(left, right, ["k"], "left"), left.join(right, "k", "left"))
 
 
+def test_recomputing_one_lost_task_neither_loses_nor_doubles_salted_rows(spark, fixed_shuffles):
+    joined = skew.look_up(skewed(spark, 1), spark.range(5).toDF("k"), ["k"])
+    before = joined.collect()
+    context = spark.sparkContext._jsc.sc()
+    shuffles, next_id = context.env().mapOutputTracker().shuffleStatuses(), context.newShuffleId()
+    for side in (next_id - 2, next_id - 1):
+        shuffles.apply(side).removeMapOutput(0, context.env().blockManager().blockManagerId())
+        assert shuffles.apply(side).findMissingPartitions().size() == 1
+    assert_rows(joined, before)
+
+
 def test_even_keys_get_the_plain_join(spark):
     even = spark.range(ROWS).toDF("k")
     assert "salt" not in plan_of(skew.salted_join(even, even, ["k"]))
