@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from loadstone.operators.profile import partition_profile
 from loadstone.sources import jdbc
 from loadstone.sources.tables import DatabaseTable, FolderTable
 from loadstone.sources.versioned import KeyedTable, VersionedTable
@@ -122,6 +123,25 @@ def test_every_split_reads_each_row_once(spark, database, split):
     assert extracted.rdd.getNumPartitions() == (split.ranges if split else 1)
 
 
+def test_clustered_ids_are_read_in_ranges_of_equal_size(spark, database):
+    ids = [-(2**63), *range(200), *range(3_000_000_000, 3_000_000_600), 2**63 - 1]
+    jdbc.replace_jdbc(table(spark, "k bigint", *zip(ids)), database, "source")
+    extracted = jdbc.read_jdbc(spark, database, "source", jdbc.Split("K", 8))
+    assert_rows(extracted, list(zip(ids)))
+    assert [row.row_count for row in partition_profile(extracted).collect()] == pytest.approx([100] * 8, abs=2)
+
+
+@pytest.mark.parametrize(
+    "values",
+    [[7] * 9, [0.25, 0.5, None], [-1.5, -0.5, 0.5, 2.5, 2.75, 90.25], range(2**62, 2**62 + 20)],
+    ids=["equal", "within one", "fractional", "beyond doubles"],
+)
+def test_awkward_split_values_are_each_read_once(spark, database, values):
+    rows = table(spark, "k decimal(22,2)", *((value and Decimal(value),) for value in values))
+    jdbc.replace_jdbc(rows, database, "source")
+    assert_rows(jdbc.read_jdbc(spark, database, "source", jdbc.Split("k", 4)), rows.collect())
+
+
 def test_a_created_table_gets_warehouse_types_and_keeps_values(spark, database):
     old_day, skipped_time = date(1000, 1, 1), datetime(2024, 3, 10, 2, 30, 0, 1)
     rows = table(
