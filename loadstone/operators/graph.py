@@ -23,7 +23,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     finished = [walks.where("done")]
     walking, earlier_count = walks.where(~F.col("done")), None
     while (count := walking.count()) not in (0, earlier_count):
-        walks = cut_lineage(_jump(walking, union_parts([walking, *finished]), count))
+        walks = cut_lineage(_jump(walking, union_parts([walking, *finished])))
         finished.append(walks.where("done"))
         walking, earlier_count = walks.where(~F.col("done")), count
     rooted = union_parts([tops, *finished, walking.select("node")])
@@ -45,9 +45,9 @@ def _first_steps(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _jump(walking: DataFrame, known: DataFrame, row_count: int) -> DataFrame:
+def _jump(walking: DataFrame, known: DataFrame) -> DataFrame:
     onward = known.select(F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "label", "done").alias("on"))
-    return look_up(walking, onward, ["ancestor"], row_count=row_count).select(
+    return look_up(walking, onward, ["ancestor"]).select(
         "node", "on.ancestor", (F.col("depth") + F.col("on.depth")).alias("depth"), "on.label", "on.done"
     )
 
@@ -61,31 +61,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one, other = edges.columns
     ordered = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("lesser"))
     links = cut_lineage(ordered.where(F.col("node") != F.col("lesser")).distinct())
-    while True:
-        link_count, unsettled = _progress(links)
-        if not unsettled:
-            centres = links.select(F.col("lesser").alias("node"), "lesser").distinct()
-            return links.union(centres).toDF("node", "component")
-        links = cut_lineage(_small_star(_large_star(links, link_count), link_count))
+    while not _all_stars(links):
+        links = cut_lineage(_small_star(_large_star(links)))
+    centres = links.select(F.col("lesser").alias("node"), "lesser").distinct()
+    return links.union(centres).toDF("node", "component")
 
 
-def _progress(links: DataFrame) -> tuple[int, int]:
-    """The number of link ends, and of nodes that have a lesser neighbour and any other link."""
+def _all_stars(links: DataFrame) -> bool:
+    """Whether no node has both a lesser neighbour and any other link."""
     ends = links.select("node", F.lit(True).alias("has_lesser")).union(links.select("lesser", F.lit(False)))
     degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.bool_or("has_lesser").alias("has_lesser"))
-    return tuple(degrees.agg(F.sum("degree"), F.count_if(F.col("has_lesser") & (F.col("degree") > 1))).first())
+    return degrees.where(F.col("has_lesser") & (F.col("degree") > 1)).count() == 0
 
 
-def _large_star(links: DataFrame, row_count: int) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour."""
     least = links.groupBy("node").agg(F.min("lesser")).toDF("lesser", "least")
-    moved = look_up(links, least, ["lesser"], row_count=row_count)
+    moved = look_up(links, least, ["lesser"])
     return moved.select("node", F.coalesce("least", "lesser").alias("lesser"))
 
 
-def _small_star(links: DataFrame, row_count: int) -> DataFrame:
+def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node's lesser neighbours over to the least of them."""
     least = links.groupBy("node").agg(F.min("lesser").alias("least"))
     moved = F.when(F.col("lesser") == F.col("least"), F.col("node")).otherwise(F.col("lesser"))
-    with_least = look_up(links, least, ["node"], row_count=row_count)
+    with_least = look_up(links, least, ["node"])
     return with_least.select(moved.alias("node"), F.col("least").alias("lesser")).distinct()

@@ -10,13 +10,22 @@ from loadstone.operators.skew import salted_join
 
 
 def left_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], drop: Sequence[str] = (), right_prefix: str | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    drop: Sequence[str] = (),
+    right_prefix: str | None = None,
+    *,
+    salted: bool = False,
 ) -> DataFrame:
     """Left outer equi-join: the keys, then the other left columns, then the other right columns.
 
     Null keys match nothing, and a repeated right key multiplies its left rows. The ``drop`` columns
     leave both sides before the shuffle. Any other name that both sides use gets ``right_prefix`` on
     the right; without a prefix it is an error, because such a table could not be written.
+
+    The join is lazy, filters reach both scans, and adaptive execution splits hot left keys. For a
+    key that is hot on the right, ask for a ``salted`` join, which samples both sides when called.
     """
     left, right = drop_columns(left, drop), drop_columns(right, drop)
     taken = {name.lower() for name in left.columns} - {key.lower() for key in keys}
@@ -24,7 +33,7 @@ def left_join(
     if clashes and not right_prefix:
         raise ValueError(f"both sides have the columns {clashes}: drop them or give a right_prefix")
     right = right.withColumnsRenamed({name: f"{right_prefix}{name}" for name in clashes})
-    return salted_join(left, right, keys, "left")
+    return salted_join(left, right, keys, "left") if salted else left.join(right, list(keys), "left")
 
 
 def union_parts(parts: Iterable[DataFrame]) -> DataFrame:

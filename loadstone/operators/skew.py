@@ -1,11 +1,11 @@
 """Equi-joins that stay balanced when a few keys hold much of a table.
 
-A sample of the key columns shows which keys would overload a task. The rows of such a key are
-dealt over several salts, and the other side's rows for that key are repeated once per salt. Other
-keys are joined as usual, and the sample affects only the balance, never the result.
+Adaptive execution splits a hot key on the side whose rows a join keeps, which is all that
+``look_up`` needs. It cannot split the right side of a left join; ``salted_join`` can.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -15,38 +15,37 @@ from pyspark.sql.types import DecimalType, IntegralType
 
 from loadstone.functions.names import all_named, any_null
 from loadstone.session import shuffle_partitions
+from loadstone.workspace import cached
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 50
 
-# A key is hot if it would fill this share of a task. It is dealt in pieces so small that it does not
-# matter when several of them hash to the same task.
+# A key is hot if it would fill this share of a task, so there are at most four hot keys per task. It is
+# dealt in pieces so small that it does not matter when several of them hash to the same task.
 HOT_SHARE_OF_TASK = 0.25
 PIECES_PER_TASK = 16
 
-# Keys beyond the heaviest 128 hold under 1% of the rows each, and adaptive execution splits those.
-MAX_SALTED_KEYS = 128
 
-# Fewer rows than this cannot overload a task, whatever their keys.
-MIN_ROWS_TO_SALT = 200_000
+def look_up(rows: DataFrame, unique: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Lazily join ``rows`` to a table with one row per key, such that hot keys of ``rows`` are split.
 
-
-def look_up(
-    rows: DataFrame, unique: DataFrame, keys: Sequence[str], how: str = "left", row_count: int | None = None
-) -> DataFrame:
-    """Join ``rows`` to a table with one row per key. A small ``row_count``, if known, spares the sample."""
-    if row_count is not None and row_count < MIN_ROWS_TO_SALT:
+    Adaptive execution splits a join only if both sides come straight from a shuffle. A table that
+    was just aggregated by the keys does not, so the keys' hash is joined on as well.
+    """
+    key_hash = _shared_hash(rows, unique, keys)
+    if key_hash is None:
         return rows.join(unique, list(keys), how)
-    return salted_join(rows, unique, keys, how, unique_right=True)
+    rows, unique = (side.withColumn("_key_hash", key_hash) for side in (rows, unique))
+    return rows.join(unique, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *, unique_right: bool = False
-) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``left.join(right, keys, how)`` for ``inner`` and ``left``, with hot keys split on either side.
 
-    The sample is taken when this is called. ``unique_right`` says that no key is frequent on the
-    right, which spares sampling that side.
+    A sample of the key columns, taken when this is called, shows which keys would overload a task.
+    The rows of such a key are dealt over salts by their content, which is the same again when a
+    lost task is repeated, and the other side's rows for that key are repeated once per salt. The
+    sample affects only the balance, never the result.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
@@ -54,20 +53,25 @@ def salted_join(
     if key_hash is None:
         return left.join(right, on, how)
 
-    sides = {"left": left} if unique_right else {"left": left, "right": right.where(~any_null(keys))}
-    salts = _salts_per_hot_key(sides, key_hash)
+    salts = _salts_per_hot_key({"left": left, "right": right.where(~any_null(keys))}, key_hash)
     if "left" in salts:
-        left, right = _deal(left, on, salts["left"], "_left_salt"), _repeat(right, salts["left"], "_left_salt")
+        left, right = _deal(left, salts["left"], "_left_salt"), _repeat(right, salts["left"], "_left_salt")
         on.append("_left_salt")
     if "right" not in salts:
         return left.join(right, on, how).drop("_left_salt")
 
     # A key that is hot on the right has partners, so a copy of a left row that meets none is surplus.
-    left, right = _repeat(left, salts["right"], "_right_salt"), _deal(right, on, salts["right"], "_right_salt")
+    left, right = _repeat(left, salts["right"], "_right_salt"), _deal(right, salts["right"], "_right_salt")
     joined = left.join(right.withColumn("_met", F.lit(True)), [*on, "_right_salt"], how)
     return joined.where(F.col("_met") | (salts["right"] == 1)).drop("_left_salt", "_right_salt", "_met")
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of every column that Spark can hash, which leaves out maps and variants."""
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(F.lit(0), *all_named(hashable))
+
+
 def _shared_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column | None:
     """A hash that is equal for keys that join; ``None`` for types, such as text against numbers, that have none."""
     left_keys, right_keys = left.select(*all_named(keys)), right.select(*all_named(keys))
@@ -81,36 +85,27 @@ def _shared_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Colu
 
 
 def _salts_per_hot_key(sides: Mapping[str, DataFrame], key_hash: Column) -> dict[str, Column]:
-    """For each side that has hot keys, the number of salts as an expression on the key columns."""
+    """For each side that has hot keys, the number of salts, a power of two, as an expression on the key columns."""
     samples = (
         rows.select(F.lit(side).alias("side"), key_hash.alias("key")).sample(SAMPLE_FRACTION, seed=0)
         for side, rows in sides.items()
     )
-    heaviest = (
-        reduce(DataFrame.union, samples)
-        .groupingSets([["side", "key"], []], "side", "key")
-        .agg(F.count("*").alias("sampled"))
-        .orderBy(F.desc("sampled"), F.asc_nulls_first("side"))
-        .take(MAX_SALTED_KEYS + 1)
-    )
-    tasks = shuffle_partitions(sides["left"].sparkSession)
+    with cached(reduce(DataFrame.union, samples).groupBy("side", "key").count()) as sizes:
+        per_task = (sizes.agg(F.sum("count")).first()[0] or 0) / shuffle_partitions(sizes.sparkSession)
+        hot = sizes.where(F.col("count") >= max(HOT_SHARE_OF_TASK * per_task, MIN_SAMPLED_ROWS)).collect()
+
+    keys_by_salts = defaultdict(list)
+    for side, key, sampled in hot:
+        keys_by_salts[side, 2 ** math.ceil(math.log2(PIECES_PER_TASK * sampled / per_task))].append(key)
     salts: dict[str, Column] = {}
-    # The first row is the size of the whole sample.
-    for side, key, sampled in heaviest[1:]:
-        filled_tasks = tasks * sampled / heaviest[0].sampled
-        if filled_tasks >= HOT_SHARE_OF_TASK and sampled >= MIN_SAMPLED_ROWS:
-            when = salts[side].when if side in salts else F.when
-            salts[side] = when(key_hash == key, math.ceil(PIECES_PER_TASK * filled_tasks))
+    for (side, count), keys in keys_by_salts.items():
+        when = salts[side].when if side in salts else F.when
+        salts[side] = when(key_hash.isin(keys), count)
     return {side: choice.otherwise(1) for side, choice in salts.items()}
 
 
-def _deal(rows: DataFrame, keys: Sequence[str], salts: Column, name: str) -> DataFrame:
-    """Salt by the input partition, which parts exact copies, and by the first id-like column.
-
-    Unlike a random salt, both are the same again when a lost task is repeated.
-    """
-    ids = [column for column, kind in rows.dtypes if kind in ("bigint", "int") and column not in keys]
-    return rows.withColumn(name, F.pmod(F.hash(F.spark_partition_id(), *all_named(ids[:1])), salts))
+def _deal(rows: DataFrame, salts: Column, name: str) -> DataFrame:
+    return rows.withColumn(name, F.pmod(row_hash(rows), salts).cast("int"))
 
 
 def _repeat(rows: DataFrame, salts: Column, name: str) -> DataFrame:

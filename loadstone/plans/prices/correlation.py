@@ -49,10 +49,9 @@ def correlated_pairs(
     near = matches_in_buckets(entries, lambda a, b: _signatures_agree(a["signature"], b["signature"], agreement))
     pairs = cut_lineage(near.select(F.col("a.id").alias("symbol_a"), F.col("b.id").alias("symbol_b")).distinct())
 
-    pair_count = pairs.count()
     for side in ("a", "b"):
         units = sketched.select(F.col("symbol").alias(f"symbol_{side}"), F.col("unit").alias(f"unit_{side}"))
-        pairs = look_up(pairs, units, [f"symbol_{side}"], "inner", pair_count)
+        pairs = look_up(pairs, units, [f"symbol_{side}"], "inner")
     cosine = F.aggregate(F.zip_with("unit_a", "unit_b", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
     correlated = pairs.select("symbol_a", "symbol_b", F.least(cosine, F.lit(1.0)).alias("correlation"))
     return correlated.where(F.col("correlation") >= threshold)
@@ -72,7 +71,11 @@ def _return_series(bars: DataFrame, min_bars: int) -> DataFrame:
 
 
 def _banding(symbol_count: int, agreement: float, recall: float) -> tuple[int, int]:
-    """Enough bits to keep chance collisions per symbol constant, and enough bands to reach the recall."""
+    """Enough bits for a bucket per symbol, and enough bands to reach the recall.
+
+    Collisions per symbol still grow, though more slowly than the symbols do: longer bands must be
+    more numerous, and symbols that follow a common market fall on the same sides more than by chance.
+    """
     bits = max(MIN_BAND_BITS, symbol_count.bit_length() + 1)
     return math.ceil(math.log1p(-recall) / math.log1p(-(agreement**bits))), bits
 

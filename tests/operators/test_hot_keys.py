@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from loadstone.operators import buckets, skew
 from loadstone.operators.graph import connected_components, find_roots
+from loadstone.operators.joins import left_join
 from loadstone.operators.ordered import scan_in_order
-from loadstone.operators.profile import partition_profile
 from loadstone.session import session_settings
 from tests.comparison import assert_rows
 from tests.samples import plan_of, table
@@ -26,6 +26,21 @@ def fixed_shuffles(spark):
         yield
 
 
+@pytest.fixture
+def adaptive_shuffles(spark):
+    """No broadcasts, and adaptive execution with Spark's thresholds scaled down to the size of a test."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 def skewed(spark, hot_key, name="id"):
     """Half of the rows have the hot key; the others share their keys in small groups."""
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key).cast("bigint")).otherwise(F.col("id") % 20_000 + 100)
@@ -33,7 +48,8 @@ def skewed(spark, hot_key, name="id"):
 
 
 def largest_share(rows):
-    sizes = [row.row_count for row in partition_profile(rows).collect()]
+    """The share of the rows in the fullest task. Hashing them keeps every column in the shuffle."""
+    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*"))).collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -45,12 +61,36 @@ def assert_same(found, expected):
 @pytest.mark.parametrize("hot_key", [1, None])
 def test_a_hot_left_key_is_spread_over_tasks(spark, fixed_shuffles, hot_key):
     left, right = skewed(spark, hot_key), spark.range(5_000).select(F.col("id").alias("k"), F.col("id").alias("v"))
-    joined = skew.look_up(left, right, ["k"])
+    joined = left_join(left, right, ["k"], salted=True)
     assert_same(joined, left.join(right, "k", "left"))
     assert largest_share(joined) < 0.25 < largest_share(left.join(right, "k", "left"))
 
 
-def test_exact_copies_of_one_row_are_spread_too(spark, fixed_shuffles):
+def test_a_plain_left_join_and_a_look_up_in_an_aggregate_split_a_hot_key(spark, adaptive_shuffles):
+    left = skewed(spark, 1)
+    assert largest_share(left_join(left, spark.range(5_000).toDF("k"), ["k"])) < 0.25
+    sizes = left.groupBy("k").count()
+    assert_same(skew.look_up(left, sizes, ["k"], "inner"), left.join(sizes, "k"))
+    assert largest_share(skew.look_up(left, sizes, ["k"], "inner")) < 0.25 < largest_share(left.join(sizes, "k"))
+
+
+def test_a_left_join_starts_no_job_and_lets_filters_reach_the_scan(spark, folder):
+    skewed(spark, 1).write.parquet(f"{folder}/left")
+    left, tracker = spark.read.parquet(f"{folder}/left"), spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup())
+    joined = left_join(left, spark.range(5).toDF("k"), ["k"])
+    assert set(tracker.getJobIdsForGroup()) <= before
+    assert "EqualTo(id,77)" in plan_of(joined.where("id = 77"))
+
+
+def test_every_hot_key_is_salted_however_many_there_are(spark):
+    rows = spark.range(2_000_000).select((F.col("id") % 200).alias("k"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "150"}):
+        salts = skew._salts_per_hot_key({"right": rows}, F.xxhash64("k"))["right"]
+    assert spark.range(200).toDF("k").where(salts > 1).count() == 200
+
+
+def test_exact_copies_of_one_row_are_spread_too(spark, adaptive_shuffles):
     copies = spark.range(ROWS, numPartitions=64).select((F.col("id") * 0).alias("k"), F.lit(7).alias("message_id"))
     assert largest_share(skew.look_up(copies, spark.range(3).toDF("k"), ["k"])) < 0.3
 
@@ -71,7 +111,7 @@ def test_hot_right_copies_in_one_salt_leave_no_unmatched_rows(spark):
 
 
 def test_recomputing_one_lost_task_neither_loses_nor_doubles_salted_rows(spark, fixed_shuffles):
-    joined = skew.look_up(skewed(spark, 1), spark.range(5).toDF("k"), ["k"])
+    joined = skew.salted_join(skewed(spark, 1), spark.range(5).toDF("k"), ["k"], "left")
     before = joined.collect()
     context = spark.sparkContext._jsc.sc()
     shuffles, next_id = context.env().mapOutputTracker().shuffleStatuses(), context.newShuffleId()
