@@ -2,12 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadstone.session import session_settings
+from loadstone.sources.storage import OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,6 +35,34 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``cut_lineage``, but as Parquet, so that later steps read only the columns they need."""
+    return _write_once(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``stored`` whose tables are removed at the end of the ``with`` block."""
+    folder, names = OwnFolder(spark, shared_folder(spark)), []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        names.append(f"table-{len(names)}")
+        return _write_once(rows, f"{folder.path}/{names[-1]}")
+
+    try:
+        yield keep
+    finally:
+        folder.discard(names)
+
+
+def _write_once(rows: DataFrame, path: str) -> DataFrame:
+    """Once the table is written nothing needs the shuffles behind it, so their files are released at once."""
+    spark = rows.sparkSession
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions of a ``with`` block; lost blocks are recomputed from lineage."""

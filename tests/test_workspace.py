@@ -1,11 +1,13 @@
 """Session helpers and the shared scratch folder."""
 
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from loadstone.session import run_together, session_settings
-from loadstone.workspace import cached, cut_lineage, scratch_folder, shared_folder
+from loadstone.workspace import cached, cut_lineage, scratch_folder, scratch_tables, shared_folder, stored
 from tests.samples import data_files
 
 
@@ -34,6 +36,29 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert kept.count() == 10
 
 
+def test_scratch_tables_go_and_stored_ones_stay(spark):
+    configured = spark.conf.get("spark.checkpoint.dir")
+    before = set(data_files(configured))
+    with scratch_tables(spark) as keep:
+        result = stored(keep(spark.range(10)).where("id < 4"), "result")
+    assert all("result-" in str(path) for path in set(data_files(configured)) - before)
+    assert result.count() == 4
+
+
+def test_storing_a_table_releases_its_shuffle_files(spark):
+    def shuffle_files():
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+        return {path for folder in folders for path in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    rows = spark.range(1_000).repartition(3, "id")
+    stored(rows, "shuffled")
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
