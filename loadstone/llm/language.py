@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadstone.functions.arrays import constant
 from loadstone.llm.arrays import GOLDEN, row_numbers, scramble
 from loadstone.llm.tasks import in_portions, per_text, whole_text
 from loadstone.llm.words import spell, split_words
@@ -51,7 +52,7 @@ class LanguageModel:
         words = split_words(texts)
         hashes, owners = _grams(words.vocabulary)
         gram_counts = np.maximum(words.totals(np.bincount(owners, minlength=len(words.vocabulary))), 1)
-        probed = _probed_slots(hashes)
+        probed = [(hashes >> SLOT_BITS * probe) & ((1 << SLOT_BITS) - 1) for probe in range(PROBES)]
 
         best, best_share = np.full(len(texts), len(self.languages)), np.full(len(texts), -1.0)
         for language, by_chance in enumerate(self.false_positive_rates):
@@ -87,16 +88,25 @@ def fit_languages(documents: DataFrame, min_share: float = 1e-5, min_lead: float
         shares = counts.join(F.broadcast(totals), "lang").withColumn("share", F.col("count") / F.col("total"))
         common = shares.where(F.col("share") >= min_share)
         typical = common.withColumn("top", F.max("share").over(Window.partitionBy("gram")))
-        typical = typical.where(F.col("share") >= min_lead * F.col("top"))
-        filters = typical.select("lang", "gram").groupBy("lang").applyInArrow(_bloom_filter, "lang string, bits binary")
-        bits = dict(filters.collect())
+        return _sliced_filters(typical.where(F.col("share") >= min_lead * F.col("top")), languages)
 
+
+def _sliced_filters(typical: DataFrame, languages: list[str]) -> LanguageModel:
+    """Spark sets the bits, 64 slots to a row, so what is collected is bounded by the filters' size."""
+    probes = (F.shiftright("gram", SLOT_BITS * probe).bitwiseAND((1 << SLOT_BITS) - 1) for probe in range(PROBES))
+    number = (F.array_position(constant(languages, "array<string>"), F.col("lang")) - 1).cast("smallint")
+    probed = typical.select(number.alias("language"), F.explode(F.array(*probes)).alias("slot"))
+    packed = probed.groupBy("language", F.shiftright("slot", 6).cast("int").alias("word"))
+    set_bits = packed.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow()
+    language, word, bits = (column.to_numpy() for column in set_bits.columns)
+
+    filters = np.zeros((len(languages), (1 << SLOT_BITS) // 64), "<i8")
+    filters[language, word] = bits
     slots, fills = np.zeros((-(-len(languages) // 8), 1 << SLOT_BITS), np.uint8), np.zeros(len(languages))
-    for number, language in enumerate(languages):
-        if language in bits:
-            filled = np.unpackbits(np.frombuffer(bits[language], np.uint8))
-            slots[number // 8] |= filled << number % 8
-            fills[number] = filled.mean()
+    for position, own in enumerate(filters):
+        filled = np.unpackbits(own.view(np.uint8), bitorder="little")
+        slots[position // 8] |= filled << position % 8
+        fills[position] = filled.mean()
     return LanguageModel(languages, slots, fills**PROBES)
 
 
@@ -126,15 +136,3 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             coded = pa.array(hashes).dictionary_encode()
             counts = np.bincount(coded.indices.to_numpy(), words.frequencies()[owners]).astype(np.int64)
             yield pa.record_batch({"lang": pa.repeat(language, len(counts)), "gram": coded.dictionary, "count": counts})
-
-
-def _bloom_filter(typical: pa.Table) -> pa.Table:
-    """One language's filter. It has at most ``1 / min_share`` n-grams."""
-    hashes, filled = typical["gram"].to_numpy(), np.zeros(1 << SLOT_BITS, bool)
-    for slots in _probed_slots(hashes):
-        filled[slots] = True
-    return pa.table({"lang": typical["lang"][:1], "bits": [np.packbits(filled).tobytes()]})
-
-
-def _probed_slots(hashes: np.ndarray) -> list[np.ndarray]:
-    return [(hashes >> SLOT_BITS * probe) & ((1 << SLOT_BITS) - 1) for probe in range(PROBES)]

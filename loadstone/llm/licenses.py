@@ -6,12 +6,12 @@ reach a threshold ``t`` only with templates between ``t / (2 - t)`` and ``(2 - t
 Passages therefore meet templates in an equi-join on size, and the texts are never shuffled.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstone.functions.arrays import constant
 from loadstone.llm.license_templates import standard_templates
 
 # The templates go to every task, so their total length is bounded.
@@ -100,7 +100,7 @@ def _passages(documents: DataFrame) -> DataFrame:
 
 def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """``license`` and the bigrams of its ``wording``."""
-    pairs = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
+    pairs = constant(list(templates), "array<array<string>>")
     listed = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("pair"))
     worded = listed.select(F.col("pair")[0].alias("license"), _words(_normalised(F.col("pair")[1])).alias("words"))
     return worded.where(F.array_size("words") > 1).select("license", _bigrams(F.col("words")).alias("wording"))
