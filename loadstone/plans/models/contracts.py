@@ -28,11 +28,11 @@ def predict_closure(contracts: DataFrame, learn_before: date) -> DataFrame:
         return newer.select("contract_id", "closed", F.lit(0.5).alias("probability"))
 
     numbers = {"amount": log_size("amount"), "terminals": log_size("terminals"), "fee_rate": F.col("fee_rate")}
-    features = learn_features(older, ["product", "custtype", "auto_renew"], numbers).alias("features")
+    encode = learn_features(older, ["product", "custtype", "auto_renew"], numbers)
     model = LogisticRegression(regParam=RIDGE, tol=1e-4, family="binomial").fit(
-        older.select(features, F.col("closed").cast("double").alias("label"))
+        encode(older).select("features", F.col("closed").cast("double").alias("label"))
     )
-    scored = model.transform(newer.select("contract_id", "closed", features))
+    scored = model.transform(encode(newer))
     return scored.select("contract_id", "closed", vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
@@ -50,11 +50,11 @@ def impute_amounts(contracts: DataFrame, learn_before: date) -> DataFrame:
         return wanted.select("contract_id", "kind", "amount", F.lit(1.0).alias("estimate"))
 
     categories = ["product", "custtype", "auto_renew", "brid"]
-    features = learn_features(older, categories, {"terminals": log_size("terminals")}).alias("features")
+    encode = learn_features(older, categories, {"terminals": log_size("terminals")})
 
     # Least squares needs only the mean and the number of the contracts that have equal terms.
     alike = older.groupBy(*categories, "terminals").agg(F.avg(F.ln(amount)).alias("label"), F.count("*").alias("rows"))
-    examples = cut_lineage(alike.select(features, "label", "rows"))
-    model = LinearRegression(regParam=RIDGE, solver="normal", weightCol="rows").fit(examples)
-    estimated = model.transform(wanted.select("contract_id", "kind", "amount", features))
+    examples = cut_lineage(encode(alike).select("features", "label", "rows"))
+    model = LinearRegression(regParam=RIDGE, weightCol="rows").fit(examples)
+    estimated = model.transform(encode(wanted))
     return estimated.select("contract_id", "kind", "amount", F.exp("prediction").alias("estimate"))

@@ -1,18 +1,13 @@
-"""Turning dirty columns into model inputs without dropping a row."""
+"""Turning dirty columns into model inputs without dropping a row or a category."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.functions.arrays import constant
 from loadstone.functions.numbers import is_finite
-from loadstone.session import run_together
-
-# Rarer values of a category than its most frequent ones share the model's baseline, like nulls and unseen ones.
-MAX_LEVELS = 200
 
 # Numbers further than this many interquartile ranges outside the quartiles are pulled in to there.
 FENCE = 3
@@ -23,36 +18,35 @@ def log_size(column: str) -> Column:
     return F.when(F.col(column).isNotNull(), F.log1p(F.greatest(F.col(column).cast("double"), F.lit(0.0))))
 
 
-def learn_features(training: DataFrame, categories: Sequence[str], numbers: Mapping[str, Column]) -> Column:
-    """An expression for the feature vector of any row, with an encoding learned from ``training`` alone.
+def learn_features(
+    training: DataFrame, categories: Sequence[str], numbers: Mapping[str, Column]
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``features`` to any rows, with an encoding learned from ``training`` alone.
 
-    Categories are one-hot encoded. A number that is null or not finite becomes the median plus a flag.
+    Every level of a category, null included, has a place of its own in a sparse vector, and an
+    unseen one has none. A number that is null or not finite becomes the median plus a flag.
     """
+    levels, places, codes = ([f"_{name}_{step}" for name in categories] for step in ("level", "place", "code"))
+    # As JSON, null and the empty text have names too.
+    spelled = {level: F.to_json(F.array(name)) for level, name in zip(levels, categories)}
+    cleaned = _cleaned_numbers(training, numbers)
+    stages = [
+        StringIndexer(inputCols=levels, outputCols=places, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=places, outputCols=codes),
+        VectorAssembler(inputCols=[*codes, *cleaned], outputCol="features"),
+    ]
+    encoder = Pipeline(stages=stages).fit(training.withColumns(spelled | cleaned))
+    return lambda rows: encoder.transform(rows.withColumns(spelled | cleaned)).drop(*levels, *places, *codes, *cleaned)
+
+
+def _cleaned_numbers(training: DataFrame, numbers: Mapping[str, Column]) -> dict[str, Column]:
     finite = {name: F.when(is_finite(number), number) for name, number in numbers.items()}
-    levels, quartiles = run_together(
-        training.sparkSession,
-        lambda: _frequent_levels(training, categories),
-        training.agg(*(F.percentile_approx(number, [0.25, 0.5, 0.75]) for number in finite.values())).first,
-    )
-    parts = [_one_hot(name, levels[name]) for name in categories if name in levels]
-    for number, found in zip(finite.values(), quartiles):
+    quartiles = training.agg(*(F.percentile_approx(number, [0.25, 0.5, 0.75]) for number in finite.values())).first()
+    cleaned = {}
+    for (name, number), found in zip(finite.items(), quartiles):
         lower, median, upper = found or (0.0, 0.0, 0.0)
         reach = FENCE * (upper - lower)
-        fenced = F.least(F.greatest(F.coalesce(number, F.lit(median)), F.lit(lower - reach)), F.lit(upper + reach))
-        parts.append(F.array(fenced, number.isNull().cast("double")))
-    return array_to_vector(F.concat(*parts))
-
-
-def _frequent_levels(training: DataFrame, categories: Sequence[str]) -> dict[str, list[str]]:
-    cells = training.select(*(F.col(name).cast("string") for name in categories)).unpivot([], None, "name", "level")
-    ranking = Window.partitionBy("name").orderBy(F.desc("count"), "level")
-    ranked = cells.dropna().groupBy("name", "level").count().withColumn("place", F.row_number().over(ranking))
-    frequent = ranked.where(F.col("place") <= MAX_LEVELS).groupBy("name").agg(F.sort_array(F.collect_list("level")))
-    return dict(frequent.collect())
-
-
-def _one_hot(name: str, levels: list[str]) -> Column:
-    """A row of the identity matrix, or zeros for a value that is not among the levels."""
-    place = F.array_position(constant(levels, "array<string>"), F.col(name).cast("string"))
-    codes = constant(np.eye(len(levels) + 1)[:, 1:].tolist(), "array<array<double>>")
-    return F.get(codes, F.coalesce(place, F.lit(0)).cast("int"))
+        filled = F.coalesce(number, F.lit(median))
+        cleaned[f"_{name}_value"] = F.least(F.greatest(filled, F.lit(lower - reach)), F.lit(upper + reach))
+        cleaned[f"_{name}_missing"] = number.isNull().cast("double")
+    return cleaned

@@ -73,6 +73,18 @@ def test_imputed_amounts_halve_the_error_of_a_constant(spark, data_dir):
     assert log_error(checks.estimate, amounts) <= 0.5 * log_error(geometric_mean, amounts)
 
 
+def test_every_one_of_many_branches_is_learned(spark):
+    amounts = {f"{branch:03}": 10 * (1 + branch % 97) for branch in range(400)}
+    rows = (
+        {"brid": branch, "signed_on": day, "amount": Decimal(amount)}
+        for branch, amount in amounts.items()
+        for day in (EARLIER, CUTOFF)
+    )
+    checks = impute_amounts(contracts(spark, *rows), CUTOFF).collect()
+    assert len(checks) == 400
+    assert [row.estimate for row in checks] == pytest.approx([float(row.amount) for row in checks], rel=0.01)
+
+
 def test_imputation_estimates_odd_rows_without_seeing_their_amounts(odd_contracts):
     estimated = sorted(impute_amounts(odd_contracts, CUTOFF).drop("amount").collect())
     assert [row.kind for row in estimated] == ["check", "check", "check", "imputed", "check"]
