@@ -1,11 +1,12 @@
 """Finding records of one person that differ in spelling.
 
 Names alone prove nothing, since many people share one. Two records match if they have a fact in
-common, the birth date or the house, and their names are the same but for case, accents, word order
-and one typing error in each. A house is no proof between people with different birth dates.
+common, the birth date or the address, and their names are the same but for case, accents, word order
+and one typing error in each. No person has two birth dates, whatever chain of matches suggests it.
 
-Such names have the same letters once at most one is struck from each. Those letters and the fact
-make the bucket key, which misses no match and keeps even common names and default dates apart.
+Such names have the same letters once at most one is struck from each. Those letters and the birth
+date or house make the bucket key, which keeps even common names and default dates apart. The house
+only finds candidates: addresses agree if one has every word of the other.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loadstone.functions.text import plain_words
 from loadstone.operators.buckets import matches_in_buckets
-from loadstone.operators.distribution import use_all_cores
+from loadstone.operators.graph import connected_components
 from loadstone.operators.nested import compute_once
 from loadstone.operators.skew import look_up
 from loadstone.plans.customers.linking import assign_groups
@@ -31,34 +32,49 @@ ADDRESS_FILLERS = "avenue ave boulevard blvd district dist drive dr lane ln no n
 
 def match_similar(customers: DataFrame) -> DataFrame:
     """Every ``custid`` with the least id, ``person_id``, and the number of ids that describe the same person."""
-    claims = cut_lineage(_claims(use_all_cores(customers.select("custid", "custname", "address", "birth_date"))))
+    claims = cut_lineage(_claims(customers))
 
-    # Records with the same name and fact are compared with others only once, through the least of their ids.
-    distinct = cut_lineage(
-        claims.groupBy("name", "fact")
-        .agg(F.min("custid").alias("id"), F.min("born").alias("born"), F.max("born").alias("last_born"))
-        .where(F.col("born").eqNullSafe(F.col("last_born")))
-    )
-    equal = look_up(claims.drop("born"), distinct, ["name", "fact"], "inner").select("custid", "id")
+    # Records that make the same claim are compared with others only once, through the least of their ids.
+    distinct = cut_lineage(claims.groupBy("claim").agg(F.min("custid").alias("id")))
+    equal = look_up(claims, distinct, ["claim"], "inner").select("custid", "id")
 
-    entries = distinct.select(F.explode(_letter_keys()).alias("letters"), "*").select(
-        F.xxhash64("letters", "fact").alias("bucket"), F.struct("id", "name", "born").alias("item")
+    entries = distinct.select("id", "claim.*").select(F.explode(_letter_keys()).alias("letters"), "*")
+    entries = entries.select(
+        F.xxhash64("letters", "fact").alias("bucket"), F.struct("id", "name", "born", "place").alias("item")
     )
     similar = matches_in_buckets(entries, _same_person).select("a.id", "b.id")
-    return assign_groups(customers, equal.union(similar)).toDF("custid", "person_id", "id_count")
+    links = _split_by_birth_date(connected_components(equal.union(similar)).toDF("custid", "component"), claims)
+    return assign_groups(customers, links).toDF("custid", "person_id", "id_count")
 
 
 def _claims(customers: DataFrame) -> DataFrame:
-    """A row for each ``fact`` of each named record, with its plain ``name`` and its birth date, ``born``."""
+    """A ``claim`` for each fact of each named record: the plain name, the birth date and, for a house, the address."""
     place = F.filter(plain_words(F.col("address")), lambda word: ~word.isin(ADDRESS_FILLERS.split()))
     plain = F.struct(
         F.array_join(plain_words(F.col("custname")), " ").alias("name"),
-        F.array_join(place, " ").alias("place"),
+        place.alias("place"),
         F.when(F.col("birth_date") >= EARLIEST_BIRTH_DATE, F.col("birth_date")).alias("born"),
     )
     records = compute_once(customers, "plain", plain).select("custid", "plain.*").where(F.col("name") != "")
-    facts = F.array(F.col("born").cast("string"), _house(F.col("place")))
-    return records.select("custid", "name", "born", F.explode(facts).alias("fact")).where(F.col("fact") != "")
+
+    def claim(fact: Column, place: Column) -> Column:
+        return F.struct("name", "born", fact.alias("fact"), place.alias("place"))
+
+    by_date = claim(F.col("born").cast("string"), F.array().cast("array<string>"))
+    by_house = claim(_house(F.array_join("place", " ")), F.sort_array(F.array_distinct("place")))
+    return records.select("custid", F.explode(F.array(by_date, by_house)).alias("claim")).where("claim.fact != ''")
+
+
+def _split_by_birth_date(members: DataFrame, claims: DataFrame) -> DataFrame:
+    """Links within each component, or, if it has several birth dates, only among the ids with the same ones."""
+    dated = claims.where(F.col("claim.born").isNotNull()).groupBy("custid")
+    dates = dated.agg(F.struct(F.min("claim.born"), F.max("claim.born")).alias("dates"))
+    members = cut_lineage(members.join(dates, "custid", "left"))
+    mixed = members.groupBy("component").agg((F.min("dates") != F.max("dates")).alias("mixed")).where("mixed")
+    placed = look_up(members, mixed, ["component"]).where(F.col("mixed").isNull() | F.col("dates").isNotNull())
+    persons = placed.select("custid", F.struct("component", F.when(F.col("mixed"), F.col("dates"))).alias("person"))
+    least = persons.groupBy("person").agg(F.min("custid").alias("least"))
+    return look_up(persons, least, ["person"], "inner").select("custid", "least")
 
 
 def _house(place: Column) -> Column:
@@ -86,4 +102,6 @@ def _same_person(a: Column, b: Column) -> Column:
     names = (a["name"], b["name"])
     edits = F.least(F.levenshtein(*names), F.levenshtein(*map(sorted_words, names)))
     allowed = F.least(F.lit(MAX_EDITS), F.greatest(*map(F.length, names)) / MIN_LETTERS_PER_EDIT)
-    return F.coalesce(a["born"] == b["born"], F.lit(True)) & (edits <= allowed)
+    places = (a["place"], b["place"])
+    same_address = F.array_size(F.array_intersect(*places)) == F.least(*map(F.array_size, places))
+    return F.coalesce(a["born"] == b["born"], F.lit(True)) & same_address & (edits <= allowed)
