@@ -66,7 +66,7 @@ FROM bank_contracts k LEFT JOIN bank_customers c ON k.custid = c.custid
 
 def contracts_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table after two daily full refreshes: the second day's rows only."""
-    return _after_two_runs(spark, data_dir, loads.replace_load)
+    return _two_runs(spark, data_dir, loads.replace_load)[0]
 
 
 REPLACED_CONTRACTS_SQL = ENRICHED_CONTRACTS_SQL.replace(str(FIRST_RUN), str(SECOND_RUN))
@@ -74,7 +74,7 @@ REPLACED_CONTRACTS_SQL = ENRICHED_CONTRACTS_SQL.replace(str(FIRST_RUN), str(SECO
 
 def contracts_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table after two daily appends: every row that fits its types, once per day."""
-    return _after_two_runs(spark, data_dir, loads.append_load)
+    return _two_runs(spark, data_dir, loads.append_load)[0]
 
 
 APPENDED_CONTRACTS_SQL = f"""
@@ -88,12 +88,35 @@ WHERE greatest(0, abs(staged.fee_rate), abs(staged.balance)) < 1e15
 """
 
 
-def _after_two_runs(spark: SparkSession, data_dir: str, load) -> DataFrame:
-    root = scratch_folder(spark, "contracts-load")
+def report_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of two daily appends and two daily full refreshes extracted, rejected and loaded."""
+    runs = [
+        (mode, run_time, *report)
+        for mode, load in (("append", loads.append_load), ("replace", loads.replace_load))
+        for run_time, report in _two_runs(spark, data_dir, load)[1].items()
+    ]
+    counts = (f"{name} {'int' if name == 'partition_count' else 'bigint'}" for name in loads.LoadReport._fields)
+    return spark.createDataFrame(runs, f"load_mode string, run_time timestamp_ntz, {', '.join(counts)}")
+
+
+DAILY_LOAD_COUNTS_SQL = f"""
+SELECT load_mode, run_time, contract_rows, customer_rows, enriched_rows,
+       if(load_mode = 'append', enriched_rows - fitting_rows, 0) AS rejected_rows,
+       enriched_rows - rejected_rows AS loaded_rows, loaded_rows * if(load_mode = 'append', run_no, 1) AS table_rows
+FROM (VALUES ('append'), ('replace')) modes(load_mode),
+     (VALUES (1, TIMESTAMP '{FIRST_RUN}'), (2, TIMESTAMP '{SECOND_RUN}')) runs(run_no, run_time),
+     (SELECT count(*) AS contract_rows FROM bank_contracts), (SELECT count(*) AS customer_rows FROM bank_customers),
+     (SELECT count(*) AS enriched_rows FROM ({ENRICHED_CONTRACTS_SQL})),
+     (SELECT count(*) // 2 AS fitting_rows FROM ({APPENDED_CONTRACTS_SQL}))
+"""
+
+
+def _two_runs(spark: SparkSession, data_dir: str, load) -> tuple[DataFrame, dict[datetime, loads.LoadReport]]:
+    """A new warehouse table after two daily loads, and their reports."""
+    root, source = scratch_folder(spark, "contracts-load"), FolderSource(spark, data_dir)
     warehouse = FolderTable(spark, f"{root}/warehouse")
-    for run_time in (FIRST_RUN, SECOND_RUN):
-        load(spark, FolderSource(spark, data_dir), f"{root}/staging", warehouse, run_time)
-    return warehouse.read()
+    runs = {time: load(spark, source, f"{root}/staging", warehouse, time) for time in (FIRST_RUN, SECOND_RUN)}
+    return warehouse.read(), runs
 
 
 def preview_contracts(spark: SparkSession, data_dir: str) -> DataFrame:

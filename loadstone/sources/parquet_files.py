@@ -45,10 +45,7 @@ def refuse_overwriting_input(rows: DataFrame, path: str) -> None:
 
     A cached DataFrame does not name its files, so this cannot protect one.
     """
-    if not storage.exists(rows.sparkSession, path):
-        return
-    folder = storage.address_of(rows.sparkSession, path)
-    if any(folder.contains(storage.Address.of(file)) for file in rows.inputFiles()):
+    if storage.exists(rows.sparkSession, path) and storage.is_read_by(rows, path):
         raise ValueError(f"{path} is an input of the rows to be written; write them to another folder")
 
 

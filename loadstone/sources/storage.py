@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from typing import Any, NamedTuple
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Address(NamedTuple):
@@ -53,16 +53,42 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def holds_file(spark: SparkSession, folder: str, suffix: str) -> bool:
-    """Whether a file with that suffix lies under ``folder``; the search stops at the first."""
+def first_file(spark: SparkSession, folder: str, suffix: str) -> str | None:
+    """The path of some file with that suffix under ``folder``; the search stops at the first."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
-        return False
+        return None
     files = system.listFiles(location, True)
     while files.hasNext():
-        if files.next().getPath().getName().endswith(suffix):
-            return True
-    return False
+        if (path := files.next().getPath().toString()).endswith(suffix):
+            return path
+    return None
+
+
+def holds_file(spark: SparkSession, folder: str, suffix: str) -> bool:
+    """Whether a file with that suffix lies under ``folder``."""
+    return first_file(spark, folder, suffix) is not None
+
+
+def is_read_by(rows: DataFrame, path: str) -> bool:
+    """Whether one of the files behind ``rows`` is ``path`` or lies under it. Their names stay in the JVM."""
+    jvm, (system, location) = rows.sparkSession._jvm, _locate(rows.sparkSession, path)
+    uri = system.makeQualified(location).toUri().toString()
+    files = jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles())
+    names = jvm.java.util.TreeSet(jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection(files))
+    # An address without a host is spelled with one slash or with three.
+    scheme, host, encoded = urlsplit(uri)[:3]
+    starts = [f"{start}{end}" for start in {uri.rstrip("/"), f"{scheme}://{host}{encoded}"} for end in ("", "/")]
+    return any(name and Address.of(uri).contains(Address.of(name)) for name in map(names.ceiling, starts))
+
+
+def move_files(spark: SparkSession, source: str, target: str, suffix: str) -> None:
+    """Move the files with that suffix from one folder into another."""
+    system, location = _locate(spark, source)
+    for entry in system.listStatus(location):
+        name = entry.getPath().getName()
+        if name.endswith(suffix) and not system.rename(entry.getPath(), _locate(spark, f"{target}/{name}")[1]):
+            raise OSError(f"could not move {name} from {source} to {target}")
 
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:

@@ -1,13 +1,16 @@
 """Where jobs extract from and load to. A job works the same on a database and on folders."""
 
+import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadstone.operators.columns import project
-from loadstone.sources import jdbc, storage
+from loadstone.sources import jdbc, jdbc_loads, storage
 from loadstone.sources.parquet_files import load_table, read_parquet, write_parquet
 
 
@@ -41,24 +44,37 @@ class DatabaseSource:
         return jdbc.read_jdbc(self.spark, self.database, table, self.splits.get(table))
 
 
-class WarehouseTable(Protocol):
-    """A table that jobs load."""
+class WarehouseTable(ABC):
+    """A table that jobs load. Its definition is written in the SQL of its ``dialect``."""
 
+    dialect = "oracle"
+
+    @abstractmethod
     def read(self) -> DataFrame:
         """The table as its readers see it now."""
 
-    def create_if_missing(self, layout: DataFrame) -> None:
-        """Create the table, empty and with the columns of ``layout``, unless it exists."""
+    @abstractmethod
+    def create_if_missing(self, layout: DataFrame, statement: str | None = None) -> None:
+        """Create the table with the columns of ``layout``, unless it exists; a database runs ``statement`` if given."""
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to the existing table, matching columns by name and keeping repeats."""
+    @abstractmethod
+    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Add rows, matching columns by name and keeping repeats. A load with an id is added only once."""
 
+    @abstractmethod
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, whether or not the table exists."""
 
+    def row_count(self) -> int:
+        """The number of rows in the table."""
+        return self.read().count()
+
+    def widen_text(self, size: int) -> None:
+        """Let every text column hold at least ``size`` bytes, as those of Parquet files always do."""
+
 
 @dataclass(frozen=True)
-class FolderTable:
+class FolderTable(WarehouseTable):
     """A plain Parquet folder that any engine can read. It is incomplete while being replaced."""
 
     spark: SparkSession
@@ -67,36 +83,60 @@ class FolderTable:
     def read(self) -> DataFrame:
         return read_parquet(self.spark, self.path)
 
-    def create_if_missing(self, layout: DataFrame) -> None:
+    def create_if_missing(self, layout: DataFrame, statement: str | None = None) -> None:
         if not storage.holds_file(self.spark, self.path, ".parquet"):
             layout.limit(0).write.parquet(self.path, mode="append")
 
-    def append(self, rows: DataFrame) -> None:
-        same_layout(rows, self.read()).write.parquet(self.path, mode="append")
+    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+        rows = same_layout(rows, self.read())
+        if load_id is None:
+            rows.write.parquet(self.path, mode="append")
+            return
+        # The files are complete and recorded before the first one is moved in, so a restart just moves the rest.
+        loads, name = storage.Journal(self.spark, f"{self.path}/_loads"), quote(load_id, safe="")
+        if name not in loads:
+            draft = f"_loads/{uuid.uuid4().hex}"
+            rows.write.parquet(f"{self.path}/{draft}")
+            loads.add(name, draft)
+        storage.move_files(self.spark, f"{self.path}/{loads.read(name)}", self.path, ".parquet")
 
     def replace(self, rows: DataFrame) -> None:
         write_parquet(rows, self.path)
 
 
 @dataclass(frozen=True)
-class DatabaseTable:
-    """A database table. Every load is all or nothing."""
+class DatabaseTable(WarehouseTable):
+    """A database table. It is replaced at once; an append shows chunk by chunk, unless it is ``atomic``."""
 
     spark: SparkSession
     database: jdbc.Database
     name: str
+    atomic: bool = False
+
+    @property
+    def dialect(self) -> str:
+        return self.database.dialect
 
     def read(self) -> DataFrame:
         return jdbc.read_jdbc(self.spark, self.database, self.name)
 
-    def create_if_missing(self, layout: DataFrame) -> None:
-        jdbc.create_if_missing(layout, self.database, self.name)
+    def create_if_missing(self, layout: DataFrame, statement: str | None = None) -> None:
+        if statement:
+            jdbc_loads.run_if_missing(self.spark, self.database, self.name, statement)
+        else:
+            jdbc_loads.create_if_missing(layout, self.database, self.name)
 
-    def append(self, rows: DataFrame) -> None:
-        jdbc.append_jdbc(rows, self.database, self.name)
+    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+        jdbc_loads.append_jdbc(rows, self.database, self.name, load_id, self.atomic)
 
     def replace(self, rows: DataFrame) -> None:
-        jdbc.replace_jdbc(rows, self.database, self.name)
+        jdbc_loads.replace_jdbc(rows, self.database, self.name)
+
+    def row_count(self) -> int:
+        return int(jdbc.select_row(self.spark, self.database, f"SELECT COUNT(*) AS n FROM {self.name}")[0])
+
+    def widen_text(self, size: int) -> None:
+        jdbc_loads.widen_text(self.spark, self.database, self.name, size)
 
 
 def same_layout(rows: DataFrame, table: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 
 from loadstone.operators.merge import latest_per_key, upsert
 from loadstone.sources import storage
+from loadstone.sources.key_ranges import files_holding, write_in_ranges
 from loadstone.sources.parquet_files import no_rows
-from loadstone.sources.tables import same_layout
+from loadstone.sources.tables import WarehouseTable, same_layout
 from loadstone.workspace import cached
 
 
@@ -29,7 +30,7 @@ class Version(NamedTuple):
     schema: StructType
 
 
-class VersionedTable:
+class VersionedTable(WarehouseTable):
     """A ``WarehouseTable`` in a folder whose readers only ever see whole loads. It takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -46,24 +47,26 @@ class VersionedTable:
         _, folders, schema = self._latest()
         return self._scan(folders, schema)
 
-    def create_if_missing(self, layout: DataFrame) -> None:
+    def create_if_missing(self, layout: DataFrame, statement: str | None = None) -> None:
         """Publish an empty first version with the columns of ``layout``."""
         if not self.exists():
             self._publish(Version(1, [], layout.schema))
 
-    def append(self, rows: DataFrame) -> None:
-        """Publish a version with ``rows`` added."""
+    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Publish a version with ``rows`` added, unless the table has the folder of that load already."""
         number, folders, schema = self._latest()
-        added = self.write_folder(same_layout(rows, self._scan([], schema)))
-        self._publish(Version(number + 1, [*folders, added], schema))
+        mark = f"-{uuid.uuid5(uuid.NAMESPACE_OID, load_id).hex}" if load_id else ""
+        if not (mark and any(name.endswith(mark) for name in folders)):
+            added = self.write_folder(same_layout(rows, self._scan([], schema)), mark)
+            self._publish(Version(number + 1, [*folders, added], schema))
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows``, which may be computed from this very table, as its whole content."""
-        self._publish(Version(self._latest_number() + 1, [self.write_folder(rows)], rows.schema))
+        self._publish(Version(self._latest_number() + 1, [self._write_base(rows)], rows.schema))
 
-    def write_folder(self, rows: DataFrame) -> str:
-        """Write rows where no reader looks yet, and return the new folder's name."""
-        name = f"data-{uuid.uuid4().hex}"
+    def write_folder(self, rows: DataFrame, mark: str = "") -> str:
+        """Write rows where no reader looks yet, and return the new folder's name, which ends in ``mark``."""
+        name = _new_folder() + mark
         rows.write.parquet(f"{self.path}/{name}")
         return name
 
@@ -73,6 +76,9 @@ class VersionedTable:
         names = storage.child_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith("data-") and name not in used]
 
+    def _write_base(self, rows: DataFrame) -> str:
+        return self.write_folder(rows)
+
     def _latest(self) -> Version:
         number = self._latest_number()
         if not number:
@@ -102,7 +108,8 @@ class KeyedTable(VersionedTable):
 
     Rewriting a large table for every small batch would cost far more than the batch. A merge
     therefore stores only the rows that it changes, in a folder that overrides the first one, and
-    the table is rewritten once such folders have grown to a share of it.
+    the table is rewritten once such folders have grown to a share of it. The first folder is in key
+    order, and a merge opens only those of its files that may hold the batch's keys.
     """
 
     REWRITE_SHARE = 0.2
@@ -120,8 +127,8 @@ class KeyedTable(VersionedTable):
         base = self._scan(folders[:1], schema)
         return self._overridden(base, self._scan(folders[1:], schema)) if folders[1:] else base
 
-    def append(self, rows: DataFrame) -> None:
-        """Adding rows to a keyed table means merging them."""
+    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Adding rows to a keyed table means merging them, which may be repeated anyway."""
         self.merge(rows)
 
     def merge(self, changes: DataFrame) -> None:
@@ -133,12 +140,22 @@ class KeyedTable(VersionedTable):
             self.replace(self._newest(changes))
             return
         current = self._latest()
-        stored = self._scan(current.folders, current.schema)
-        with cached(self._newest(same_layout(changes, stored))) as latest:
+        with cached(self._newest(same_layout(changes, self._scan([], current.schema)))) as latest:
             if change_count := latest.count():
+                stored = self._scan(self._places_of(latest, current.folders), current.schema)
                 folders = self._folders_with(current, self._newer_than(stored, latest, change_count))
                 self._publish(Version(current.number + 1, folders, current.schema))
 
+    def _write_base(self, rows: DataFrame) -> str:
+        name = _new_folder()
+        write_in_ranges(rows, f"{self.path}/{name}", self.keys)
+        return name
+
+    def _places_of(self, changes: DataFrame, folders: Sequence[str]) -> Sequence[str]:
+        """The files and folders in which the keys of ``changes`` may be stored."""
+        files = files_holding(changes.select(self.keys), f"{self.path}/{folders[0]}") if folders else None
+        return folders if files is None else [*(f"{folders[0]}/{file}" for file in files), *folders[1:]]
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order)
 
@@ -164,8 +181,12 @@ class KeyedTable(VersionedTable):
             return [*current.folders, self.write_folder(winners)]
         combined = winners.unionByName(self._scan(overrides, current.schema))
         if rewrite:
-            return [self.write_folder(self._overridden(self._scan(base, current.schema), combined))]
+            return [self._write_base(self._overridden(self._scan(base, current.schema), combined))]
         return [*base, self.write_folder(self._newest(combined))]
 
     def _bytes(self, folders: Sequence[str]) -> int:
         return sum(storage.folder_bytes(self.spark, f"{self.path}/{name}") for name in folders)
+
+
+def _new_folder() -> str:
+    return f"data-{uuid.uuid4().hex}"

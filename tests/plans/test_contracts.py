@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadstone.plans.contracts import enrichment, extract, loads, queries, reports, sampling
-from loadstone.sources import jdbc
+from loadstone.sources import jdbc, jdbc_loads
 from loadstone.sources.tables import DatabaseSource, DatabaseTable, FolderSource, FolderTable
 from loadstone.sources.versioned import VersionedTable
 from tests import samples
@@ -84,12 +84,12 @@ def test_a_snapshot_is_exact_shown_in_full_and_repeatable(spark, folder, source,
 
 
 def test_append_load_between_databases(spark, folder, database, contracts, customers):
-    jdbc.replace_jdbc(contracts, database, "bank_contracts")
-    jdbc.replace_jdbc(customers, database, "bank_customers")
+    jdbc_loads.replace_jdbc(contracts, database, "bank_contracts")
+    jdbc_loads.replace_jdbc(customers, database, "bank_customers")
     source = DatabaseSource(spark, database, {"bank_contracts": jdbc.Split("contract_id", 2)})
     warehouse = DatabaseTable(spark, database, "dw.enriched")
-    for day in (8, 9):
-        loads.append_load(spark, source, folder, warehouse, at(day))
+    _, report = (loads.append_load(spark, source, folder, warehouse, at(day)) for day in (8, 9))
+    assert report == loads.LoadReport(4, 4, 5, report.partition_count, rejected_rows=2, loaded_rows=3, table_rows=6)
 
     first = (1, "-0.50", Decimal("0.0124"), Decimal(1), at(1))
     others = [(contract, None, None, None, at(day)) for contract in (2, 4) for day in (8, 9)]
@@ -100,7 +100,8 @@ def test_append_load_between_databases(spark, folder, database, contracts, custo
     rejects = spark.read.parquet(f"{folder}/rejects/20240109T000000")
     assert_rows(rejects.select("contract_id", "reasons"), [(2, "address:max_255_bytes"), (3, "fee_rate:fits_19_4")])
     definition = json.loads(Path(folder, "enriched_contracts.json").read_text())
-    assert '"amount" VARCHAR2(255)' in definition["create_table_script"]
+    assert '"amount" VARCHAR(255)' in definition["create_table_script"]
+    assert ("amount", "VARCHAR", 255, 0) in jdbc.catalog_columns(spark, database, definition["table_name"])
 
 
 def test_replace_load_without_contracts_empties_the_table(spark, folder, source, contracts):
@@ -139,7 +140,7 @@ def test_a_live_snapshot_mends_a_copy_that_was_read_at_different_moments(spark,
     tables = [extract.LoggedTable(name, "ID", f"{name}_log") for name in ("accounts", "holders")]
     jdbc.execute(spark, database, "CREATE TABLE clock (change_no BIGINT)", "INSERT INTO clock VALUES 0")
     for logged in tables:
-        jdbc.replace_jdbc(table(spark, "ID int, V int", (1, 0), (2, 0), (3, 0)), database, logged.name)
+        jdbc_loads.replace_jdbc(table(spark, "ID int, V int", (1, 0), (2, 0), (3, 0)), database, logged.name)
         jdbc.execute(spark, database, f"CREATE TABLE {logged.log} (change_no BIGINT, op CHAR(1), id INT, v INT)")
 
     def commit(op, key, value):

@@ -1,6 +1,7 @@
 """Folder, versioned, keyed and database tables."""
 
 import random
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,11 +10,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from loadstone.operators.profile import partition_profile
-from loadstone.sources import jdbc
+from loadstone.plans.contracts import rejects
+from loadstone.plans.contracts.loads import define_and_append
+from loadstone.sources import jdbc, jdbc_loads
+from loadstone.sources.parquet_files import write_parquet
 from loadstone.sources.tables import DatabaseTable, FolderTable
 from loadstone.sources.versioned import KeyedTable, VersionedTable
 from tests.comparison import assert_rows
-from tests.samples import data_files, table
+from tests.samples import NAN, data_files, table
 
 
 @pytest.fixture
@@ -33,7 +37,7 @@ def failing_halfway(spark):
 
 def tables_in(spark, database):
     catalogue = jdbc.read_jdbc(spark, database, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') names")
-    return [name for (name,) in catalogue.collect()]
+    return sorted(name for (name,) in catalogue.collect())
 
 
 @pytest.mark.parametrize("kind", ["folder", "versioned", "database"])
@@ -77,9 +81,9 @@ def test_an_append_does_not_hide_a_version_published_meanwhile(spark, folder, mo
     slow, other = VersionedTable(spark, folder), VersionedTable(spark, folder)
     slow.create_if_missing(spark.range(1))
 
-    def be_overtaken(rows):
+    def be_overtaken(rows, mark):
         other.append(spark.range(7, 8))
-        return other.write_folder(rows)
+        return other.write_folder(rows, mark)
 
     monkeypatch.setattr(slow, "write_folder", be_overtaken)
     with pytest.raises(FileExistsError):
@@ -111,13 +115,26 @@ def test_a_small_merge_writes_only_the_rows_it_changes(spark, folder):
     assert target.read().count() == 50_001
 
 
+def test_a_small_merge_opens_only_the_files_of_its_keys(spark, folder):
+    target = KeyedTable(spark, folder, ["id"], ["n"])
+    target.replace(spark.range(50_000).withColumn("n", F.lit(5)))
+    first, *others, last = data_files(folder)
+    assert others
+    # The files are deliberately corrupted for the test, so that reading one would fail.
+    for file in others:
+        file.write_bytes(b"unreadable")
+    target.merge(table(spark, "id bigint, n int", (0, 6), (1, 4), (49_999, 5), (60_000, 0)))
+    written = set(data_files(folder)) - {first, *others, last}
+    assert_rows(spark.read.parquet(*map(str, written)), [(0, 6), (60_000, 0)])
+
+
 @pytest.mark.parametrize(
     "split",
     [None, jdbc.Split("k", 3), jdbc.Split("k", 4, 10, 14), jdbc.Split("d", 3, date(2020, 1, 5), date(2020, 1, 8))],
 )
 def test_every_split_reads_each_row_once(spark, database, split):
     rows = [(k, date(2020, 1, k)) for k in range(1, 25)] + [(None, None)] * 2
-    jdbc.replace_jdbc(table(spark, "k int, d date", *rows), database, "source")
+    jdbc_loads.replace_jdbc(table(spark, "k int, d date", *rows), database, "source")
     extracted = jdbc.read_jdbc(spark, database, "source", split)
     assert_rows(extracted, rows)
     assert extracted.rdd.getNumPartitions() == (split.ranges if split else 1)
@@ -125,7 +142,7 @@ def test_every_split_reads_each_row_once(spark, database, split):
 
 def test_clustered_ids_are_read_in_ranges_of_equal_size(spark, database):
     ids = [-(2**63), *range(200), *range(3_000_000_000, 3_000_000_600), 2**63 - 1]
-    jdbc.replace_jdbc(table(spark, "k bigint", *zip(ids)), database, "source")
+    jdbc_loads.replace_jdbc(table(spark, "k bigint", *zip(ids)), database, "source")
     extracted = jdbc.read_jdbc(spark, database, "source", jdbc.Split("K", 8))
     assert_rows(extracted, list(zip(ids)))
     assert [row.row_count for row in partition_profile(extracted).collect()] == pytest.approx([100] * 8, abs=2)
@@ -138,7 +155,7 @@ def test_clustered_ids_are_read_in_ranges_of_equal_size(spark, database):
 )
 def test_awkward_split_values_are_each_read_once(spark, database, values):
     rows = table(spark, "k decimal(22,2)", *((value and Decimal(value),) for value in values))
-    jdbc.replace_jdbc(rows, database, "source")
+    jdbc_loads.replace_jdbc(rows, database, "source")
     assert_rows(jdbc.read_jdbc(spark, database, "source", jdbc.Split("k", 4)), rows.collect())
 
 
@@ -147,37 +164,92 @@ def test_a_created_table_gets_warehouse_types_and_keeps_values(spark, database):
     rows = table(
         spark, "t string, x double, b boolean, d date, m timestamp_ntz", (" é ", 0.01235, True, old_day, skipped_time)
     )
-    jdbc.create_and_load_jdbc(rows, database, "target")
+    jdbc_loads.create_and_load_jdbc(rows, database, "target")
     assert_rows(
         jdbc.read_jdbc(spark, database, "target"), [(" é ", Decimal("0.0124"), Decimal(1), old_day, skipped_time)]
     )
-    assert tables_in(spark, database) == ["TARGET"]
+    assert [column[1:3] for column in jdbc.catalog_columns(spark, database, "target")[:3]] == [
+        ("VARCHAR", 255),
+        ("NUMERIC", 19),
+        ("NUMERIC", 1),
+    ]
+    assert tables_in(spark, database) == ["LOAD_LEDGER", "TARGET"]
+
+
+def test_values_that_do_not_fit_are_rejected_and_never_lost(spark, folder, database):
+    rows = table(spark, "t string, x double", ("fits", None), (None, 1e15), ("é" * 128, NAN))
+    with pytest.raises(ValueError, match="do not fit"):
+        jdbc_loads.create_and_load_jdbc(rows, database, "target")
+    assert not jdbc.has_table(spark, database, "target")
+    jdbc_loads.create_and_load_jdbc(rows, database, "target", folder)
+    assert_rows(jdbc.read_jdbc(spark, database, "target"), [("fits", None)])
+    misfits = [(None, 1e15, "x:fits_19_4"), ("é" * 128, NAN, "t:max_255_bytes,x:fits_19_4")]
+    assert_rows(spark.read.parquet(folder), misfits)
+
+
+def test_only_the_chunk_that_a_retried_task_doubled_is_loaded_again(spark, database, monkeypatch):
+    jdbc_loads.create_if_missing(spark.range(1), database, "target")
+    save, sizes = DataFrameWriter.save, []
+
+    def save_and_repeat_a_row_once(writer):
+        save(writer)
+        if not sizes:
+            (copy,) = set(tables_in(spark, database)) - {"LOAD_LEDGER", "TARGET"}
+            jdbc.execute(spark, database, f'INSERT INTO {copy} SELECT * FROM {copy} WHERE "id" = 7')
+        sizes.append(writer._df.count())
 
+    monkeypatch.setattr(DataFrameWriter, "save", save_and_repeat_a_row_once)
+    jdbc_loads.append_jdbc(spark.range(100), replace(database, rows_per_chunk=10), "target")
+    assert sizes == [100, pytest.approx(10, abs=9)]
+    assert_rows(jdbc.read_jdbc(spark, database, "target"), list(zip(range(100))))
 
-def test_rows_that_a_retried_task_inserted_twice_do_not_reach_the_table(spark, database, monkeypatch):
-    jdbc.create_if_missing(spark.range(1), database, "target")
-    save, calls = DataFrameWriter.save, []
 
-    def save_first_load_twice(writer):
-        save(writer)
-        if not calls:
-            save(writer.mode("append"))
-        calls.append(writer)
+def test_a_restarted_append_adds_only_its_missing_chunks(spark, database):
+    database, rows = replace(database, rows_per_chunk=10), spark.range(100)
+    jdbc.execute(spark, database, "CREATE TABLE target (id BIGINT CONSTRAINT not_seven CHECK (id <> 7))")
+    target = DatabaseTable(spark, database, "target")
+    with pytest.raises(Exception, match="check constraint"):
+        replace(target, atomic=True).append(rows, "monday")
+    assert target.row_count() == 0
+    with pytest.raises(Exception, match="check constraint"):
+        target.append(rows, "monday")
+    assert 80 < target.row_count() < 100
+
+    jdbc.execute(spark, database, "ALTER TABLE target DROP CONSTRAINT not_seven")
+    with pytest.raises(ValueError, match="other rows"):
+        target.append(spark.range(1, 101), "monday")
+    target.append(rows.repartition(3), "monday")
+    assert_rows(target.read(), rows.collect())
+
+
+@pytest.mark.parametrize("kind", ["folder", "versioned", "database"])
+def test_a_stopped_reload_neither_loses_nor_doubles_rejects(spark, folder, warehouses, kind, monkeypatch):
+    rows = table(spark, "t string", ("fits",), ("x" * 300,), ("x" * 300,), ("x" * 5_000,))
+    target, path = warehouses[kind], f"{folder}/rejects"
+    define_and_append(rows, target, "dw.target", f"{folder}/table.json", path)
+
+    def stop_before_clearing(rows, destination):
+        if destination == path:
+            raise InterruptedError
+        write_parquet(rows, destination)
 
-    monkeypatch.setattr(DataFrameWriter, "save", save_first_load_twice)
-    jdbc.append_jdbc(spark.range(3), database, "target")
-    assert len(calls) == 2
-    assert_rows(jdbc.read_jdbc(spark, database, "target"), [(0,), (1,), (2,)])
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(rejects, "write_parquet", stop_before_clearing)
+        rejects.reload_rejects(spark, path, target, 4_000)
+    for _ in range(2):
+        rejects.reload_rejects(spark, path, target, 4_000)
+    assert_rows(target.read(), rows.collect()[:3])
+    assert_rows(spark.read.parquet(path), [("x" * 5_000, "t:max_4000_bytes")])
 
 
 def test_database_errors_fail_the_load_and_leave_nothing_behind(spark, database):
     with pytest.raises(Exception, match="does not exist"):
-        jdbc.append_jdbc(spark.range(3), database, "absent")
+        jdbc_loads.append_jdbc(spark.range(3), database, "absent")
     jdbc.execute(spark, database, "CREATE TABLE target (id BIGINT CHECK (id < 2))")
     with pytest.raises(Exception, match="check constraint"):
-        jdbc.append_jdbc(spark.range(3), database, "target")
+        jdbc_loads.append_jdbc(spark.range(3), database, "target")
     assert jdbc.read_jdbc(spark, database, "target", jdbc.Split("id", 2)).isEmpty()
-    assert tables_in(spark, database) == ["TARGET"]
+    assert tables_in(spark, database) == ["LOAD_LEDGER", "TARGET"]
 
 
 def test_a_named_connector_class_is_used_and_the_login_is_not_printed(spark, database):
