@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from loadstone.operators.periods import DAY
 from loadstone.operators.skew import look_up
-from loadstone.session import session_settings
+from loadstone.session import run_together, session_settings
 from loadstone.sources import storage
 from loadstone.sources.parquet_files import no_rows, read_parquet
 from loadstone.workspace import cut_lineage
@@ -60,14 +61,13 @@ def overwrite_partitions(
     owned = list(owned)
     stored = set(storage.child_names(spark, path))
     folders = [f"{path}/{name}" for name in (f"{by}={value}" for value in owned) if name in stored]
-    files_before = {folder: storage.child_names(spark, folder) for folder in folders}
+    witnesses = {folder: storage.first_file(spark, folder, ".parquet") for folder in folders}
     partition_writer(rows.where(F.col(by).isin(owned)), by, "overwrite").parquet(path)
 
-    # Spark gives every file it writes a new name, so an unchanged listing marks a partition without new rows.
+    # A partition is replaced whole, so one old file that is still there marks a partition without new rows.
+    emptied = [folder for folder, file in witnesses.items() if file and storage.exists(spark, file)]
     nothing = no_rows(spark, rows.drop(by).schema)
-    for folder, files in files_before.items():
-        if storage.child_names(spark, folder) == files:
-            nothing.write.parquet(folder, mode="overwrite")
+    run_together(spark, *(partial(nothing.write.parquet, folder, mode="overwrite") for folder in emptied))
 
 
 def compact_partitions(spark: SparkSession, path: str, rows_per_file: int, by: str = DAY) -> list[str | None]:
@@ -81,11 +81,15 @@ def compact_partitions(spark: SparkSession, path: str, rows_per_file: int, by: s
     # No column of any file may be lost, and a folder such as ``code=007`` must not come back as ``code=7``.
     with session_settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
         table = spark.read.parquet(path, mergeSchema=True)
+        listed = spark.read.format("binaryFile").load(path).select(by, "_metadata.file_path", F.lit(0))
     located = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    files = cut_lineage(located.groupBy(by, "_file").agg(F.count("*").alias("rows")))
+    # Only the listing shows the files that have no rows.
+    counted = located.select(by, "_file", F.lit(1).alias("rows")).union(listed)
+    files = cut_lineage(counted.groupBy(by, "_file").agg(F.sum("rows").alias("rows")))
     untidy = (
         files.groupBy(by)
         .agg(F.count("*").alias("files"), F.sum("rows").alias("total"), F.max("rows").alias("largest"))
+        .where(F.col("total") > 0)
         .where((F.col("files") != F.ceil(F.col("total") / rows_per_file)) | (F.col("largest") > rows_per_file))
         .collect()
     )

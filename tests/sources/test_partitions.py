@@ -68,3 +68,13 @@ def test_compaction_keeps_added_columns_and_the_spelling_of_folders(spark, folde
     (file,) = data_files(folder)
     assert file.parent.name == "branch=007"
     assert_rows(spark.read.parquet(str(file)).select("a", "b", "c"), [(1, None, None), (2, 3, None), (None, None, 4)])
+
+
+def test_a_cleared_and_refilled_day_compacts_to_one_file(spark, folder):
+    rows = table(spark, "ds date, v string", (FIRST, "old"), (SECOND, "old"))
+    overwrite_partitions(rows, folder)
+    overwrite_partitions(rows.limit(0), folder, owned=[FIRST, SECOND])
+    table(spark, "ds date, v string", (FIRST, "new")).write.partitionBy("ds").parquet(folder, mode="append")
+    assert compact_partitions(spark, folder, 10) == [str(FIRST)]
+    assert len(data_files(f"{folder}/ds={FIRST}")) == 1
+    assert_rows(read_partitions(spark, folder, rows.schema), [(FIRST, "new")])
