@@ -10,25 +10,27 @@ from loadstone.functions.numbers import money_total
 from loadstone.functions.temporal import utc_time
 from loadstone.operators.periods import assign_day, assign_interval
 from loadstone.operators.quality import not_null, split_by_rules
-from loadstone.plans.changes.feed import CHANGE_SCHEMA, is_delete, once_each
+from loadstone.plans.changes.feed import CHANGE_SCHEMA, is_delete
 from loadstone.plans.changes.merging import ContractTable
-from loadstone.plans.contracts.enrichment import enrich_contracts
+from loadstone.plans.contracts.enrichment import CUSTOMER_KEY, enrich_contracts
 from loadstone.session import run_together
 from loadstone.sources.parquet_files import write_parquet
 from loadstone.sources.versioned import KeyedTable
 from loadstone.streaming.arrivals import Arrivals
 from loadstone.streaming.landing import first_deliveries, land_once
 
+MAX_BROADCAST_CUSTOMERS = 500_000
+
 
 def land_changes(arrivals: Arrivals, table_path: str, quarantine_root: str) -> StreamingQuery:
-    """Append each change once to the partition of its day; quarantine those without a contract or time."""
+    """Append each change once to the partition of its day; quarantine, once, those without a contract or time."""
 
     def land(changes: DataFrame, batch: int) -> None:
         valid, invalid = split_by_rules(changes, [not_null("contract_id"), not_null("changed_at")])
         run_together(
             changes.sparkSession,
             lambda: land_once(assign_day(valid, "changed_at"), "change_id", table_path),
-            lambda: write_parquet(once_each(invalid), f"{quarantine_root}/batch={batch}"),
+            lambda: land_once(assign_day(invalid, "received_at"), "change_id", quarantine_root),
         )
 
     return arrivals.start(arrivals.read(CHANGE_SCHEMA), land)
@@ -37,11 +39,17 @@ def land_changes(arrivals: Arrivals, table_path: str, quarantine_root: str) -> S
 def enrich_changes(
     arrivals: Arrivals, customers: DataFrame, table_path: str, run_time: datetime | None = None
 ) -> StreamingQuery:
-    """Enrich every delivered insert and update as the daily job would, into a partition per batch."""
+    """Enrich every delivered insert and update as the daily job would, into a partition per batch.
+
+    A batch with few enough customers picks them out as they are read, so the others are never shuffled.
+    """
     run_time = utc_time(run_time)
 
     def enrich(changes: DataFrame, batch: int) -> None:
-        write_parquet(enrich_contracts(changes, customers, run_time), f"{table_path}/batch={batch}")
+        named = changes.select(CUSTOMER_KEY).distinct()
+        is_small = named.count() <= MAX_BROADCAST_CUSTOMERS
+        relevant = customers.join(F.broadcast(named), CUSTOMER_KEY, "left_semi") if is_small else customers
+        write_parquet(enrich_contracts(changes, relevant, run_time), f"{table_path}/batch={batch}")
 
     return arrivals.start(arrivals.read(CHANGE_SCHEMA).where(~is_delete()), enrich)
 

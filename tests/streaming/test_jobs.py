@@ -13,6 +13,7 @@ from loadstone.streaming import landing
 from loadstone.streaming import prices as price_jobs
 from loadstone.streaming.arrivals import Arrivals
 from loadstone.streaming.probes import AvailabilityMonitor
+from tests import samples
 from tests.comparison import assert_rows
 from tests.samples import NAN, at, bars, changes, chart_body, contracts, customers, data_files, epoch, probes, responses
 
@@ -51,8 +52,8 @@ def test_changes_land_once_however_late_their_copies_come(spark, folder, deliver
         changes(spark, old, {"changed_at": at(1)}, undated),
     )
     assert_rows(spark.read.parquet(f"{folder}/table").select("change_id", F.day("ds")), [(10, 1), (4, 30), (2, 1)])
-    quarantined = spark.read.parquet(f"{folder}/quarantine").select("change_id", "reasons", "batch")
-    assert_rows(quarantined, [(11, "changed_at:not_null", 0), (11, "changed_at:not_null", 1)])
+    quarantined = spark.read.parquet(f"{folder}/quarantine").select("change_id", "reasons")
+    assert_rows(quarantined, [(11, "changed_at:not_null")])
 
 
 def test_a_batch_that_is_mostly_one_day_is_landed_by_several_tasks(spark, folder):
@@ -77,6 +78,19 @@ def test_every_delivery_but_deletes_is_enriched(spark, folder, deliver):
     )
 
 
+def test_a_small_batch_picks_its_customers_before_any_shuffle(spark, folder, monkeypatch):
+    plans = []
+    monkeypatch.setattr(change_jobs, "write_parquet", lambda rows, path: plans.append(samples.plan_of(rows)))
+    changes(spark, {"custid": 1}).write.parquet(f"{folder}/inbox")
+    customers(spark, {}, {}).write.parquet(f"{folder}/customers")
+    arrivals = Arrivals(spark, f"{folder}/inbox", f"{folder}/checkpoint")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        change_jobs.enrich_changes(arrivals, spark.read.parquet(f"{folder}/customers"), folder).awaitTermination()
+    _, picked, below = plans[0].partition("BroadcastHashJoin LeftSemi")
+    assert picked
+    assert "Exchange" not in below.partition("Scan parquet")[0]
+
+
 def test_a_streamed_delete_outlasts_a_late_update(spark, folder, deliver):
     table = ContractTable(spark, f"{folder}/table")
     table.create_if_missing(contracts(spark, {}, {}))
