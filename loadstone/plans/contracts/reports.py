@@ -7,6 +7,7 @@ from loadstone.functions.numbers import MONEY_TOTAL, money_total
 from loadstone.functions.text import is_code
 from loadstone.operators.graph import find_roots
 from loadstone.operators.joins import union_parts
+from loadstone.workspace import cut_lineage
 
 # 2**14 registers keep the standard error of a distinct count under 1%.
 SKETCH_BITS = 14
@@ -39,18 +40,17 @@ def customer_summary(contracts: DataFrame, customers: DataFrame) -> DataFrame:
 def portfolio_rollup(contracts: DataFrame) -> DataFrame:
     """Totals by branch, product and signing year, with subtotals; ``depth`` counts the columns grouped."""
     levels = ["brid", "product", "signed_year"]
+    held = contracts.groupBy("brid", "product", F.year("signed_on").alias("signed_year"), "custid")
+    held = cut_lineage(held.agg(F.count("*").alias("contracts"), F.sum("amount").alias("amount")))
     totals = (
-        F.count("*").alias("contract_count"),
+        F.zeroifnull(F.sum("contracts")).alias("contract_count"),
         F.count_distinct("custid").alias("customer_count"),
         money_total("amount").alias("amount_total"),
     )
-    subtotals = (
-        contracts.withColumn("signed_year", F.year("signed_on"))
-        .groupingSets([levels[:3], levels[:2], levels[:1]], *levels)
-        .agg((len(levels) - F.bit_count(F.grouping_id())).alias("depth"), *totals)
-    )
+    grouped = held.groupingSets([levels[:3], levels[:2], levels[:1]], *levels)
+    subtotals = grouped.agg((len(levels) - F.bit_count(F.grouping_id())).alias("depth"), *totals)
     # Unlike an empty grouping set, a plain aggregate gives its row for an empty table too.
-    grand_total = contracts.agg(F.lit(0).alias("depth"), *totals)
+    grand_total = held.agg(F.lit(0).alias("depth"), *totals)
     everything = union_parts([subtotals, grand_total])
     return everything.select("depth", *levels, "contract_count", "customer_count", "amount_total")
 
