@@ -18,10 +18,11 @@ from loadstone.plans.changes.feed import once_each
 from loadstone.plans.changes.merging import ContractTable
 from loadstone.plans.contracts import enrichment, extract, sampling
 from loadstone.plans.contracts import loads as contract_loads
+from loadstone.plans.contracts.rejects import reload_rejects
 from loadstone.plans.customers.incremental import extract_increment
 from loadstone.plans.prices import exports
 from loadstone.plans.prices import loads as price_loads
-from loadstone.plans.prices.history import PriceHistory
+from loadstone.plans.prices.history import PriceHistory, rescale_history
 from loadstone.plans.reruns import backfill as daily
 from loadstone.plans.reruns.catch_up import DailyLoad
 from loadstone.plans.reruns.publish import change_rules, stage_check_publish
@@ -98,14 +99,14 @@ def load_contracts(
     warehouse_login: str | None = None,
     splits: list[str] | None = None,
 ) -> None:
-    """Extract, enrich and load contracts. A resumable replace carries on when started again with its run id."""
+    """Extract, enrich and load contracts. An append or resumable replace carries on when restarted with its run id."""
     names = contract_loads.TableNames(contracts_table, customers_table, table)
     tables = _source(spark, source, source_login, splits)
     target = _warehouse(spark, warehouse, table, warehouse_login, versioned=mode == "resumable")
     if mode == "append":
-        contract_loads.append_load(spark, tables, staging_root, target, run_time, names)
+        print(contract_loads.append_load(spark, tables, staging_root, target, run_time, names, load_id=run_id))
     elif mode == "replace":
-        contract_loads.replace_load(spark, tables, staging_root, target, run_time, names)
+        print(contract_loads.replace_load(spark, tables, staging_root, target, run_time, names))
     elif run_id:
         contract_loads.resumable_replace_load(spark, tables, staging_root, target, run_id, run_time, names)
     else:
@@ -126,9 +127,31 @@ def replace_staged(
     contract_loads.replace_from_tree(spark, staged, _warehouse(spark, warehouse, table, warehouse_login))
 
 
-def define_table(spark: SparkSession, staged: str, table: str, output: str) -> None:
+def define_table(spark: SparkSession, staged: str, table: str, output: str, dialect: str = "oracle") -> None:
     """Save the CREATE TABLE statement for a staged dataset as JSON."""
-    contract_loads.save_definition(read_parquet(spark, staged), table, output)
+    contract_loads.save_definition(read_parquet(spark, staged), table, output, dialect=dialect)
+
+
+def create_table(
+    spark: SparkSession,
+    staged: str,
+    warehouse: str,
+    table: str,
+    definition: str,
+    rejects: str,
+    warehouse_login: str | None = None,
+) -> None:
+    """Save and run the definition of a table for a staged dataset, load the rows that fit, and reject the others."""
+    target = _warehouse(spark, warehouse, table, warehouse_login)
+    misfits = contract_loads.define_and_append(read_parquet(spark, staged), target, table, definition, rejects)
+    print(f"rejected {misfits.count()} rows")
+
+
+def reload(
+    spark: SparkSession, rejects: str, warehouse: str, table: str, text_bytes: int, warehouse_login: str | None = None
+) -> None:
+    """Widen a table's text columns, and move the rejected rows that now fit into it."""
+    reload_rejects(spark, rejects, _warehouse(spark, warehouse, table, warehouse_login), text_bytes)
 
 
 def merge_changes(spark: SparkSession, contracts: str, changes: str, batch: int, table: str, set_aside: str) -> None:
@@ -153,10 +176,12 @@ def load_prices(
     warehouse: str,
     table: str = "prices",
     warehouse_login: str | None = None,
+    export: Literal["together", "by-symbol"] = "together",
 ) -> None:
     """Store each symbol's newest response, export the bars, and replace the price table."""
     target = _warehouse(spark, warehouse, table, warehouse_login)
-    price_loads.prices_load(read_parquet(spark, responses), storage_root, target)
+    job = price_loads.prices_load if export == "together" else price_loads.prices_load_by_symbol
+    job(read_parquet(spark, responses), storage_root, target)
 
 
 def load_price_exports(
@@ -177,6 +202,11 @@ def merge_prices(spark: SparkSession, responses: str, history: str, set_aside: s
     PriceHistory(spark, history).merge(read_parquet(spark, responses), set_aside)
 
 
+def rescale_prices(spark: SparkSession, responses: str, output: str) -> None:
+    """Write every symbol's closes on one scale, undoing the splits that later responses reveal."""
+    rescale_history(read_parquet(spark, responses), output)
+
+
 def backfill(
     spark: SparkSession,
     table: Literal["branch-totals", "sessions"],
@@ -279,12 +309,15 @@ COMMANDS = (
     append_staged,
     replace_staged,
     define_table,
+    create_table,
+    reload,
     merge_changes,
     sample,
     export_prices,
     load_prices,
     load_price_exports,
     merge_prices,
+    rescale_prices,
     backfill,
     catch_up,
     publish,

@@ -1,11 +1,15 @@
 """Reading untrusted JSON text as variants, which tell null from missing and text from numbers."""
 
+import json
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType, MapType, NumericType, StructType
 
 _END_MARK = "end-of-text-5f0c1d7e9b3a4c62"
+_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def parse_strict(text: Column) -> Column:
@@ -13,6 +17,7 @@ def parse_strict(text: Column) -> Column:
 
     Spark stops reading after the first value and so accepts trailing rubbish. Parsing the text as
     the first element of an array and finding a mark as the second proves that nothing follows it.
+    Whether a repeated member name is valid depends on the session; see ``without_repeated_names``.
     """
     pair = F.try_variant_get(
         F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))), "$", "array<variant>"
@@ -20,18 +25,61 @@ def parse_strict(text: Column) -> Column:
     return _once(pair, lambda found: F.when(F.get(found, 1).try_cast("string") == _END_MARK, F.get(found, 0)))
 
 
-def parse_typed(text: Column, schema: str) -> Column:
-    """A JSON object as a struct of ``schema``, in which a value of the wrong type is null on its own.
+def without_repeated_names(text: Column) -> Column:
+    """Valid JSON spelled again with only the last value of each member name; null for any other text.
 
-    Spark's typed parser is several times faster than casting a variant, but gives up the whole array
-    around a wrong value. Only the texts that it complains about take the slower way.
+    This runs in Python, so give it only the texts that Spark's parser has refused.
     """
 
-    def mended(parsed: Column) -> Column:
-        fitted = F.try_variant_get(F.try_parse_json(text), "$", schema)
-        return F.when(parsed["_misfit"].isNull(), parsed.dropFields("_misfit")).otherwise(fitted)
+    # The helpers are local so that they travel with the task and executors need not import this package.
+    def respelled(body: str | None) -> str | None:
+        try:
+            return None if body is None else json.dumps(json.loads(body), allow_nan=False)
+        except (ValueError, RecursionError):
+            return None
 
-    return _once(F.from_json(text, f"{schema}, _misfit string", {"columnNameOfCorruptRecord": "_misfit"}), mended)
+    def respell(bodies: pa.Array) -> pa.Array:
+        return pa.array(map(respelled, bodies.to_pylist()), bodies.type)
+
+    return F.arrow_udf(respell, "string")(text)
+
+
+def fit(value: Column, data_type: DataType | str) -> Column:
+    """A variant as ``data_type``, in which whatever has the wrong type is null on its own.
+
+    Unlike a cast, this never turns ``true`` into 1 or 12.7 into 12. A quoted number is that number.
+    """
+    data_type = DataType.fromDDL(data_type) if isinstance(data_type, str) else data_type
+    if isinstance(data_type, ArrayType):
+        return F.transform(value.try_cast("array<variant>"), lambda element: fit(element, data_type.elementType))
+    if isinstance(data_type, MapType):
+        return F.transform_values(_members(value), lambda _, inner: fit(inner, data_type.valueType))
+    if isinstance(data_type, StructType):
+
+        def fields(members: Column) -> Column:
+            fitted = (fit(members[field.name], field.dataType).alias(field.name) for field in data_type)
+            return F.when(members.isNotNull(), F.struct(*fitted))
+
+        return _once(_members(value), fields)
+    if isinstance(data_type, BooleanType):
+        return F.when(F.schema_of_variant(value) == "BOOLEAN", value.cast("boolean"))
+    if isinstance(data_type, NumericType):
+        return _once(value.try_cast("string"), lambda spelled: _number(spelled, data_type))
+    return value.try_cast(data_type)
+
+
+def parse_typed(text: Column, parsed: Column, schema: str) -> Column:
+    """``fit(parsed, schema)`` for the JSON object that ``text`` spells and ``parsed`` holds.
+
+    Spark's typed parser is several times faster than converting a variant, but gives up the whole
+    array around a wrong value. Only the texts that it complains about take the slower way.
+    """
+
+    def mended(typed: Column) -> Column:
+        return F.when(typed["_misfit"].isNull(), typed.dropFields("_misfit")).otherwise(fit(parsed, schema))
+
+    options = {"columnNameOfCorruptRecord": "_misfit", "allowNonNumericNumbers": "false"}
+    return _once(F.from_json(text, f"{schema}, _misfit string", options), mended)
 
 
 def member(value: Column, path: str) -> Column:
@@ -46,7 +94,7 @@ def as_text(value: Column) -> Column:
 
 def is_object(value: Column) -> Column:
     """Whether the value is a JSON object."""
-    return value.try_cast("map<string,variant>").isNotNull()
+    return _members(value).isNotNull()
 
 
 def is_json_null(value: Column) -> Column:
@@ -60,6 +108,17 @@ def has_content(value: Column) -> Column:
     return F.coalesce(F.left(spelled, F.lit(1)).isin('"', "[", "{") & ~spelled.isin('""', "[]", "{}"), F.lit(False))
 
 
+def _members(value: Column) -> Column:
+    return value.try_cast("map<string,variant>")
+
+
+def _number(spelled: Column, data_type: NumericType) -> Column:
+    if isinstance(data_type, IntegralType):
+        exact = spelled.try_cast("decimal(38,18)")
+        return F.when(spelled.rlike(_NUMBER) & (exact % 1 == 0), exact.try_cast(data_type))
+    return F.when(spelled.rlike(_NUMBER), spelled.try_cast(data_type))
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` bound to a variable, so that it is computed once however often it is used."""
     return F.get(F.transform(F.array(value), use), 0)

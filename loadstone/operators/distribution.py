@@ -8,13 +8,3 @@ def repartition(rows: DataFrame, count: int) -> DataFrame:
     if count < 1:
         raise ValueError(f"the number of partitions must be at least 1, not {count}")
     return rows.repartition(count)
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of a few small files over all cores, ahead of costly work on each row.
-
-    Well-compressed JSON makes few row groups for much parsing. A large table is left as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores / 2
-    return repartition(scan, cores) if is_small else scan

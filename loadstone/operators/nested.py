@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.functions.json_values import as_text, member, parse_strict
+from loadstone.functions.json_values import as_text, fit, member, parse_strict, without_repeated_names
 from loadstone.functions.names import all_named, named
 
 
@@ -39,16 +39,23 @@ def zip_to_rows(
     return expand_struct(rows.select(*others, _elements(F.arrays_zip(*arrays), "_values", position_as)), "_values")
 
 
+def parse_json(rows: DataFrame, column: str, alias: str) -> DataFrame:
+    """Add the variant that a text spells; null unless it is valid JSON. Of a repeated name, the last value counts."""
+    parsed = compute_once(rows, "_parsed", parse_strict(named(column)))
+    respelled = without_repeated_names(F.when(F.col("_parsed").isNull(), named(column)))
+    either = F.coalesce("_parsed", F.try_parse_json("_respelled"))
+    return compute_once(parsed.withColumn("_respelled", respelled), alias, either).drop("_parsed", "_respelled")
+
+
 def filter_json(rows: DataFrame, column: str, path: str, test: Callable[[Column], Column]) -> DataFrame:
     """The rows whose JSON text is valid and holds, at ``path``, a variant that passes ``test``."""
-    probed = compute_once(rows, "_member", member(parse_strict(named(column)), path))
-    return probed.where(test(F.col("_member"))).drop("_member")
+    return parse_json(rows, column, "_json").where(test(member(F.col("_json"), path))).drop("_json")
 
 
 def unwrap_json(rows: DataFrame, column: str, path: str, schema: str = "variant") -> DataFrame:
     """Replace JSON text by its part at ``path``, typed as ``schema``; what does not fit becomes null."""
-    unwrapped = compute_once(rows, "_part", F.try_variant_get(parse_strict(named(column)), path, schema))
-    return unwrapped.withColumn(column, F.col("_part")).drop("_part")
+    unwrapped = compute_once(parse_json(rows, column, "_json"), "_part", fit(member(F.col("_json"), path), schema))
+    return unwrapped.withColumn(column, F.col("_part")).drop("_json", "_part")
 
 
 def key_json(rows: DataFrame, column: str, key_path: str) -> DataFrame:

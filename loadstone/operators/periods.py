@@ -74,7 +74,10 @@ def epoch_to_date(
         day = epoch_day(named(column))
     else:
         day = epoch_local_day(named(column), F.lit(zone))
-    return rows.withColumn(alias, F.date_format(day, pattern))
+    # ``date_format`` goes through the session's zone, which may have skipped a whole day. The JSON writer does not.
+    spelled = F.get_json_object(F.to_json(F.array(day), {"dateFormat": pattern}), "$[0]")
+    in_session_zone = day.cast("timestamp").cast("date") == day
+    return rows.withColumn(alias, F.when(in_session_zone, F.date_format(day, pattern)).when(day.isNotNull(), spelled))
 
 
 class Calendar:

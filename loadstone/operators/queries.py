@@ -189,43 +189,54 @@ FROM (SELECT symbol, unnest(indicators.quote) AS q FROM chart_documents)
 """
 
 
-def first_quote_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's timestamps paired by position with the closes of its first quote."""
-    closes = F.get("indicators.quote", 0)["close"].alias("close")
-    series = load_table(spark, data_dir, "chart_documents").select("symbol", "timestamp", closes)
-    return nested.zip_to_rows(series, ["timestamp", "close"])
+def quote_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's timestamps paired by position with all five arrays of every one of its quotes."""
+    quotes = load_table(spark, data_dir, "chart_documents").select("symbol", "timestamp", F.inline("indicators.quote"))
+    return nested.zip_to_rows(quotes, quotes.columns[1:])
 
 
-FIRST_QUOTE_CLOSES_SQL = """
-SELECT symbol, unnest(d.timestamp) AS timestamp, unnest(indicators.quote[1].close) AS close
-FROM chart_documents d WHERE d.timestamp IS NOT NULL AND indicators.quote[1].close IS NOT NULL
+QUOTE_POSITIONS_SQL = """
+SELECT symbol, unnest(times) AS timestamp, unnest(q.close) AS close, unnest(q.high) AS high, unnest(q.low) AS low,
+       unnest(q.open) AS open, unnest(q.volume) AS volume
+FROM (SELECT symbol, timestamp AS times, unnest(indicators.quote) AS q FROM chart_documents)
+WHERE len(times) + len(q.close) + len(q.high) + len(q.low) + len(q.open) + len(q.volume) IS NOT NULL
 """
 
+_FIRST_RESULT = "$.chart.result[0]"
+_RESULT_SCHEMA = """
+    meta map<string, string>,
+    timestamp array<bigint>,
+    indicators struct<quote: array<struct<
+        close: array<double>, high: array<double>, low: array<double>, open: array<double>, volume: array<bigint>>>>,
+    payouts array<struct<at: bigint, cash: double>>
+"""
 
-def response_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbol and currency in the first chart result of every response; null where there is none."""
-    bodies = distribution.use_all_cores(load_table(spark, data_dir, "chart_responses").select("response_id", "body"))
-    unwrapped = nested.unwrap_json(bodies, "body", "$.chart.result[0].meta", "symbol string, currency string")
-    return nested.expand_struct(unwrapped, "body")
 
+def typed_chart_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole first chart result of every response, typed: metadata, series and payouts. Null without one."""
+    bodies = load_table(spark, data_dir, "chart_responses").select("response_id", "body")
+    return nested.expand_struct(nested.unwrap_json(bodies, "body", _FIRST_RESULT, _RESULT_SCHEMA), "body")
 
-RESPONSE_METADATA_SQL = """
-SELECT response_id, meta ->> 'symbol' AS symbol, meta ->> 'currency' AS currency
-FROM (SELECT *, CASE WHEN json_valid(body) THEN body -> '$.chart.result[0].meta' END AS meta FROM chart_responses)
-"""
 
+def chart_results_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole first chart result of every response as JSON text again, keyed by the symbol inside it."""
+    bodies = load_table(spark, data_dir, "chart_responses").select("response_id", "body")
+    return nested.key_json(nested.unwrap_json(bodies, "body", _FIRST_RESULT), "body", "$.meta.symbol")
 
-def metadata_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metadata of every response as JSON text again, keyed by the symbol inside it."""
-    bodies = distribution.use_all_cores(load_table(spark, data_dir, "chart_responses").select("response_id", "body"))
-    return nested.key_json(nested.unwrap_json(bodies, "body", "$.chart.result[0].meta"), "body", "$.symbol")
 
+# The text has the same content as Spark's, but other spacing and member order.
+CHART_RESULTS_SQL = f"""
+SELECT response_id, if(json_type(result, '$.meta.symbol') = 'VARCHAR', result ->> '$.meta.symbol', NULL) AS key, result
+FROM (SELECT *, CASE WHEN json_valid(body) THEN body -> '{_FIRST_RESULT}' END AS result FROM chart_responses)
+"""
 
-METADATA_BY_SYMBOL_SQL = """
-SELECT response_id, if(json_type(meta, '$.symbol') = 'VARCHAR', meta ->> 'symbol', NULL) AS key,
-       '{' || array_to_string([to_json(name) || ':' || (meta -> name) FOR name IN list_sort(json_keys(meta))], ',')
-       || '}' AS json
-FROM (SELECT *, CASE WHEN json_valid(body) THEN body -> '$.chart.result[0].meta' END AS meta FROM chart_responses)
+TYPED_CHART_RESULTS_SQL = f"""
+SELECT response_id, unnest(json_transform(result, '{{
+    "meta": "MAP(VARCHAR, VARCHAR)", "timestamp": ["BIGINT"],
+    "indicators": {{"quote": [{{"close": ["DOUBLE"], "high": ["DOUBLE"], "low": ["DOUBLE"], "open": ["DOUBLE"],
+        "volume": ["BIGINT"]}}]}},
+    "payouts": [{{"at": "BIGINT", "cash": "DOUBLE"}}]}}'))
+FROM ({CHART_RESULTS_SQL})
 """
 
 

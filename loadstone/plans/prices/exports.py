@@ -1,20 +1,61 @@
-"""The per-symbol CSV exports in the object store: finding them and loading their lines."""
+"""The per-symbol CSV exports in the object store: writing them, finding them and loading their lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstone.functions.json_values import parse_typed
 from loadstone.operators.csv_lines import parse_csv_lines
-from loadstone.plans.prices.documents import BAR_SCHEMA
+from loadstone.operators.nested import compute_once
+from loadstone.plans.prices.documents import BAR_FIELDS, BAR_SCHEMA, SERIES_SCHEMA, flatten_prices
+from loadstone.sources import storage
+from loadstone.sources.listing import list_tree
+from loadstone.sources.objects import folder_name, read_object_lines, write_objects
 from loadstone.sources.parquet_files import write_parquet
 from loadstone.sources.tables import WarehouseTable
 from loadstone.workspace import cached
 
 # The layout of the store: a folder per symbol, with its document and its exports.
-_SYMBOL_FOLDER = r"(?s)\Amarket/([^/]+)/"
+BUCKET = "market"
+DOCUMENT_FILE = "prices.json"
+EXPORT_FILE = "formatted_prices/prices.csv"
+_SYMBOL_FOLDER = rf"(?s)\A{BUCKET}/([^/]+)/"
 _DOCUMENT = rf"{_SYMBOL_FOLDER}prices\.json\z"
 _EXPORT = rf"{_SYMBOL_FOLDER}formatted_prices/.*\.csv\z"
 
 
+def export_by_symbol(symbols: DataFrame, store_root: str) -> None:
+    """Replace the export of each ``symbol`` by the bars of its stored document; without bars, by just a header."""
+    columns = [*BAR_FIELDS, "date"]
+    paths = symbols.select(F.concat_ws("/", F.lit(BUCKET), folder_name(F.col("symbol")), F.lit(DOCUMENT_FILE)))
+    text = F.col("line_text")
+    stored = read_object_lines(paths.toDF("object_path"), store_root)
+    documents = compute_once(stored, "series", parse_typed(text, F.parse_json(text), SERIES_SCHEMA))
+    bars = flatten_prices(documents.select("file_path", "series.*"), keep=["file_path"])
+
+    # A group is the bars of one document, in time order.
+    line = F.struct("timestamp", F.to_csv(F.struct(*columns)).alias("text")).alias("line")
+    lines = bars.select("file_path", line).unionByName(paths.toDF("file_path"), allowMissingColumns=True)
+    content = F.concat_ws("\n", F.lit(",".join(columns)), F.sort_array(F.collect_list("line"))["text"], F.lit(""))
+    place = F.concat_ws("/", F.substring_index("file_path", "/", 2), F.lit(EXPORT_FILE))
+    write_objects(lines.groupBy(place.alias("object_path")).agg(content.alias("content")), store_root)
+
+
+def load_store(spark: SparkSession, store_root: str, warehouse: WarehouseTable, quarantine_path: str) -> None:
+    """List a store with URL-encoded symbols, and replace the price table by the rows of every export in it.
+
+    Files that another program left beside an ``EXPORT_FILE`` would repeat its bars. They are not
+    this job's to delete, so they fail the load, as does a store without any export.
+    """
+    if not storage.holds_file(spark, f"{store_root}/{BUCKET}", ".csv"):
+        raise FileNotFoundError("no symbol has a CSV export")
+    listing, path = list_tree(spark, store_root, BUCKET), F.col("object_path")
+    own = listing.where(path.endswith(f"/{EXPORT_FILE}")).select(F.regexp_extract(path, _SYMBOL_FOLDER, 1))
+    if mixed := locate_exports(listing).where("csv_count > 1").join(own.toDF("symbol"), "symbol").first():
+        raise ValueError(f"the export folder of {mixed.symbol} also holds files that this job did not write")
+    lines = read_object_lines(listing.where(path.rlike(_EXPORT)), store_root)
+    load_exports(lines, warehouse, quarantine_path, encoded=True)
+
+
 def locate_exports(listing: DataFrame) -> DataFrame:
     """Per symbol, its export files and whether they are 'missing', 'stale' behind the document or 'ready'."""
     path = F.col("object_path")
@@ -27,17 +68,18 @@ def locate_exports(listing: DataFrame) -> DataFrame:
     exported_at = F.max(F.when(F.col("export").isNotNull(), F.col("modified_at")))
     finding = F.when(exported_at.isNull(), "missing").when(F.max("stored_at") > exported_at, "stale").otherwise("ready")
     return (
-        objects.where(path.startswith("market/") & (F.col("symbol") != ""))
+        objects.where(path.startswith(f"{BUCKET}/") & (F.col("symbol") != ""))
         .groupBy("symbol")
         .agg(F.count("export").alias("csv_count"), F.min("export").alias("first_csv"), finding.alias("finding"))
     )
 
 
-def load_exports(lines: DataFrame, warehouse: WarehouseTable, quarantine_path: str) -> None:
+def load_exports(lines: DataFrame, warehouse: WarehouseTable, quarantine_path: str, encoded: bool = False) -> None:
     """Replace the price table by the good lines of every export, and quarantine the malformed ones.
 
     ``lines`` has ``file_path``, ``line_no`` and ``line_text``, as from ``read_lines``. Headers and
     empty lines are skipped. Having no export at all is an error that leaves the table as it was.
+    The symbol is the name of the export's folder, which may be URL-``encoded``.
     """
     exported = lines.where(F.col("file_path").rlike(_EXPORT))
     if exported.isEmpty():
@@ -51,4 +93,5 @@ def load_exports(lines: DataFrame, warehouse: WarehouseTable, quarantine_path: s
     with cached(parsed):
         write_parquet(parsed.where(malformed).drop("fields"), quarantine_path)
         symbol = F.split_part("file_path", F.lit("/"), F.lit(2))
+        symbol = F.url_decode(symbol) if encoded else symbol
         warehouse.replace(parsed.where(~malformed).select(symbol.alias("symbol"), "fields.*"))

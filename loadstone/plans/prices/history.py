@@ -1,12 +1,13 @@
 """What overlapping fetches of one symbol add up to, and where they disagree."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstone.operators.distribution import use_all_cores
+from loadstone.functions.numbers import is_finite_positive
 from loadstone.operators.merge import latest_per_key
 from loadstone.operators.nested import expand_struct, zip_to_rows
 from loadstone.operators.ordered import scan_in_order
+from loadstone.operators.skew import look_up
 from loadstone.plans.prices.documents import BAR_FIELDS
 from loadstone.plans.prices.responses import FETCH_ORDER, series_of, unusable, unwrap
 from loadstone.session import run_together
@@ -16,6 +17,11 @@ from loadstone.workspace import cut_lineage
 
 BAR_KEY = ("symbol", "timestamp")
 
+# A restatement moves the closes by over 2%, and at least five of them to within 1% of the same ratio.
+MIN_RESTATEMENT = 0.02
+RATIO_TOLERANCE = 0.01
+MIN_RESTATED_BARS = 5
+
 
 def observed_bars(unwrapped: DataFrame) -> DataFrame:
     """The bars of each usable response's first quote that have a time and a close, with their ``position``."""
@@ -34,7 +40,7 @@ class PriceHistory:
 
     def merge(self, responses: DataFrame, set_aside_path: str) -> None:
         """Merge a batch of responses; batches may come in any order and be replayed."""
-        unwrapped = cut_lineage(unwrap(use_all_cores(responses), typed=True))
+        unwrapped = cut_lineage(unwrap(responses, typed=True))
         run_together(
             responses.sparkSession,
             lambda: self._bars.merge(observed_bars(unwrapped)),
@@ -67,11 +73,48 @@ def find_restatements(responses: DataFrame, min_bars: int = 5, min_share: float
     return per_fetch.where(F.col("restated_bars") >= F.greatest(F.lit(min_bars), min_share * F.col("compared_bars")))
 
 
+def rescale_history(responses: DataFrame, path: str) -> DataFrame:
+    """Write every bar's latest close with the ``factor`` and ``adjusted_close`` that undo later restatements.
+
+    A fetch restates a symbol, as after a split, if most of the known closes in it changed by one
+    ratio. Bars that it no longer covered are still on the old scale, and get that ratio. Ratios
+    always come from the closes as fetched, so a rerun rescales nothing twice.
+    """
+    closes = _observed_closes(responses, is_finite_positive(F.col("close")))
+    latest = latest_per_key(closes, BAR_KEY, FETCH_ORDER)
+    fetches = closes.select("symbol", *FETCH_ORDER).distinct().join(_restatement_ratios(closes), "response_id", "left")
+
+    # A product over the later fetches is the symbol's total of logarithms less their running sum.
+    logs = cut_lineage(fetches.withColumn("log", F.zeroifnull(F.ln("ratio"))))
+    summed = scan_in_order(logs, ["symbol"], FETCH_ORDER, running_sums={"so_far": F.col("log")})
+    totals = logs.groupBy("symbol").agg(F.sum("log").alias("total"))
+    factor = F.exp(F.round(F.col("total") - F.col("so_far"), 14)).alias("factor")
+    factors = look_up(summed, totals, ["symbol"], "inner").select("response_id", factor)
+    rescaled = latest.join(factors, "response_id").select(*BAR_KEY, "response_id", "close", "factor")
+    return write_parquet(rescaled.withColumn("adjusted_close", F.col("close") * F.col("factor")), path)
+
+
+def _restatement_ratios(closes: DataFrame) -> DataFrame:
+    """The median ``ratio`` of new to earlier closes, for the responses in which most closes follow it."""
+    compared = scan_in_order(closes, BAR_KEY, FETCH_ORDER, previous={"earlier": F.col("close")})
+    quotient, ratio = F.col("close") / F.col("earlier"), F.col("ratio")
+    fetches = compared.groupBy("response_id").agg(
+        F.median(quotient).alias("ratio"), F.collect_list(quotient).alias("quotients")
+    )
+    near = F.array_size(F.filter("quotients", lambda own: F.abs(own - ratio) <= RATIO_TOLERANCE * ratio))
+    agreed = (near >= MIN_RESTATED_BARS) & (2 * near > F.array_size("quotients"))
+    return fetches.where((F.abs(ratio - 1) > MIN_RESTATEMENT) & agreed).drop("quotients")
+
+
+def _observed_closes(responses: DataFrame, counts: Column) -> DataFrame:
+    """One close per response and timestamp: the one at the last position among those that count."""
+    bars = observed_bars(unwrap(responses, typed=True)).select(*BAR_KEY, *FETCH_ORDER, "position", "close")
+    return cut_lineage(latest_per_key(bars.where(counts), ["response_id", "timestamp"], ["position"]).drop("position"))
+
+
 def _refetched_closes(responses: DataFrame) -> DataFrame:
-    """Each close beside the one that the previous fetch of its bar gave; within a fetch the last position counts."""
-    unwrapped = unwrap(use_all_cores(responses), typed=True)
-    bars = observed_bars(unwrapped).select(*BAR_KEY, *FETCH_ORDER, "position", "close")
-    observations = cut_lineage(latest_per_key(bars, ["response_id", "timestamp"], ["position"]).drop("position"))
+    """Each close beside the one that the previous fetch of its bar gave."""
+    observations = _observed_closes(responses, F.lit(True))
     compared = scan_in_order(observations, BAR_KEY, FETCH_ORDER, previous={"before": F.struct("response_id", "close")})
     return compared.where(F.col("before").isNotNull()).select(
         *BAR_KEY,

@@ -3,27 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstone.operators.distribution import use_all_cores
 from loadstone.operators.nested import compute_once
 from loadstone.plans.prices.documents import BAR_SCHEMA, DOCUMENT_SCHEMA, flatten_prices
+from loadstone.plans.prices.exports import BUCKET, DOCUMENT_FILE, export_by_symbol, load_store
 from loadstone.plans.prices.responses import document_facts, is_usable, newest_per_symbol, unusable, unwrap
 from loadstone.session import run_together
 from loadstone.sources.csv_files import read_csv, write_csv
-from loadstone.sources.json_files import read_json, read_json_text, write_json_by_key
+from loadstone.sources.json_files import read_json, read_json_text
+from loadstone.sources.objects import folder_name, write_objects
 from loadstone.sources.parquet_files import write_parquet
 from loadstone.sources.tables import WarehouseTable
 from loadstone.workspace import cut_lineage
 
 
-def store_documents(responses: DataFrame, store_path: str, set_aside_path: str) -> None:
-    """Replace the stored document of each symbol in a batch by its newest; other symbols stay as they are."""
-    newest = cut_lineage(newest_per_symbol(unwrap(use_all_cores(responses))))
-    documents = newest.where(is_usable()).select("symbol", F.to_json("document").alias("json"))
+def store_documents(responses: DataFrame, store_path: str, set_aside_path: str) -> DataFrame:
+    """Replace ``SYMBOL/prices.json`` of each symbol in a batch by its newest document, and return those symbols.
+
+    The files of other symbols stay as they are. Symbols are URL-encoded to make one path segment.
+    """
+    newest = cut_lineage(newest_per_symbol(unwrap(responses)))
+    documents = newest.where(is_usable()).select(
+        "symbol",
+        F.concat(folder_name(F.col("symbol")), F.lit(f"/{DOCUMENT_FILE}")).alias("object_path"),
+        F.to_json("document").alias("content"),
+    )
     run_together(
         responses.sparkSession,
-        lambda: write_json_by_key(documents, store_path, "symbol", document="json"),
+        lambda: write_objects(documents, store_path),
         lambda: write_parquet(unusable(newest), set_aside_path),
     )
+    return documents.select("symbol")
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
@@ -45,6 +54,13 @@ def export_prices(
 
 def prices_load(responses: DataFrame, storage_root: str, warehouse: WarehouseTable) -> None:
     """Store the newest documents, export the bars of every stored symbol, and replace the price table."""
-    store_path = f"{storage_root}/documents"
+    store_path = f"{storage_root}/{BUCKET}"
     store_documents(responses, store_path, f"{storage_root}/unusable_responses")
     warehouse.replace(export_prices(responses.sparkSession, store_path, f"{storage_root}/formatted_prices"))
+
+
+def prices_load_by_symbol(responses: DataFrame, storage_root: str, warehouse: WarehouseTable) -> None:
+    """The same table by way of an export beside each document; only the batch's symbols are exported again."""
+    symbols = store_documents(responses, f"{storage_root}/{BUCKET}", f"{storage_root}/unusable_responses")
+    export_by_symbol(symbols, storage_root)
+    load_store(responses.sparkSession, storage_root, warehouse, f"{storage_root}/malformed_lines")

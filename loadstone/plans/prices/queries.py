@@ -5,7 +5,6 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadstone.operators.distribution import use_all_cores
 from loadstone.operators.periods import slice_interval
 from loadstone.plans.prices import analytics, bars, correlation, documents, exports, history, loads, responses
 from loadstone.sources.json_files import write_json
@@ -81,7 +80,7 @@ def flatten_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_price_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same bars by way of files: the documents written as JSON, flattened, and exported as CSV."""
     root = scratch_folder(spark, "flatten")
-    write_json(use_all_cores(_documents(spark, data_dir)), f"{root}/documents")
+    write_json(_documents(spark, data_dir), f"{root}/documents")
     return loads.export_prices(spark, f"{root}/documents", f"{root}/export", symbol_member="symbol")
 
 
@@ -197,6 +196,15 @@ def prices_load(spark: SparkSession, data_dir: str) -> DataFrame:
 NEWEST_BARS_SQL = f"WITH {USABLE_RESPONSES_CTE}" + FLAT_BARS_TEMPLATE.format(keep="symbol", documents="newest")
 
 
+def export_prices_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same table after two runs of the job that keeps an export in each symbol's own folder."""
+    root = scratch_folder(spark, "prices-by-symbol")
+    warehouse = FolderTable(spark, f"{root}/warehouse")
+    for batch in _response_batches(spark, data_dir):
+        loads.prices_load_by_symbol(batch, root, warehouse)
+    return warehouse.read()
+
+
 def load_price_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after loading the well-formed lines of every symbol's CSV exports."""
     root = scratch_folder(spark, "csv-load")
@@ -288,6 +296,31 @@ GROUP BY ALL HAVING restated_bars >= greatest(5, 0.8::DOUBLE * compared_bars)
 """
 
 
+def rescale_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each symbol's closes on one scale, beside the closes as they were fetched."""
+    return history.rescale_history(_responses(spark, data_dir), scratch_folder(spark, "rescaled"))
+
+
+RESCALED_HISTORY_SQL = f"""
+WITH {_OBSERVED_CTE},
+closes AS (
+    SELECT *, close / lag(close) OVER (PARTITION BY symbol, timestamp ORDER BY fetched_at, response_id) AS quotient
+    FROM (SELECT DISTINCT ON (response_id, timestamp) * FROM observed WHERE isfinite(close) AND close > 0
+          ORDER BY place DESC)),
+restatements AS (
+    SELECT symbol, fetched_at, response_id, ratio
+    FROM (SELECT *, median(quotient) OVER (PARTITION BY response_id) AS ratio FROM closes)
+    WHERE abs(ratio - 1) > 0.02 GROUP BY ALL
+    HAVING count(*) FILTER (abs(quotient - ratio) <= 0.01 * ratio) >= greatest(5, count(quotient) // 2 + 1))
+SELECT bar.symbol, timestamp, bar.response_id, close, coalesce(product(ratio), 1) AS factor,
+       close * factor AS adjusted_close
+FROM (SELECT DISTINCT ON (symbol, timestamp) * FROM closes ORDER BY fetched_at DESC, response_id DESC) bar
+LEFT JOIN restatements later ON later.symbol = bar.symbol
+    AND (later.fetched_at, later.response_id) > (bar.fetched_at, bar.response_id)
+GROUP BY bar.symbol, timestamp, bar.response_id, close
+"""
+
+
 def dedupe_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the price table with only the last loaded bar of each symbol and day."""
     root = scratch_folder(spark, "dedupe")

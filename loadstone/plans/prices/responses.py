@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.json_shape import JSON_SHAPE_SCHEMA, json_shape
-from loadstone.functions.json_values import as_text, is_object, member, parse_strict, parse_typed
-from loadstone.operators.distribution import use_all_cores
+from loadstone.functions.json_values import as_text, fit, is_object, member, parse_typed
 from loadstone.operators.merge import latest_per_key
-from loadstone.operators.nested import compute_once, expand_struct
+from loadstone.operators.nested import compute_once, expand_struct, parse_json
 from loadstone.plans.prices.documents import SERIES_SCHEMA
 from loadstone.sources.parquet_files import write_parquet
 from loadstone.workspace import cached
@@ -31,7 +30,7 @@ def unwrap(responses: DataFrame, typed: bool = False) -> DataFrame:
     and ``document``; the others keep their ``body`` instead. The document is a variant with all its
     members or, if ``typed``, a struct of just the arrays that make up its bars.
     """
-    parsed = compute_once(responses, "json", parse_strict(F.col("body")))
+    parsed = parse_json(responses, "body", "json")
     opened = compute_once(parsed, "result", member(F.col("json"), "$.chart.result[0]"))
     symbol = as_text(member(F.col("result"), "$.meta.symbol"))
     outcome = (
@@ -41,7 +40,7 @@ def unwrap(responses: DataFrame, typed: bool = False) -> DataFrame:
         .when(F.col("body").rlike(r"\S"), "not_json")
         .otherwise("empty")
     )
-    series = F.get(parse_typed(F.col("body"), _CHART_SCHEMA)["chart"]["result"], 0)
+    series = F.get(parse_typed(F.col("body"), F.col("json"), _CHART_SCHEMA)["chart"]["result"], 0)
     return opened.withColumn("outcome", outcome).select(
         "response_id",
         "fetched_at",
@@ -71,7 +70,7 @@ def newest_per_symbol(unwrapped: DataFrame) -> DataFrame:
 
 def document_facts(document: Column) -> dict[str, Column]:
     """``long_name``, ``timestamp_count`` and ``last_timestamp`` of a document; null without one."""
-    timestamps = F.try_variant_get(document, "$.timestamp", "array<bigint>")
+    timestamps = fit(member(document, "$.timestamp"), "array<bigint>")
     return {
         "long_name": F.try_variant_get(document, "$.meta.longName", "string"),
         "timestamp_count": F.when(document.isNotNull(), F.coalesce(F.array_size(timestamps), F.lit(0))),
@@ -95,9 +94,7 @@ def infer_paths(responses: DataFrame) -> DataFrame:
 
     Each body is first reduced to its shape, so only shapes are shuffled and each is expanded once.
     """
-    shaped = use_all_cores(responses.select("response_id", "body")).select(
-        "response_id", json_shape(F.col("body")).alias("shape")
-    )
+    shaped = responses.select("response_id", json_shape(F.col("body")).alias("shape"))
     return (
         shaped.distinct()
         .groupBy("shape")

@@ -1,15 +1,17 @@
 """UTF-8 JSON documents, one per line."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from loadstone.functions.json_values import fit
 from loadstone.functions.names import all_named, named
+from loadstone.operators.nested import parse_json
+from loadstone.sources.objects import folder_name, write_objects
 from loadstone.sources.parquet_files import refuse_overwriting_input
-from loadstone.sources.partitions import partition_writer
 
 _MISFIT = "_misfit_document"
-_LONGEST_FOLDER_NAME = 120
+_JSON_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 
 
 def write_json(rows: DataFrame, path: str) -> None:
@@ -19,39 +21,41 @@ def write_json(rows: DataFrame, path: str) -> None:
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """All documents under a folder, in one scan.
+    """The documents in all ``.json`` files under a folder, in one scan.
 
     Declare the ``schema`` in jobs: inference reads everything twice and guesses text for arrays of
     nulls. A value of the wrong type then becomes null on its own, where Spark's reader would give up
     the whole array around it. A line that is not JSON fails the read.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
+    reader = spark.read.options(**_JSON_FILES)
     if schema is None:
         return reader.json(path)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     with_misfits = StructType([*schema.fields, StructField(_MISFIT, StringType())])
-    documents = reader.json(path, with_misfits, columnNameOfCorruptRecord=_MISFIT)
-    reread = F.parse_json(_MISFIT).try_cast(schema)
-    document = F.when(F.col(_MISFIT).isNull(), F.struct(*all_named(schema.names))).otherwise(reread)
+    documents = parse_json(reader.json(path, with_misfits, columnNameOfCorruptRecord=_MISFIT), _MISFIT, "_reread")
+    document = (
+        F.when(F.col(_MISFIT).isNull(), F.struct(*all_named(schema.names)))
+        .when(F.col("_reread").isNotNull(), fit(F.col("_reread"), schema))
+        .otherwise(F.raise_error(F.concat(F.lit("MALFORMED JSON document: "), _MISFIT)))
+    )
     return documents.select(F.inline(F.array(document)))
 
 
-def write_json_by_key(rows: DataFrame, path: str, key: str, document: str | None = None) -> None:
-    """Store documents in a folder per key, replacing the keys that ``rows`` bring and no others.
+def write_json_by_key(
+    rows: DataFrame, path: str, key: str, document: str | None = None, file_name: str = "document.json"
+) -> None:
+    """Store each key's one document as ``KEY/file_name``, replacing the keys that ``rows`` bring and no others.
 
-    ``document`` names a column of ready JSON text; by default the whole row is the document.
+    ``document`` names a column of ready JSON text; by default the whole row is the document. A
+    repeated key is an error, and nothing is written.
     """
+    if repeated := rows.groupBy(named(key).alias("key")).count().where(F.col("count") > 1).first():
+        raise ValueError(f"the key {repeated.key!r} has several documents")
     whole_row = F.to_json(F.struct(*all_named(rows.columns)), {"ignoreNullFields": "false"})
-    text = named(document) if document else whole_row
-    partition_writer(rows.select(_folder_name(named(key)).alias(key), text.alias("_json")), key, "overwrite").text(path)
+    place = F.concat(folder_name(named(key)), F.lit(f"/{file_name}"))
+    write_objects(rows.select(place, named(document) if document else whole_row).toDF("object_path", "content"), path)
 
 
 def read_json_text(spark: SparkSession, path: str) -> DataFrame:
-    """The documents under a folder as text, in the column ``json``."""
-    return spark.read.text(path, recursiveFileLookup=True).toDF("json")
-
-
-def _folder_name(key: Column) -> Column:
-    """A portable name for any key: URL-encoded, clear of Spark's own ``_`` names, and hashed if too long."""
-    encoded = F.regexp_replace(F.url_encode(key.cast("string")), "^_", "%5F")
-    return F.when(F.length(encoded) > _LONGEST_FOLDER_NAME, F.sha2(encoded, 256)).otherwise(encoded)
+    """The documents in all ``.json`` files under a folder as text, in the column ``json``."""
+    return spark.read.options(**_JSON_FILES).text(path).toDF("json")

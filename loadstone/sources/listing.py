@@ -3,20 +3,16 @@
 Such a listing comes from the store's own inventory or from ``list_tree``.
 """
 
-from urllib.parse import quote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstone.operators.joins import union_parts
 from loadstone.sources import storage
+from loadstone.sources.objects import arrow_uri
 from loadstone.workspace import cut_lineage
 
 _ENTRIES = "object_path string, size_bytes bigint, modified_at timestamp_ntz, is_folder boolean"
 
-# Hadoop's schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
 
 def list_tree(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     """Every file under ``root/folder``, with paths relative to ``root``.
@@ -28,8 +24,7 @@ def list_tree(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     start = folder.strip("/")
     if not storage.exists(spark, f"{root}/{start}"):
         raise FileNotFoundError(f"there is no folder {root}/{start}")
-    scheme, host, path = storage.address_of(spark, root)
-    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{quote(path)}"
+    uri = arrow_uri(spark, root)
 
     def list_children(batches):
         import pyarrow as pa

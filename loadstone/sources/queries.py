@@ -1,7 +1,6 @@
 """Round trips through each file format, run on a folder of tables and followed by DuckDB SQL for their result."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadstone.operators.periods import assign_day
 from loadstone.sources.csv_files import read_csv, write_csv
@@ -61,12 +60,12 @@ def _through_csv(rows: DataFrame, sep: str = ",") -> DataFrame:
 
 
 def documents_through_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nested values of the chart documents, read from JSON files with a declared schema."""
+    """The whole chart documents, read from JSON files with a declared schema."""
     return _through_json(load_table(spark, data_dir, "chart_documents"), write_json)
 
 
 def documents_through_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same values after each document was stored in the folder of its symbol."""
+    """The same after each document was stored in the folder of its symbol."""
     documents = load_table(spark, data_dir, "chart_documents")
     return _through_json(documents, lambda rows, path: write_json_by_key(rows, path, "symbol"))
 
@@ -74,19 +73,10 @@ def documents_through_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def _through_json(documents: DataFrame, write) -> DataFrame:
     folder = scratch_folder(documents.sparkSession, "documents")
     write(documents, folder)
-    return read_json(documents.sparkSession, folder, documents.schema).select(
-        "symbol",
-        "meta.long_name",
-        F.array_max("timestamp").alias("last_timestamp"),
-        F.array_max(F.get("indicators.quote", 0)["close"]).alias("highest_close"),
-    )
-
-
-DOCUMENT_VALUES_SQL = """
-SELECT symbol, meta.long_name, list_max(timestamp) AS last_timestamp,
-       list_max(indicators.quote[1].close) AS highest_close
-FROM chart_documents
-"""
+    return read_json(documents.sparkSession, folder, documents.schema)
+
+
+DOCUMENTS_SQL = "SELECT * FROM chart_documents"
 
 
 def probes_written_twice(spark: SparkSession, data_dir: str) -> DataFrame:

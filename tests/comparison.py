@@ -4,7 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -23,22 +23,35 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, tolerance: fl
     """The same column names, types and rows as the SQL gives, in any order."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
-        types = [str(kind).lower() for kind in expected.types]
-        assert result.dtypes == [
-            (name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(expected.columns, types)
-        ]
+        assert result.dtypes == list(zip(expected.columns, map(_spark_type, expected.types)))
         assert_rows(result, expected.fetchall(), tolerance)
 
 
 def assert_rows(result: DataFrame, expected: list[tuple], tolerance: float = 0.0) -> None:
     """The same rows, equally often, in any order. NaN equals NaN, and doubles may differ by ``tolerance``."""
-    found, wanted = sorted(map(tuple, result.collect()), key=_order), sorted(map(tuple, expected), key=_order)
+    found, wanted = (sorted((_plain(tuple(row)) for row in rows), key=_order) for rows in (result.collect(), expected))
     for found_row, wanted_row in zip(found, wanted):
         same = len(found_row) == len(wanted_row) and all(_same(a, b, tolerance) for a, b in zip(found_row, wanted_row))
         assert same, f"found {found_row}, expected {wanted_row} ({len(found)} rows, expected {len(wanted)})"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
+def _spark_type(kind) -> str:
+    if kind.id not in ("list", "map", "struct"):
+        return _SPARK_TYPE_NAMES.get(str(kind).lower(), str(kind).lower())
+    parts = (f"{name}:" * (kind.id == "struct") + _spark_type(inner) for name, inner in kind.children)
+    return f"{'array' if kind.id == 'list' else kind.id}<{','.join(parts)}>"
+
+
+def _plain(value: object) -> object:
+    """Structs and maps of either engine as dicts in one order."""
+    if isinstance(value, Row):
+        value = value.asDict()
+    if isinstance(value, dict):
+        return {key: _plain(value[key]) for key in sorted(value)}
+    return type(value)(map(_plain, value)) if type(value) in (list, tuple) else value
+
+
 def _order(row: tuple) -> tuple:
     """Doubles come last, so that rounding does not reorder rows which differ in anything else."""
     exact = ["double" if isinstance(value, float) else repr(value) for value in row]

@@ -45,9 +45,19 @@ def test_json_values_are_told_apart_by_type(spark, test, passing):
 
 
 def test_a_wrong_value_does_not_spoil_its_array(spark):
-    texts = ['{"a":[1,2.5,null]}', '{"a":[1,"N/A",3]}', '{"a":7}', "{}"]
-    arrays = evaluate(spark, lambda text: json_values.parse_typed(text, "a array<double>")["a"], "string", texts)
-    assert arrays == [[1.0, 2.5, None], [1.0, None, 3.0], None, None]
+    def parsed(text):
+        return json_values.parse_typed(text, F.parse_json(text), "a array<double>")["a"]
+
+    texts = ['{"a":[1,2.5,null]}', '{"a":[1,"N/A",3]}', '{"a":[true,"2.5"]}', '{"a":["NaN"]}', '{"a":7}', "{}"]
+    expected = [[1.0, 2.5, None], [1.0, None, 3.0], [None, 2.5], [None], None, None]
+    assert evaluate(spark, parsed, "string", texts) == expected
+
+
+def test_no_value_turns_into_another_number(spark):
+    whole = {"12": 12, "12.0": 12, "1e3": 1_000, '"-7"': -7, str(2**63 - 1): 2**63 - 1}
+    others = ["12.7", '"12.7"', "true", str(2**63), '" 7"', "[7]", "null"]
+    fitted = evaluate(spark, lambda text: json_values.fit(F.parse_json(text), "bigint"), "string", [*whole, *others])
+    assert fitted == [*whole.values(), *[None] * len(others)]
 
 
 def test_shape_lists_every_path_and_type(spark):

@@ -2,11 +2,13 @@
 
 from datetime import date, datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadstone.functions.json_values import is_json_null
 from loadstone.operators import nested, periods
 from loadstone.operators.csv_lines import parse_csv_lines
+from loadstone.session import session_settings
 from tests.comparison import assert_rows
 from tests.samples import at, table
 
@@ -46,6 +48,18 @@ def test_keyed_json_keeps_nulls_and_unescapes_text(spark):
     assert_rows(keyed, [("0700", '{"meta":{"id":"0700"},"name":"Việt","none":null}')])
 
 
+@pytest.mark.parametrize("allowed", ["false", "true"])
+def test_the_last_of_a_repeated_name_counts_in_any_session(spark, allowed):
+    bodies = table(spark, "body string", ('{"ip":1,"ip":1,"at":{"c":"DE","c":"VN"}}',), ('{"ip":1,"ip":1} tail',))
+    with session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": allowed}):
+        assert_rows(nested.unwrap_json(bodies, "body", "$.at.c", "string"), [("VN",), (None,)])
+
+
+def test_a_day_that_the_session_zone_skipped_is_still_printed(spark):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
+        assert periods.epoch_to_date(table(spark, "t bigint", (1_325_246_400,)), "t").first().date == "30-12-2011"
+
+
 def test_lines_must_match_their_schema_exactly(spark):
     good = {
         "1,2.5,text": (1, 2.5, "text"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadstone.operators.conform import conform_types, limit_rules, table_definition
-from loadstone.operators.distribution import repartition, use_all_cores
+from loadstone.operators.distribution import repartition
 from loadstone.operators.profile import preview, profile_columns, row_counts
 from loadstone.operators.quality import check_quality, max_bytes, not_null, split_by_rules
 from tests.comparison import assert_rows
@@ -82,10 +82,13 @@ def test_an_ordered_preview_is_numbered(spark):
     assert preview(rows, 7).count() == 7
 
 
-def test_only_scans_with_few_splits_are_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    assert use_all_cores(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
-    large = spark.range(100, numPartitions=cores + 1)
-    assert use_all_cores(large) is large
+def test_there_is_at_least_one_partition(spark):
     with pytest.raises(ValueError, match="at least 1"):
-        repartition(large, 0)
+        repartition(spark.range(100), 0)
+
+
+def test_other_databases_get_equally_sized_standard_types():
+    schema = StructType().add("t", "string").add("n", "long").add("x", "double").add("b", "boolean").add("d", "date")
+    assert " ".join(table_definition(schema, "dw.t", dialect="postgresql")["create_table_script"].split()) == (
+        'CREATE TABLE dw.t ( "t" VARCHAR(255), "n" NUMERIC(19), "x" NUMERIC(19,4), "b" NUMERIC(1), "d" DATE )'
+    )

@@ -1,6 +1,7 @@
 """From raw responses to stored documents, exports and the price history."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -40,7 +41,7 @@ def test_each_response_gets_the_first_outcome_that_applies(spark, folder):
 
 def test_filtering_on_the_outcome_does_not_repeat_the_parse(spark, data_dir):
     unwrapped = responses.unwrap(spark.read.parquet(f"{data_dir}/chart_responses.parquet"))
-    assert plan_of(unwrapped.where(responses.is_usable())).count("parseJson") == 1
+    assert plan_of(unwrapped.where(responses.is_usable())).count("parseJson(concat") == 1
 
 
 def test_the_store_keeps_whole_documents_and_untouched_symbols(spark, folder):
@@ -49,7 +50,7 @@ def test_the_store_keeps_whole_documents_and_untouched_symbols(spark, folder):
         spark, {"body": chart_body("A/B", {1: 1}, note=None, longName="é")}, {"body": chart_body("C", {1: 1})}
     )
     loads.store_documents(first, store, f"{folder}/aside")
-    untouched = data_files(store)[0]
+    untouched = Path(store, "A%2FB/prices.json")
     second = samples.responses(
         spark, {"body": chart_body("C", {})}, {"body": chart_body("C", {2: 2}), "fetched_at": at(1)}
     )
@@ -77,6 +78,27 @@ def test_the_price_job_loads_a_database_exactly_and_repeatably(spark, folder, da
     assert spark.read.parquet(f"{folder}/unusable_responses").first().body == "<html>"
 
 
+def test_each_symbol_keeps_its_own_export_and_the_table_has_them_all(spark, folder):
+    def run(*bodies):
+        loads.prices_load_by_symbol(samples.responses(spark, *({"body": body} for body in bodies)), folder, warehouse)
+
+    warehouse = FolderTable(spark, f"{folder}/prices")
+    with pytest.raises(FileNotFoundError):
+        run("<html>")
+    run(chart_body("0700", {2: 0.1 + 0.2, 3: None}), chart_body("A/B é+", {1: 1}), chart_body(".X", {1: 1}))
+    export = Path(folder, "market/0700/formatted_prices/prices.csv")
+    written_at = export.stat().st_mtime_ns
+    run(chart_body("A/B é+", {4: 1e-9}), chart_body(".X", {}))
+
+    expected = [("0700", 0.1 + 0.2, "02-01-2024"), ("0700", None, "03-01-2024"), ("A/B é+", 1e-9, "04-01-2024")]
+    assert_rows(warehouse.read().select("symbol", "close", "date"), expected)
+    assert export.stat().st_mtime_ns == written_at
+    assert export.read_text().splitlines()[0] == "timestamp,close,high,low,open,volume,date"
+    export.with_name("part-0.csv").write_text(export.read_text())
+    with pytest.raises(ValueError, match="did not write"):
+        exports.load_store(spark, folder, warehouse, f"{folder}/quarantine")
+
+
 def test_the_audit_tells_what_each_flattening_does(spark):
     def document(symbol, **arrays):
         whole = chart_document(symbol, {1: 1.0, 2: 2.0})
@@ -148,3 +170,11 @@ def test_a_split_is_a_restatement_but_one_revised_bar_is_not(spark):
     fetched = [known, known | {10: 81.0}, {day: close / 4 for day, close in known.items()} | {11: 1.0}]
     raw = samples.responses(spark, *({"body": chart_body("A", closes)} for closes in fetched))
     assert_rows(history.find_restatements(raw), [("A", 3, 10, 10, 4.0)])
+
+
+def test_bars_from_before_two_splits_get_both_ratios(spark, folder):
+    fetched = [dict.fromkeys(range(day, day + 7), close) for day, close in enumerate([80, 40, 40.4, 10.1], start=1)]
+    raw = samples.responses(spark, *({"body": chart_body("A", closes)} for closes in fetched))
+    rescaled = history.rescale_history(raw.union(raw), folder).select("timestamp", "factor", "adjusted_close")
+    expected = [(1, 0.125, 10.0), (2, 0.25, 10.0), (3, 0.25, 10.1), *((day, 1.0, 10.1) for day in range(4, 11))]
+    assert_rows(rescaled, [(epoch(day), *figures) for day, *figures in expected], tolerance=1e-12)

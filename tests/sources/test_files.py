@@ -132,18 +132,22 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, folder):
 
 def test_storing_by_key_replaces_only_the_given_keys(spark, folder):
     schema = "symbol string, closes array<double>"
-    keys = ["0700", "700", "^A/B=é", "..", "", "__HIVE_DEFAULT_PARTITION__", "ê" * 300]
+    keys = ["0700", "700", "^A/B=é", "..", "*", "", None, "__HIVE_DEFAULT_PARTITION__", "ê" * 300]
     write_json_by_key(table(spark, schema, *((key, [None]) for key in keys)), folder, "symbol")
     write_json_by_key(table(spark, schema, ("0700", [12.0])), folder, "symbol")
     assert_rows(read_json(spark, folder, schema), [("0700", [12.0]), *((key, [None]) for key in keys[1:])])
-    assert len(data_files(folder)) == len(keys)
-    assert json.loads(data_files(f"{folder}/symbol=0700")[0].read_text()) == {"symbol": "0700", "closes": [12.0]}
+    assert len(data_files(folder, "*.json")) == len(keys)
+    assert json.loads(Path(folder, "0700/document.json").read_text()) == {"symbol": "0700", "closes": [12.0]}
+    with pytest.raises(ValueError, match="several documents"):
+        write_json_by_key(table(spark, schema, ("A", []), ("A", [1.0])), folder, "symbol")
 
 
 def test_a_wrong_json_value_becomes_null_but_a_broken_file_fails(spark, folder):
-    lay_out(folder, {"a.json": '{"k":"x","v":[1,"N/A",3]}'})
-    assert_rows(read_json(spark, folder, "k string, v array<int>"), [("x", [1, None, 3])])
+    lay_out(folder, {"a.json": '{"k":"x","v":[1,"N/A",3,true,12.7]}', "export/a.csv": "not,JSON"})
+    assert_rows(read_json(spark, folder, "k string, v array<int>"), [("x", [1, None, 3, None, None])])
     assert read_json(spark, folder).columns == ["k", "v"]
+    lay_out(folder, {"a.json": '{"k":"x","k":"y","v":[false]}'})
+    assert_rows(read_json(spark, folder, "k string, v array<int>"), [("y", [None])])
     # A document that is deliberately cut off, made up for the test.
     lay_out(folder, {"b.json": '{"k":"x","v":[1'})
     with pytest.raises(Exception, match="MALFORMED"):

@@ -9,7 +9,7 @@ import pytest
 from loadstone.cli import main
 from loadstone.plans.changes.merging import ContractTable
 from loadstone.plans.prices.history import PriceHistory
-from loadstone.sources import jdbc
+from loadstone.sources import jdbc, jdbc_loads
 from loadstone.sources.versioned import VersionedTable
 from tests import samples
 from tests.samples import at, chart_body, data_files
@@ -50,6 +50,8 @@ STAGED = "--contracts {bank_contracts} --customers {bank_customers}"
         ("replace-staged --staged {bank_contracts} --warehouse {out} --table result", "result", 2),
         ("sample --target {out} --fraction 1 " + STAGED, "contracts", 1),
         ("load-prices --responses {responses} --storage-root {out}/store --warehouse {out}", "prices", 3),
+        ("load-prices --responses {responses} --storage-root {out} --warehouse {out} --export by-symbol", "prices", 3),
+        ("rescale-prices --responses {responses} --output {out}/result", "result", 3),
         ("backfill --table branch-totals --rows {changes} --target {out}/result " + DAYS, "result", 1),
         ("catch-up --rows {changes} --start-date 2024-01-01 --run-time 2024-01-03 --target {out}", "rows", 1),
         ("publish --changes {changes} --staging-root {out}/staging --production {out}/result", "result", 1),
@@ -91,6 +93,15 @@ def test_defining_a_table(folder, run):
     assert '"custid" NUMBER(19)' in json.loads(Path(folder, "table.json").read_text())["create_table_script"]
 
 
+def test_creating_a_table_and_reloading_its_rejects(spark, folder, run):
+    samples.customers(spark, {"balance": 1.5}, {"address": "x" * 300}).write.parquet(f"{folder}/staged")
+    target = " --warehouse {out} --table result --rejects {out}/rejects"
+    run("create-table --staged {out}/staged --definition {out}/table.json" + target)
+    assert spark.read.parquet(f"{folder}/result").count() == 1
+    run("reload --text-bytes 4000" + target)
+    assert spark.read.parquet(f"{folder}/result").count() == 2
+
+
 def test_a_live_snapshot_of_a_quiet_database(spark, folder, run, database):
     log = "CREATE TABLE log (change_no BIGINT, op CHAR(1), id INT)"
     jdbc.execute(spark, database, "CREATE TABLE t (id INT)", "INSERT INTO t VALUES 1, 2", log)
@@ -108,7 +119,7 @@ def test_compacting(spark, folder, run):
 
 
 def test_commands_on_a_database(spark, folder, inputs, run, database, capsys):
-    jdbc.create_if_missing(spark.read.parquet(inputs["bank_contracts"]), database, "contracts")
+    jdbc_loads.create_if_missing(spark.read.parquet(inputs["bank_contracts"]), database, "contracts")
     # The login is made up for the test.
     Path(folder, "login.json").write_text('{"user": "app", "password": "made-up"}')
     login = "{url} --warehouse-login {out}/login.json"

@@ -4,6 +4,7 @@ import json
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loadstone.operators import queries as operators
 from loadstone.plans.changes import queries as changes
@@ -57,6 +58,7 @@ EXACT = [
     (prices.unwrap_chart_responses, prices.RESPONSE_OUTCOMES_SQL),
     (prices.infer_chart_schema, prices.RESPONSE_PATHS_SQL),
     (prices.prices_load, prices.NEWEST_BARS_SQL),
+    (prices.export_prices_by_symbol, prices.NEWEST_BARS_SQL),
     (prices.load_price_csv_exports, prices.GOOD_CSV_LINES_SQL),
     (prices.locate_formatted_csv, prices.EXPORT_FINDINGS_SQL),
     (prices.merge_price_history, prices.PRICE_HISTORY_SQL),
@@ -87,8 +89,8 @@ EXACT = [
     (sources.bars_through_csv, sources.BARS_SQL),
     (sources.probes_through_csv, sources.PROBES_SQL),
     (sources.export_customers_csv, sources.CUSTOMERS_SQL),
-    (sources.documents_through_json, sources.DOCUMENT_VALUES_SQL),
-    (sources.documents_through_store, sources.DOCUMENT_VALUES_SQL),
+    (sources.documents_through_json, sources.DOCUMENTS_SQL),
+    (sources.documents_through_store, sources.DOCUMENTS_SQL),
     (operators.contract_amounts, operators.CONTRACT_AMOUNTS_SQL),
     (operators.customers_without_codes, operators.CUSTOMERS_WITHOUT_CODES_SQL),
     (operators.customers_with_editor, operators.CUSTOMERS_WITH_EDITOR_SQL),
@@ -105,9 +107,8 @@ EXACT = [
     (operators.last_loaded_rows, operators.LAST_LOADED_ROWS_SQL),
     (operators.contracts_in_three_parts, operators.ALL_CONTRACTS_SQL),
     (operators.quote_extremes, operators.QUOTE_EXTREMES_SQL),
-    (operators.first_quote_closes, operators.FIRST_QUOTE_CLOSES_SQL),
-    (operators.response_metadata, operators.RESPONSE_METADATA_SQL),
-    (operators.metadata_by_symbol, operators.METADATA_BY_SYMBOL_SQL),
+    (operators.quote_positions, operators.QUOTE_POSITIONS_SQL),
+    (operators.typed_chart_results, operators.TYPED_CHART_RESULTS_SQL),
     (operators.bar_dates, operators.BAR_DATES_SQL),
     (operators.local_probe_times, operators.LOCAL_PROBE_TIMES_SQL),
     (operators.probe_intervals, operators.PROBE_INTERVALS_SQL),
@@ -117,15 +118,36 @@ EXACT = [
 UP_TO_ROUNDING = [
     (contracts.top_customers_per_branch, contracts.TOP_CUSTOMERS_SQL),
     (prices.find_restated_histories, prices.RESTATED_HISTORIES_SQL),
+    (prices.rescale_price_history, prices.RESCALED_HISTORY_SQL),
     (prices.price_moving_indicators, prices.MOVING_INDICATORS_SQL),
     (prices.correlated_symbol_pairs, prices.CORRELATED_PAIRS_SQL),
 ]
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of everything that is written or checkpointed, where a job does its real work."""
+    plans, frame = [], type(spark.range(1))
+    make_writer, checkpoint = DataFrameWriter.__init__, frame.checkpoint
+
+    def noted(rows):
+        plans.append(plan_of(rows.select("*")))
+        return rows
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, rows: make_writer(writer, noted(rows)))
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    return plans
+
+
+def test_an_unscalable_write_would_be_noticed(spark, folder, written_plans):
+    spark.range(2).toDF("a").crossJoin(spark.range(2)).write.parquet(f"{folder}/pairs")
+    assert re.search(UNSCALABLE_STEPS, "".join(written_plans))
+
+
 @pytest.mark.parametrize(("query", "sql"), EXACT, ids=[query.__name__ for query, _ in EXACT])
-def test_query_equals_its_sql(spark, data_dir, query, sql):
+def test_query_equals_its_sql(spark, data_dir, written_plans, query, sql):
     result = query(spark, data_dir)
-    assert not re.search(UNSCALABLE_STEPS, plan_of(result))
+    assert not re.search(UNSCALABLE_STEPS, "".join([*written_plans, plan_of(result)]))
     assert_matches_sql(result, sql, data_dir)
 
 
@@ -144,6 +166,20 @@ def test_stored_documents_equal_the_newest_responses_in_content(spark, data_dir)
     assert by_symbol(stored) == by_symbol(expected)
 
 
+def test_keyed_results_equal_the_responses_in_content(spark, data_dir):
+    def contents(rows):
+        return [(number, key, json.loads(text or "null")) for number, key, text in sorted(rows, key=lambda row: row[0])]
+
+    expected = connect(data_dir).execute(operators.CHART_RESULTS_SQL).fetchall()
+    assert contents(operators.chart_results_by_symbol(spark, data_dir).collect()) == contents(expected)
+
+
+def test_both_daily_loads_report_what_they_wrote(spark, data_dir):
+    report = contracts.report_daily_loads(spark, data_dir)
+    assert_matches_sql(report.drop("partition_count"), contracts.DAILY_LOAD_COUNTS_SQL, data_dir)
+    assert report.where("partition_count > 0").count() == 4
+
+
 def test_three_parts_are_evenly_filled(spark, data_dir):
     ((total,),) = connect(data_dir).execute("SELECT count(*) FROM bank_contracts").fetchall()
     for query in (operators.contract_partition_sizes, sources.rebalance_staged_files):
