@@ -9,6 +9,7 @@ the blocks of every path that comes close to the page's best are kept.
 import math
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -25,6 +26,9 @@ FURNITURE_NAMES = frozenset(
     popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar""".split()
 )
 
+# Words by which a page marks its article where it does not use the element of that name.
+ARTICLE_NAMES = frozenset("article entry post story".split())
+
 # A path whose blocks are shorter than this on average, as in menus, counts in proportion.
 PROSE_LENGTH = 60
 MAX_LINKED_SHARE = 0.7
@@ -83,7 +87,7 @@ def _furniture(page: Page, figures: dict[TagPath, _Figures]) -> set[TagPath]:
     """The paths through an element that is marked as furniture.
 
     An article's own header is not. Nor is a form or named element that wraps the content: one that
-    holds ``main``, or the top heading together with most of the text.
+    holds ``main``, or that holds the top heading and is an ``article`` or has most of the text.
     """
     lengths, held = defaultdict(int), defaultdict(set)
     for path in reversed(page.paths):
@@ -92,20 +96,25 @@ def _furniture(page: Page, figures: dict[TagPath, _Figures]) -> set[TagPath]:
         held[path] |= {path.tag} & {"body", "main", "h1"}
         held[path.parent] |= held[path]
 
-    furniture, in_content = set(), _paths_inside(page, {"article", "main"})
+    furniture, in_content = set(), _paths_inside(page, lambda path: path.tag == "main" or _is_article(path))
     for path in page.paths:
         own_header = {"header"} if path in in_content else set()
-        wraps = held[path] - {"h1"} or (held[path] and 2 * lengths[path] > lengths[page.paths[0]])
+        is_central = path.tag == "article" or 2 * lengths[path] > lengths[page.paths[0]]
+        wraps = held[path] - {"h1"} or (held[path] and is_central)
         named = path.tag == "form" or (path.names & FURNITURE_NAMES) - own_header
         if path.parent in furniture or path.tag in FURNITURE_TAGS - own_header or (named and not wraps):
             furniture.add(path)
     return furniture
 
 
-def _paths_inside(page: Page, tags: set[str]) -> set[TagPath]:
+def _is_article(path: TagPath) -> bool:
+    return path.tag == "article" or (path.tag in ("div", "section") and bool(path.names & ARTICLE_NAMES))
+
+
+def _paths_inside(page: Page, is_container: Callable[[TagPath], bool]) -> set[TagPath]:
     inside = set()
     for path in page.paths[1:]:
-        if path.parent.tag in tags or path.parent in inside:
+        if is_container(path.parent) or path.parent in inside:
             inside.add(path)
     return inside
 
@@ -127,7 +136,7 @@ def _smoothed(page: Page, values: dict[TagPath, float]) -> dict[TagPath, float]:
     Text elements, lists, tables and whatever is inside an article pass on their whole total. The
     elements that lay out a page pass on ``DECAY`` of it, which keeps its regions apart.
     """
-    totals, in_article = defaultdict(float, values), _paths_inside(page, {"article"})
+    totals, in_article = defaultdict(float, values), _paths_inside(page, _is_article)
     for path in reversed(page.paths[1:]):
         separates = path.tag in REGION_TAGS and path not in in_article
         totals[path.parent] += totals[path] * (DECAY if separates else 1)

@@ -27,6 +27,9 @@ LAYOUTS = {
         <div id="comments">{f"<article><p>{NOISE}</article>" * 40}</div>""",
     "unnamed regions": f"""<div class="a">{LINKS}</div><div class="b">{STORY}</div>
         <div class="c"><h3>About</h3><p>{NOISE}</p></div><div class="d">Copyright, all rights.</div>""",
+    "named article": f"""<div class=post><div class=post-header>{STORY.replace("</h1>", "</h1></div><div>")}</div></div>
+        <div class=x><p>{NOISE}</div>""",
+    "outweighed article": f"<article class=comments-open>{STORY}</article><ol class=comments>{f'<li>{NOISE}' * 40}",
     "table layout": f"<table><tr><td class=l>{LINKS}<td class=m>{STORY}<tr><td class=f>Printed today.</table>",
     "bare body": f"{LINKS}{STORY}<form><label>{NOISE}</label><button>Send</button></form>",
     "wrapping form": f"<form><div class=top>{LINKS}</div><div>{STORY}</div><p hidden>{NOISE}</p></form>",
