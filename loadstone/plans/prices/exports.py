@@ -12,7 +12,7 @@ from loadstone.sources.listing import list_tree
 from loadstone.sources.objects import folder_name, read_object_lines, write_objects
 from loadstone.sources.parquet_files import write_parquet
 from loadstone.sources.tables import WarehouseTable
-from loadstone.workspace import cached
+from loadstone.workspace import cached, cut_lineage
 
 # The layout of the store: a folder per symbol, with its document and its exports.
 BUCKET = "market"
@@ -52,7 +52,7 @@ def load_store(spark: SparkSession, store_root: str, warehouse: WarehouseTable,
     own = listing.where(path.endswith(f"/{EXPORT_FILE}")).select(F.regexp_extract(path, _SYMBOL_FOLDER, 1))
     if mixed := locate_exports(listing).where("csv_count > 1").join(own.toDF("symbol"), "symbol").first():
         raise ValueError(f"the export folder of {mixed.symbol} also holds files that this job did not write")
-    lines = read_object_lines(listing.where(path.rlike(_EXPORT)), store_root)
+    lines = cut_lineage(read_object_lines(listing.where(path.rlike(_EXPORT)), store_root))
     load_exports(lines, warehouse, quarantine_path, encoded=True)
 
 
