@@ -28,9 +28,10 @@ from loadstone.operators.graph import connected_components
 from loadstone.operators.skew import look_up, row_hash
 from loadstone.workspace import scratch_tables, stored
 
-# A tile is two blocks of about this many shingles. A document counts as at least MIN_LOAD of them.
+# A tile is two blocks of about this many shingles. Its work is its documents times its shingles, so a short
+# document counts as MIN_LOAD of them. Neither number affects the result.
 BLOCK_SHINGLES = 200_000
-MIN_LOAD = 200
+MIN_LOAD = 800
 
 
 def near_duplicates(
