@@ -7,7 +7,6 @@ from loadstone.functions.numbers import MONEY_TOTAL, money_total
 from loadstone.functions.text import is_code
 from loadstone.operators.graph import find_roots
 from loadstone.operators.joins import union_parts
-from loadstone.workspace import cut_lineage
 
 # 2**14 registers keep the standard error of a distinct count under 1%.
 SKETCH_BITS = 14
@@ -41,7 +40,8 @@ def portfolio_rollup(contracts: DataFrame) -> DataFrame:
     """Totals by branch, product and signing year, with subtotals; ``depth`` counts the columns grouped."""
     levels = ["brid", "product", "signed_year"]
     held = contracts.groupBy("brid", "product", F.year("signed_on").alias("signed_year"), "custid")
-    held = cut_lineage(held.agg(F.count("*").alias("contracts"), F.sum("amount").alias("amount")))
+    # The subtotals and the grand total share this one scan and shuffle.
+    held = held.agg(F.count("*").alias("contracts"), F.sum("amount").alias("amount"))
     totals = (
         F.zeroifnull(F.sum("contracts")).alias("contract_count"),
         F.count_distinct("custid").alias("customer_count"),
