@@ -54,7 +54,7 @@ def similar_embeddings(
         figures = F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
         distinct = keep(by_vector.agg(*figures))
 
-        centres = _fit_centres(distinct, probes, sample_size, seed)
+        centres = _fit_centres(distinct, threshold, probes, sample_size, seed)
         placed = keep(distinct.drop("fingerprint").withColumn("cells", _nearest_cells(centres, probes)))
         found = keep(_compare_within_cells(placed, threshold, block_rows))
 
@@ -91,19 +91,24 @@ def _normalised(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(matrix.dtype).tiny)
 
 
-def _fit_centres(distinct: DataFrame, probes: int, sample_size: int, seed: int) -> np.ndarray:
+def _fit_centres(distinct: DataFrame, threshold: float, probes: int, sample_size: int, seed: int) -> np.ndarray:
     """Lloyd's rounds on the sphere. The number of cells balances finding cells against comparing within them."""
     sample = bounded_sample(distinct, "node", sample_size, seed).select("vector").toArrow()["vector"]
     if not len(sample):
         return np.ones((1, 1), np.float32)
     units = _units(sample, int(np.median(np.diff(from_lists(sample)[1])))).astype(np.float32)
     cells = max(min(int(probes * math.sqrt(distinct.count() / 2)), len(units) // MIN_SAMPLED_PER_CELL), 1)
-    centres = units[:cells]
+    centres = _apart(units[:cells], threshold)
     for _ in range(KMEANS_ROUNDS):
         sums = np.zeros_like(centres)
         np.add.at(sums, _closest(units, centres, 1)[:, 0], units)
         centres = np.where(sums.any(axis=1, keepdims=True), _normalised(sums), centres)
-    return centres
+    return _apart(centres, threshold)
+
+
+def _apart(centres: np.ndarray, threshold: float) -> np.ndarray:
+    """Drop each centre that would link with an earlier one: a crowd with many centres would have pairs in no cell."""
+    return centres[~np.tril(centres @ centres.T >= threshold, -1).any(axis=1)]
 
 
 def _closest(units: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:

@@ -53,6 +53,14 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it_is_linked
     assert links[:3_000].mean() >= 0.98
 
 
+def test_a_crowd_with_a_third_of_all_vectors_loses_no_link(spark):
+    random = np.random.default_rng(3)
+    lone = units(random.standard_normal((4_000, 64)))
+    vectors = np.vstack([turned(lone[[0] * 2_000], np.full(2_000, 0.9999), random), lone[1:]])
+    found = similar_embeddings(embeddings(spark, *enumerate(vectors.tolist())))
+    assert_rows(found.groupBy("n_links").count(), [(1_999, 2_000), (0, 3_999)])
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, None], [NAN, 1.0], [INF, 1.0], [INF, 1.0]]
     usable = [(20, [1e300, 1e299]), (21, [1e-300, 0.0]), (21, [1e-300, 0.0]), (22, [-1.0, 0.0]), (None, [1.0, 0.0])]
