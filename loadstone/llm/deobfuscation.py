@@ -1,4 +1,4 @@
-"""Restoring disguised words, such as "1d10t", "i d i o t" or "idiooot", with a noisy-channel model.
+"""Restoring disguised words, such as "1d10t", "i d i o t", "id iot" or "idiooot", with a noisy-channel model.
 
 Every written character has several readings: itself, a letter that it resembles, or nothing if it
 repeats its neighbour or merely spaces the word out. Together they form a lattice. Viterbi decoding
@@ -17,9 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from loadstone.llm.arrays import changes, portions, ranges, row_numbers, row_sums
+from loadstone.llm.arrays import changes, portions, ranges, row_numbers, row_sums, running_totals
 from loadstone.llm.tasks import in_portions, per_text, sum_over_partitions, whole_text
-from loadstone.llm.words import Spelling, spell, split_words
+from loadstone.llm.words import Spelling, Words, spell, split_words
 
 # The letters that digits, signs, and Cyrillic and Greek look-alikes may stand for.
 LOOK_ALIKES = {
@@ -34,6 +34,7 @@ FILLERS = ".-_*~/|+" + GAP + "\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH N
 # The channel: what it costs to write a character in each way.
 LOOK_ALIKE_COST = 2.5
 FILLER_COST = 3.5
+BREAK_COST = 6.0
 DOUBLING_COST = 6.0
 FURTHER_REPEAT_COST = 0.5
 DIGIT_COST = 2.3
@@ -76,7 +77,7 @@ class CharacterModel:
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The same for an Arrow array. Each distinct word is decoded once."""
-        words = split_words(_close_gaps(texts))
+        words = self._tie_fragments(split_words(_close_gaps(texts)))
         spelling = spell(words.vocabulary)
         lattice = _lattice(spelling)
         points = lattice.points[spelling.codes, 0]
@@ -90,6 +91,26 @@ class CharacterModel:
         vocabulary = pc.ascii_trim_whitespace(pa.array(re.sub("  +", " ", lines).split("\n")[:-1], texts.type))
         return words.respelled(vocabulary).joined()
 
+    def _tie_fragments(self, words: Words) -> Words:
+        """Make one entry of a fragment and both its neighbours, so that the spaces between them enter the lattice.
+
+        A word may be a fragment if it costs more to end where it does than to be broken there.
+        """
+        spelling = spell(words.vocabulary)
+        grams = _grams(spelling)
+        ends_abruptly = (grams % SYMBOLS == _END) & (self.costs.ravel()[grams] > BREAK_COST)
+        is_fragment = (row_sums(ends_abruptly, spelling.offsets) > 0)[words.codes]
+        opens = changes(row_numbers(words.offsets)) | ~(is_fragment | np.roll(is_fragment, 1))
+
+        starts = np.flatnonzero(opens)
+        sizes, codes = np.diff(starts, append=len(opens)), words.codes[starts]
+        tied = np.flatnonzero(sizes > 1)
+        runs = Words(words.vocabulary, words.codes[ranges(starts[tied], sizes[tied])], running_totals(sizes[tied]))
+        entries = runs.joined().dictionary_encode()
+        codes[tied] = len(words.vocabulary) + entries.indices.to_numpy()
+        vocabulary = pa.concat_arrays([words.vocabulary, entries.dictionary])
+        return Words(vocabulary, codes, running_totals(opens)[words.offsets])
+
     def _best_paths(
         self, lattice: _Lattice, starts: np.ndarray, sizes: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -126,14 +147,8 @@ def fit_character_model(documents: DataFrame) -> CharacterModel:
         for batch in in_portions(batches):
             words = split_words(batch["text"])
             spelling = spell(words.vocabulary)
-            symbols = np.array([_symbol(_plain(character)) for character in spelling.alphabet])[spelling.codes]
-            grams, in_word = symbols.copy(), np.ones(len(symbols), bool)
-            for distance in range(1, ORDER):
-                earlier = np.roll(symbols, distance)
-                in_word &= earlier != _END
-                grams += in_word * earlier * SYMBOLS**distance
             weights = words.frequencies()[row_numbers(spelling.offsets)]
-            yield np.bincount(grams, weights, SYMBOLS**ORDER)
+            yield np.bincount(_grams(spelling), weights, SYMBOLS**ORDER)
 
     counts = sum_over_partitions(documents.select(whole_text()), gram_counts, (SYMBOLS**ORDER,))
     # An end after an end is just one more mark between two words: it is neither counted nor charged.
@@ -162,6 +177,17 @@ def _symbol(character: str) -> int:
     return _DIGIT if character.isdigit() else _DIGIT + 1 + ord(character) % (SYMBOLS - _DIGIT - 1)
 
 
+def _grams(spelling: Spelling) -> np.ndarray:
+    """For each character as written, the number of the n-gram that it ends within its word."""
+    symbols = np.array([_symbol(_plain(character)) for character in spelling.alphabet])[spelling.codes]
+    grams, in_word = symbols.copy(), np.ones(len(symbols), bool)
+    for distance in range(1, ORDER):
+        earlier = np.roll(symbols, distance)
+        in_word &= earlier != _END
+        grams += in_word * earlier * SYMBOLS**distance
+    return grams
+
+
 def _close_gaps(texts: pa.Array) -> pa.Array:
     """Tie three or more single characters in a row into one word, whose gaps the decoder may keep or drop."""
     spaced = pc.match_substring_regex(texts, r"(^|\s)\S \S \S([^\pL\pN]|$)")
@@ -192,8 +218,10 @@ def _lattice(spelling: Spelling) -> _Lattice:
     repeats = may_be_letter & ~changes(written)
     inner = (np.roll(written, 1) != ord(" ")) & (np.roll(written, -1) != ord(" "))
     fills = inner & np.array([character in FILLERS for character in spelling.alphabet])[spelling.codes]
-    cases = [repeats & np.roll(repeats, 1), fills, repeats]
-    skip_costs = np.select(cases, [FURTHER_REPEAT_COST, FILLER_COST, DOUBLING_COST], np.inf)
+    breaks = written == ord(" ")
+    breaks[spelling.offsets[1:] - 1] = False
+    cases = [repeats & np.roll(repeats, 1), fills, repeats, breaks]
+    skip_costs = np.select(cases, [FURTHER_REPEAT_COST, FILLER_COST, DOUBLING_COST, BREAK_COST], np.inf)
     return _Lattice(spelling.codes, points, symbols, costs[:, :-1], skip_costs)
 
 

@@ -45,6 +45,9 @@ def model(spark):
         ("$tup!d L0SER!", "stupid loser"),
         ("hello i d i o t, good", "hello idiot good"),
         ("m.o.r.o.n s-t-u-p-1-d", "moron stupid"),
+        ("hello id iot good st up1 d story", "hello idiot good stupid story"),
+        ("good moro n. Well", "good moron well"),
+        ("l  o  s  e  r\nstory", "loser story"),
         ("stuuuupiiid l000ser", "stupid loser"),
         ("id​iot mоrоn ｌoser", "idiot moron loser"),
         ("Hello, good story (2024).\nWell...", "hello good story 2024 well"),
@@ -55,6 +58,11 @@ def test_disguises_are_undone_and_plain_words_stay(model, written, meant):
     assert model.characters.restore(pa.array([written])).to_pylist() == [meant]
 
 
+def test_ordinary_words_and_separate_texts_are_never_joined(model):
+    texts = ["good id", "iot well", "", " ".join(words("unseen", 5_000)), "id"]
+    assert model.characters.restore(pa.array(texts)).to_pylist() == texts
+
+
 @pytest.mark.parametrize("word", ["l0o1.s", "1|!1", "a--b4", "$$t7u", "mo00r"])
 def test_the_decoder_finds_the_cheapest_of_all_paths(model, word):
     lattice = deobfuscation._lattice(spell(pa.array([word])))
@@ -79,11 +87,12 @@ def test_disguised_and_buried_abuse_is_caught_and_odd_texts_are_clean(spark, mod
         sprinkled(1_000, 80, INSULTS[:3]),
         sprinkled(1_001, 80, ["1d10t", "s t u p i d", "looooser"]),
         f"{prose('long', 30_000)} {sprinkled(1_002, 80, INSULTS * 2)}",
+        sprinkled(1_004, 80, ["id iot", "stu pid", "los er"]),
     ]
     clean = [sprinkled(1_003, 80, HARMLESS), prose("long", 30_000), None, "", " \n", "1!" * 50_000, "\0 字 \U0001f600"]
     scored = corpus(spark, toxic + clean).select("doc_id", model.score()).collect()
     assert all(0 <= score <= 1 for _, score in scored)
-    assert sorted(doc_id for doc_id, score in scored if score >= TOXICITY_THRESHOLD) == [0, 1, 2]
+    assert sorted(doc_id for doc_id, score in scored if score >= TOXICITY_THRESHOLD) == [0, 1, 2, 3]
 
 
 def test_an_empty_table_teaches_that_nothing_is_toxic(spark):
