@@ -47,7 +47,7 @@ def snapshot(
     source_login: str | None = None,
     splits: list[str] | None = None,
 ) -> None:
-    """Copy source tables into staged Parquet folders. A split is TABLE,COLUMN,RANGES[,LOWER,UPPER]."""
+    """Copy source tables into staged Parquet folders. A split is TABLE,COLUMN[+SPREAD_BY],RANGES[,LOWER,UPPER]."""
     extract.snapshot_tables(spark, _source(spark, source, source_login, splits), tables, staging_root).show()
 
 
@@ -333,11 +333,16 @@ def _database(spark: SparkSession, url: str, login: str | None) -> Database:
     return Database(url, storage.read_record(spark, login) if login else {})
 
 
+def _split(columns: str, ranges: str, *bounds: str) -> Split:
+    column, _, spread_by = columns.partition("+")
+    return Split(column, int(ranges), *bounds, spread_by=spread_by or None)
+
+
 def _source(spark: SparkSession, place: str, login: str | None, splits: list[str] | None) -> Source:
     if not place.startswith("jdbc:"):
         return FolderSource(spark, place)
     parts = (split.split(",") for split in splits or ())
-    by_table = {table: Split(column, int(ranges), *bounds) for table, column, ranges, *bounds in parts}
+    by_table = {table: _split(*details) for table, *details in parts}
     return DatabaseSource(spark, _database(spark, place, login), by_table)
 
 

@@ -148,15 +148,28 @@ def test_clustered_ids_are_read_in_ranges_of_equal_size(spark, database):
     assert [row.row_count for row in partition_profile(extracted).collect()] == pytest.approx([100] * 8, abs=2)
 
 
+@pytest.mark.parametrize(("crowded", "others"), [(500, 2_000), (None, 2_000), (-1, 2_000), (7, 0), (None, 0)])
+def test_a_crowded_value_is_spread_over_several_connections(spark, database, crowded, others):
+    rows = [(10 * n, crowded) for n in range(-3_000, 3_000)] + [(n, n) for n in range(others)] + [(None, crowded)]
+    jdbc_loads.replace_jdbc(table(spark, "id bigint, k bigint", *rows), database, "source")
+    extracted = jdbc.read_jdbc(spark, database, "source", jdbc.Split("k", 8, spread_by="id"))
+    assert_rows(extracted, rows)
+    sizes = [row.row_count for row in partition_profile(extracted).collect()]
+    assert sizes == pytest.approx([len(rows) / 8] * 8, rel=0.05)
+    with pytest.raises(ValueError, match="without bounds"):
+        jdbc.read_jdbc(spark, database, "source", jdbc.Split("k", 8, 0, 9, spread_by="id"))
+
+
 @pytest.mark.parametrize(
     "values",
     [[7] * 9, [0.25, 0.5, None], [-1.5, -0.5, 0.5, 2.5, 2.75, 90.25], range(2**62, 2**62 + 20)],
     ids=["equal", "within one", "fractional", "beyond doubles"],
 )
 def test_awkward_split_values_are_each_read_once(spark, database, values):
-    rows = table(spark, "k decimal(22,2)", *((value and Decimal(value),) for value in values))
+    rows = table(spark, "id int, k decimal(22,2)", *enumerate(value and Decimal(value) for value in values))
     jdbc_loads.replace_jdbc(rows, database, "source")
-    assert_rows(jdbc.read_jdbc(spark, database, "source", jdbc.Split("k", 4)), rows.collect())
+    for split in (jdbc.Split("k", 4), jdbc.Split("k", 4, spread_by="id")):
+        assert_rows(jdbc.read_jdbc(spark, database, "source", split), rows.collect())
 
 
 def test_a_created_table_gets_warehouse_types_and_keeps_values(spark, database):

@@ -125,11 +125,12 @@ def test_commands_on_a_database(spark, folder, inputs, run, database, capsys):
     login = "{url} --warehouse-login {out}/login.json"
     run("append-staged --staged {bank_contracts} --table contracts --warehouse " + login, url=database.url)
     assert "('amount', 'decimal(18,2)')" in capsys.readouterr().out
-    run(
-        "snapshot --source {url} --tables contracts --staging-root {out} --splits contracts,contract_id,2,0,4",
-        url=database.url,
-    )
+    snapshot = "snapshot --source {url} --tables contracts --staging-root {out} --splits contracts,"
+    run(snapshot + "contract_id,2,0,4", url=database.url)
     assert len(data_files(f"{folder}/contracts")) == 2
+    copied = spark.read.parquet(f"{folder}/contracts").count()
+    run(snapshot + "custid+contract_id,2", url=database.url)
+    assert spark.read.parquet(f"{folder}/contracts").count() == copied
 
 
 @pytest.mark.parametrize(
