@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from loadstone.llm.arrays import GOLDEN, as_binary, changes, running_totals, scramble
+from loadstone.llm.arrays import GOLDEN, as_binary, changes, ranges, running_totals, scramble
 from loadstone.llm.suffix_array import GRAM_BYTES, gram_offsets, grams
 
 # A run has at most this many strings, so that a bit for each fits in a 32-bit integer.
@@ -33,11 +33,16 @@ class Runs(NamedTuple):
         """The runs that a mask or a list of numbers selects."""
         return Runs(*(column[chosen] for column in self))
 
+    def singled(self, chosen: np.ndarray) -> "Runs":
+        """The same strings, with each string of the runs that a mask selects in a run of its own."""
+        pieces, sizes = np.where(chosen, self.sizes, 1), np.where(chosen, 1, self.sizes)
+        return Runs(ranges(self.starts, pieces), *(np.repeat(column, pieces) for column in (sizes, *self[2:])))
+
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
     """Every string of ``length`` bytes that lies within one of the texts, in runs with one anchor."""
     choices = min((length - GRAM_BYTES + 1) // 2, MAX_RUN)
-    numbers = grams(np.concatenate([data, np.zeros(length, np.uint8)]))
+    numbers = _padded_grams(data, length)
     positions = np.empty(len(data), np.int32)
     for start in range(0, len(data), _STRETCH):
         end = min(start + _STRETCH, len(data))
@@ -49,20 +54,33 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
     texts = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets)))
     sizes = np.minimum(np.diff(starts, append=len(data)), offsets[texts + 1] - length + 1 - starts)
     starts, texts, sizes = starts[sizes > 0], texts[sizes > 0], sizes[sizes > 0]
+    return Runs(starts, sizes, _hashes(numbers, positions[starts], GRAM_BYTES + choices), texts)
+
 
-    hashes, anchor_starts = np.zeros(len(starts), np.uint64), positions[starts]
-    for offset in gram_offsets(GRAM_BYTES + choices):
-        hashes = scramble(hashes + numbers[anchor_starts + offset])
-    return Runs(starts, sizes, hashes, texts)
+def string_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of all ``length`` bytes from each start."""
+    return _hashes(_padded_grams(data, length), starts, length)
 
 
 def excerpts(data: np.ndarray, runs: Runs, length: int) -> pa.Array:
     """The bytes that each run's strings cover."""
-    widths, widest = runs.sizes + length - 1, length + MAX_RUN
+    widths = runs.sizes + length - 1
+    widest = widths.max(initial=length)
     rows = sliding_window_view(np.concatenate([data, np.zeros(widest, np.uint8)]), widest)[runs.starts]
     return as_binary(rows[np.arange(widest) < widths[:, None]], running_totals(widths))
 
 
+def _padded_grams(data: np.ndarray, length: int) -> np.ndarray:
+    return grams(np.concatenate([data, np.zeros(length, np.uint8)]))
+
+
+def _hashes(numbers: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    hashes = np.zeros(len(starts), np.uint64)
+    for offset in gram_offsets(length):
+        hashes = scramble(hashes + numbers[starts + offset])
+    return hashes
+
+
 def _choose(numbers: np.ndarray, choices: int) -> np.ndarray:
     """Each string's anchor: where the least of its first ``2 * choices`` gram hashes is, modulo ``choices``."""
     places = np.arange(len(numbers), dtype=np.uint32)

@@ -6,7 +6,8 @@ Documents are dealt into blocks of a few megabytes, and blocks and shards exchan
 1. Each block names its anchors, and learns which of them another block has too. Any other bucket
    that holds a single document is finished, and its text stays where it is.
 2. For the open buckets, each block sends every distinct excerpt once. A passage that a third of
-   all documents share thus reaches its shard once per block.
+   all documents share thus reaches its shard once per block. At its edges the excerpts differ from
+   document to document, so such a crowded bucket is dealt over all shards, string by string.
 3. A shard sorts its excerpts' suffixes by bucket-pointer refinement (see ``suffix_array``), which
    brings equal strings together, and answers which of them start in an earlier document too.
 4. The blocks cut those strings out.
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadstone.functions.names import all_named
-from loadstone.llm.anchors import Runs, anchored_runs, excerpts
+from loadstone.llm.anchors import Runs, anchored_runs, excerpts, string_hashes
 from loadstone.llm.arrays import as_binary, as_lists, changes, from_binary, ranges, row_numbers, running_totals
 from loadstone.llm.suffix_array import GRAM_BYTES, group_equal_strings
 from loadstone.session import shuffle_partitions
@@ -34,6 +35,9 @@ from loadstone.workspace import scratch_tables, stored
 
 BLOCK_BYTES = 3 << 20
 
+# A bucket is crowded if one of its blocks has more distinct excerpts in it than this. It does not affect the result.
+CROWD = 16
+
 # What a row weighs beside its text, and about how much a shard sorts at a time, in whole buckets.
 _ROW_BYTES = 64
 _SORTED_BYTES = 1 << 19
@@ -42,6 +46,7 @@ _LAST_ID = 2**63 - 1
 _ALL_STRINGS = -1
 _LONGEST_CHARACTER = 4
 
+# A crowded anchor is listed twice, and the start of a string that is sent on its own has its bits inverted.
 _ANCHORS = "recipient int, sender int, anchor array<int>"
 _EXCERPTS = f"{_ANCHORS}, start array<int>, doc_id array<bigint>, excerpt array<binary>"
 _VERDICTS = "recipient int, sender int, start array<int>, repeated array<int>"
@@ -127,23 +132,29 @@ class _Search:
     whole_characters: bool
 
     def name_anchors(self, rows: pa.Table) -> pa.Table:
-        """Tell the shards which anchors a block has."""
+        """Tell the shards which anchors a block has, and which of them are crowded."""
         block = self._open(rows)
-        anchors = np.sort(block.runs.anchors)
-        return _to_shards(block.number, anchors[changes(anchors)], {})
+        anchors, occurrences = np.unique(block.runs.anchors, return_counts=True)
+        frequent, _, _, firsts = self._excerpts(block, anchors[occurrences > CROWD], anchors[:0])
+        varied, kinds = np.unique(frequent.anchors[firsts], return_counts=True)
+        crowded = varied[kinds > CROWD]
+        return _to_shards(block.number, np.insert(anchors, np.searchsorted(anchors, crowded), crowded), {})
 
     def send_excerpts(self, rows: pa.Table, mail: pa.Table) -> pa.Table:
         """Send the first occurrence of each distinct excerpt whose anchor is in several documents."""
         block, (shards, answers) = self._open(rows), _unpack(mail)
-        in_other_blocks = shards.astype(np.int64) << 32 | answers["anchor"].to_numpy().view(np.uint32)
+        in_other_blocks = np.sort(shards.astype(np.int64) << 32 | answers["anchor"].to_numpy().view(np.uint32))
+        crowded = in_other_blocks[~changes(in_other_blocks)]
         order = np.argsort(block.runs.anchors)
         anchors, ids = block.runs.anchors[order], block.ids_of(block.runs)[order]
         in_other_documents = anchors[~changes(anchors) & changes(ids)]
 
-        runs, distinct, _, firsts = self._excerpts(block, np.concatenate([in_other_blocks, in_other_documents]))
+        runs, distinct, _, firsts = self._excerpts(block, np.append(in_other_blocks, in_other_documents), crowded)
         sent = runs.where(firsts)
-        columns = {"start": sent.starts.astype(np.int32), "doc_id": block.ids_of(sent), "excerpt": distinct}
-        return _to_shards(block.number, sent.anchors, columns)
+        single, buckets = _among(sent.anchors, crowded), sent.anchors.copy()
+        buckets[single] = self._reduced(string_hashes(block.data, sent.starts[single], self.length))
+        starts = np.where(single, ~sent.starts, sent.starts).astype(np.int32)
+        return _to_shards(block.number, buckets, {"start": starts, "doc_id": block.ids_of(sent), "excerpt": distinct})
 
     def judge(self, mail: pa.Table) -> pa.Table:
         """Answer each excerpt with a bit per string: whether an earlier document has that string too."""
@@ -189,16 +200,21 @@ class _Search:
         return pa.table({"others": block.rows["others"], "repeats": repeats, "remaining": remaining})
 
     def _open(self, rows: pa.Table) -> _Block:
-        """The runs' anchors are reduced to a shard number in the high half and 32 bits within the shard."""
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         data, offsets = from_binary(rows["text"])
         runs = anchored_runs(data, offsets, self.length)
-        anchors = (runs.anchors % np.uint64(self.parts << 32)).astype(np.int64)
-        return _Block(rows, data, offsets, runs._replace(anchors=anchors))
+        return _Block(rows, data, offsets, runs._replace(anchors=self._reduced(runs.anchors)))
+
+    def _reduced(self, hashes: np.ndarray) -> np.ndarray:
+        """A shard number in the high half, and 32 bits within the shard."""
+        return (hashes % np.uint64(self.parts << 32)).astype(np.int64)
 
-    def _excerpts(self, block: _Block, anchors: np.ndarray) -> tuple[Runs, pa.Array, np.ndarray, np.ndarray]:
+    def _excerpts(
+        self, block: _Block, anchors: np.ndarray, crowded: np.ndarray
+    ) -> tuple[Runs, pa.Array, np.ndarray, np.ndarray]:
         """The runs with these anchors, their distinct excerpts, each run's excerpt and each excerpt's first run."""
-        runs = block.runs.where(pc.is_in(block.runs.anchors, pa.array(anchors)).to_numpy(zero_copy_only=False))
+        runs = block.runs.where(_among(block.runs.anchors, anchors))
+        runs = runs.singled(_among(runs.anchors, crowded))
         coded = excerpts(block.data, runs, self.length).dictionary_encode()
         codes = coded.indices.to_numpy()
         return runs, coded.dictionary, codes, np.unique(codes, return_index=True)[1]
@@ -217,9 +233,11 @@ class _Search:
 
     def _repeated_strings(self, block: _Block, answers: Mapping[str, pa.Array]) -> tuple[np.ndarray, np.ndarray]:
         """Where in the block the strings to remove start, in order, and the texts that they are in."""
-        order = np.argsort(answers["start"].to_numpy())
-        judged, verdicts = (answers[name].to_numpy()[order] for name in ("start", "repeated"))
-        runs, _, codes, firsts = self._excerpts(block, block.runs.anchors[np.searchsorted(block.runs.starts, judged)])
+        marked = answers["start"].to_numpy()
+        judged, order = np.unique(np.maximum(marked, ~marked), return_index=True)
+        anchors = block.runs.anchors[np.searchsorted(block.runs.starts, judged, "right") - 1]
+        runs, _, codes, firsts = self._excerpts(block, anchors, anchors[marked[order] < 0])
+        verdicts = answers["repeated"].to_numpy()[order]
         ids, first_run = block.ids_of(runs), firsts[codes]
         bits = np.where(ids > ids[first_run], _ALL_STRINGS, verdicts[np.searchsorted(judged, runs.starts[first_run])])
         bits = (bits & ((1 << runs.sizes) - 1)).astype("<u4")
@@ -228,12 +246,18 @@ class _Search:
 
 
 def _shared_anchors(mail: pa.Table) -> pa.Table:
-    """Tell the blocks which of their anchors in this shard another block has too."""
+    """Tell the blocks which of their anchors in this shard another block has too, and which of those are crowded."""
     blocks, named = _unpack(mail)
     anchors = named["anchor"].to_numpy()
+    first_mention = changes(blocks) | changes(anchors)
+    blocks, anchors, crowded = blocks[first_mention], anchors[first_mention], anchors[~first_mention]
     _, codes, holders = np.unique(anchors, return_inverse=True, return_counts=True)
-    shared = holders[codes] > 1
-    return _pack(mail["recipient"][0].as_py(), blocks[shared], {"anchor": anchors[shared]})
+    mentions = (holders[codes] > 1) * (1 + _among(anchors, crowded))
+    return _pack(mail["recipient"][0].as_py(), np.repeat(blocks, mentions), {"anchor": np.repeat(anchors, mentions)})
+
+
+def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return pc.is_in(values, pa.array(wanted)).to_numpy(zero_copy_only=False)
 
 
 def _to_shards(block: int, anchors: np.ndarray, columns: Mapping[str, np.ndarray | pa.Array]) -> pa.Table:

@@ -6,11 +6,13 @@ import re
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadstone.llm import queries, suffix_array
+from loadstone.llm import queries, suffix_array, suffix_dedup
 from loadstone.llm.anchors import anchored_runs
 from loadstone.llm.suffix_dedup import find_repeats, remove_repeats
 from loadstone.sources.parquet_files import load_table
@@ -81,6 +83,34 @@ def test_patchwork_and_odd_rows_are_cut_as_by_brute_force(spark, length):
     assert sorted(results, key=repr) == sorted(brute_force(rows, length), key=repr)
 
 
+def embedded_passage(count):
+    """Rows that all have one passage, each between other words."""
+    return [(number, f"{prose(number, 9)} {prose('shared', 20)} {prose(-1 - number, 9)}") for number in range(count)]
+
+
+@pytest.mark.parametrize("count", [130, 2_000], ids=["crowded in some blocks", "crowded in all blocks"])
+def test_a_passage_in_ever_new_surroundings_is_cut_as_by_brute_force(spark, count):
+    rows = embedded_passage(count)
+    rows += [(None, rows[3][1]), rows[0], (count, rows[5][1] * 2)]
+    found = find_repeats(documents(spark, *rows)).collect()
+    results = [(row.doc_id, list(map(tuple, row.repeats)), bytes(row.remaining)) for row in found]
+    assert sorted(results, key=repr) == sorted(brute_force(rows, 50), key=repr)
+
+
+def test_no_bucket_grows_with_the_documents_that_share_a_passage():
+    def deliver(letters):
+        mail = pa.concat_tables(letters)
+        return [mail.filter(pc.field("recipient") == part) for part in range(search.parts)]
+
+    search = suffix_dedup._Search(length=50, parts=4, whole_characters=False)
+    rows = [{"block": key % 4, "doc_id": key, "text": text.encode()} for key, text in embedded_passage(4_000)]
+    blocks = [pa.Table.from_pylist(rows[part::4]) for part in range(4)]
+    shared = deliver(map(suffix_dedup._shared_anchors, deliver(map(search.name_anchors, blocks))))
+    for mail in deliver(map(search.send_excerpts, blocks, shared)):
+        _, sizes = np.unique(pc.list_flatten(mail["anchor"]), return_counts=True)
+        assert sizes.max() <= suffix_dedup.CROWD * search.parts
+
+
 def test_the_sample_documents_are_cut_as_by_brute_force(spark, data_dir):
     rows = load_table(spark, data_dir, "documents").select("doc_id", "text").collect()
     expected = []
