@@ -41,22 +41,21 @@ def plan_mix(
     and empty texts have size 0. Every row counts, also a repeated one or one without an id, and
     the result does not depend on the order or partitioning of the rows. No rows give no rows.
     """
-    key, key_range, cut = (f"_{uuid.uuid4().hex}" for _ in range(3))
+    key, origin, number, before, cut = (f"_{uuid.uuid4().hex}" for _ in range(5))
     range_bits = shuffle_partitions(documents.sparkSession).bit_length()
     keyed = documents.withColumns({"size": _word_count(), key: F.xxhash64(F.lit(seed), "doc_id", "text")})
-    # Wrapped in a struct, the null source joins like any other.
-    placed = F.struct(F.struct("source").alias("origin"), F.shiftright(key, 64 - range_bits).alias("number"))
-    keyed = keyed.withColumn(key_range, placed)
+    keyed = keyed.withColumns({origin: _origin(), number: F.shiftright(key, 64 - range_bits)})
 
-    sizes = keyed.select(f"{key_range}.*", "size").groupBy("origin", "number").agg(F.sum("size").alias("size"))
-    sizes = stored(sizes, "range-sizes")
-    cuts = _range_cuts(sizes, _targets(sizes, weights, total_share, max_epochs)).toDF(key_range, cut)
+    sizes = stored(keyed.groupBy(origin, number).sum("size").toDF("origin", "number", "size"), "range-sizes")
+    cuts = _range_cuts(sizes, _targets(sizes, weights, total_share, max_epochs)).toDF(origin, number, cut)
 
-    in_range = Window.partitionBy(key_range).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
-    words_left = F.col(cut)["words_left"] - F.sum("size").over(in_range) + F.col("size")
+    # Sorting comes first: the join then needs no further shuffle of the texts, whichever way Spark runs it.
+    in_range = Window.partitionBy(origin, number).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    ordered = keyed.withColumn(before, F.sum("size").over(in_range) - F.col("size"))
+    words_left = F.col(cut)["words_left"] - F.col(before)
     taken = F.col(cut)["epochs"] * F.col("size") + F.least(F.greatest(words_left, F.lit(0)), "size")
     figures = {"source_size": F.col(cut)["source_size"], "target": F.col(cut)["target"], "taken": taken}
-    return keyed.join(cuts, key_range).withColumns(figures).drop(key, key_range, cut)
+    return ordered.join(cuts, [origin, number]).withColumns(figures).drop(key, origin, number, before, cut)
 
 
 def mixed_corpus(plan: DataFrame) -> DataFrame:
@@ -72,6 +71,11 @@ def mixed_corpus(plan: DataFrame) -> DataFrame:
     return rows.withColumn("text", text).drop("size", "source_size", "target", "taken")
 
 
+def _origin() -> Column:
+    """The source as a key that is never null, so that the null source joins like any other."""
+    return F.coalesce(F.concat(F.lit(":"), "source"), F.lit(""))
+
+
 def _word_count() -> Column:
     return F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("bigint")
 
@@ -79,7 +83,7 @@ def _word_count() -> Column:
 def _targets(range_sizes: DataFrame, weights: DataFrame, total_share: float, max_epochs: float) -> DataFrame:
     """Raise the words per unit of weight until the sources below their ceiling take up what is left."""
     positive = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
-    by_origin = positive.groupBy(F.struct("source").alias("origin")).agg(F.max("weight").cast("double").alias("weight"))
+    by_origin = positive.groupBy(_origin().alias("origin")).agg(F.max("weight").cast("double").alias("weight"))
     sources = range_sizes.groupBy("origin").agg(F.sum("size").alias("source_size"))
     sources = stored(sources.join(by_origin, "origin", "left").fillna(0, "weight"), "source-sizes")
 
@@ -101,4 +105,4 @@ def _range_cuts(range_sizes: DataFrame, targets: DataFrame) -> DataFrame:
     epochs = F.expr("budget div greatest(source_size, 1)")
     words_left = F.col("budget") - epochs * F.col("source_size") - F.col("words_before")
     cut = F.struct("source_size", "target", epochs.alias("epochs"), words_left.alias("words_left"))
-    return ranges.select(F.struct("origin", "number"), cut)
+    return ranges.select("origin", "number", cut)

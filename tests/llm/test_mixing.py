@@ -1,8 +1,10 @@
 """Sources are cut at their exact budgets."""
 
 import random
+import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from loadstone.llm.mixing import cyclic_weights, mixed_corpus, plan_mix
 from loadstone.session import session_settings
 from tests.comparison import assert_rows
 from tests.llm.corpora import prose, split, with_clashes
-from tests.samples import table
+from tests.samples import plan_of, table
 
 
 def sourced(spark, *rows):
@@ -68,5 +70,19 @@ def test_the_mixed_texts_hold_exactly_the_budget(spark):
     assert sorted((row.epoch, long.startswith(row.text)) for row in mixed if row.doc_id == 1) == [(0, True), (1, True)]
 
 
+@pytest.mark.parametrize(("planned", "adaptive"), [("-1", "-1"), ("-1", "10m"), ("10m", "10m")])
+def test_the_texts_are_shuffled_once_whatever_may_be_broadcast(spark, planned, adaptive):
+    rows = sourced(spark, *((number, f"src{number % 3}", prose(number, 20)) for number in range(90)))
+    limits = {"spark.sql.autoBroadcastJoinThreshold": planned}
+    limits["spark.sql.adaptive.autoBroadcastJoinThreshold"] = adaptive
+    with session_settings(spark, limits):
+        plan = plan_mix(rows, weighted(spark, {"src0": 1, "src1": 2}))
+        plan.collect()
+    final, _, details = plan_of(plan).partition("== Initial Plan ==")
+    shuffles = re.findall(r" Exchange \((\d+)", final)
+    inputs = (re.search(rf"\n\({step}\) Exchange\n(.*)", details)[1] for step in shuffles)
+    assert sum("text#" in columns for columns in inputs) == 1
+
+
 def test_an_empty_table_mixes_to_nothing(spark):
     assert plan_mix(sourced(spark), cyclic_weights(sourced(spark), (1,))).isEmpty()
