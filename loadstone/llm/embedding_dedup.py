@@ -4,6 +4,10 @@ Spherical k-means divides the directions into cells. Every vector enters its few
 that pairs astride a border still meet, and vectors are compared within cells by matrix products.
 A pair counts in the first cell that it shares. Equal vectors are reduced to one beforehand, a
 crowded cell is cut into tiles, and a tile reports a row per vector, never its pairs.
+
+The vectors within half the threshold's angle of a centre are its core. Any two of them link, by the
+triangle inequality, so their links follow from the core's size, and a crowd of near copies costs
+no more than as many other vectors.
 """
 
 import math
@@ -26,6 +30,12 @@ MIN_SAMPLED_PER_CELL = 8
 # Matrix products take this many rows of their left side at a time.
 PRODUCT_ROWS = 512
 
+_TILE = ("cell", "dimension", "low_block", "high_block")
+_NO_CORE = -1
+
+# Cores are narrowed by this much in cosine, which is far more than rounding can add.
+_CORE_MARGIN = 1e-9
+
 
 def similar_embeddings(
     vectors: DataFrame,
@@ -55,8 +65,9 @@ def similar_embeddings(
         distinct = keep(by_vector.agg(*figures))
 
         centres = _fit_centres(distinct, threshold, probes, sample_size, seed)
-        placed = keep(distinct.drop("fingerprint").withColumn("cells", _nearest_cells(centres, probes)))
-        found = keep(_compare_within_cells(placed, threshold, block_rows))
+        placed = distinct.withColumn("place", _place(centres, probes, threshold))
+        placed = keep(placed.select("node", "copies", "vector", "place.*"))
+        found = keep(_links_in_tiles(_tiles(placed, block_rows), threshold).unionByName(_links_in_cores(placed)))
 
         partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
         outcomes = distinct.drop("vector").join(partners, "node", "left")
@@ -122,37 +133,75 @@ def _closest(units: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     return np.sort(closest)
 
 
-def _nearest_cells(centres: np.ndarray, probes: int) -> Column:
-    def nearest(vectors: pa.Array) -> pa.Array:
-        units = _units(vectors, centres.shape[1])
-        return matrix_as_lists(_closest(units, centres.astype(float), min(probes, len(centres))))
+def _place(centres: np.ndarray, probes: int, threshold: float) -> Column:
+    """A struct of each vector's nearest ``cells`` and the ``core`` that it lies in, if any."""
+    centres, dimension = _normalised(centres.astype(float)), centres.shape[1]
+    core_cosine = math.cos(math.acos(threshold) / 2) + _CORE_MARGIN
+
+    def place(vectors: pa.Array) -> pa.Array:
+        units = _units(vectors, dimension)
+        cells = _closest(units, centres, min(probes, len(centres)))
+        cores, same_length = np.full(len(units), _NO_CORE, np.int32), vectors.value_lengths().to_numpy() == dimension
+        for choices in cells.T:
+            within = same_length & ((units * centres[choices]).sum(axis=1) >= core_cosine)
+            cores[within] = choices[within]
+        return pa.StructArray.from_arrays([matrix_as_lists(cells), pa.array(cores)], ["cells", "core"])
+
+    return F.arrow_udf(place, "cells array<int>, core int")("vector")
+
 
-    return F.arrow_udf(nearest, "array<int>")("vector")
+def _links_in_cores(placed: DataFrame) -> DataFrame:
+    """For each vector in a core: the rows of the core's other vectors, and its least vector."""
+    members = placed.where(F.col("core") != _NO_CORE)
+    # At most one row per cell, and there are fewer cells than sampled vectors.
+    cores = F.broadcast(members.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("node").alias("leader")))
+    return members.join(cores, "core").select("node", (F.col("rows") - F.col("copies")).alias("partners"), "leader")
 
 
-def _compare_within_cells(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
+    """The vectors, once for each tile that they are in.
+
+    A cell's crowd is its largest core, if that fills a block. The other vectors fill the cell's first
+    blocks and the crowd the rest. Two blocks, or one with itself, form a tile unless both are the crowd's.
+    """
     entries = placed.withColumn("cell", F.explode("cells"))
+    crowd = F.max(F.when((F.col("core") != _NO_CORE) & (F.col("count") >= block_rows), F.struct("count", "core")))
+    crowd_size = F.zeroifnull(crowd["count"])
+    parts = entries.groupBy("cell", "core").count()
+    layouts = parts.groupBy("cell").agg(
+        crowd["core"].alias("crowd"),
+        F.ceil(crowd_size / block_rows).alias("inside"),
+        F.ceil((F.sum("count") - crowd_size) / block_rows).alias("outside"),
+    )
+
+    inside, outside, draw = F.col("inside"), F.col("outside"), F.xxhash64("node")
+    is_inside = F.col("core") == F.col("crowd")
+    block = F.when(is_inside, outside + F.pmod(draw, inside)).otherwise(F.pmod(draw, outside))
+    partners = F.sequence(F.lit(0), F.when(is_inside, outside).otherwise(outside + inside) - 1)
     # One row per cell, and there are fewer cells than sampled vectors.
-    sizes = F.broadcast(entries.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
-    dealt = entries.join(sizes, "cell").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    dealt = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = entries.join(F.broadcast(layouts.where(outside > 0)), "cell")
+    dealt = dealt.select(*entries.columns, block.alias("block"), F.explode(partners).alias("partner"))
     tile = {
         "dimension": F.array_size("vector"),
         "low_block": F.least("block", "partner"),
         "high_block": F.greatest("block", "partner"),
     }
+    return dealt.withColumns(tile).drop("partner")
+
+
+def _links_in_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
     # Tiles cost far more than their bytes suggest, so their number of tasks is not left to adaptive execution.
-    spread = dealt.withColumns(tile).repartition(shuffle_partitions(placed.sparkSession), "cell", *tile)
-    return spread.groupBy("cell", *tile).applyInArrow(
+    spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
+    return spread.groupBy(*_TILE).applyInArrow(
         lambda rows: _compare_tile(rows, threshold), "node bigint, partners bigint, leader bigint"
     )
 
 
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each vector with links in the tile: the rows that it links to, and the least vector that they lead to."""
+    """For each vector with links beyond its core: the rows that it links to, and the least vector they lead to."""
     tile = tile.sort_by("node")
-    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    cell, dimension, low, high = (tile[name][0].as_py() for name in ("cell", "dimension", "low_block", "high_block"))
+    nodes, copies, cores, blocks = (tile[name].to_numpy() for name in ("node", "copies", "core", "block"))
+    cell, dimension, low, high = (tile[name][0].as_py() for name in _TILE)
     units, cells = _units(tile["vector"], dimension), matrix_from_lists(tile["cells"])
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     right_units = units[right].T
@@ -161,6 +210,7 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     for start in range(0, len(left), PRODUCT_ROWS):
         rows = left[start : start + PRODUCT_ROWS]
         linked = units[rows] @ right_units >= threshold
+        linked &= (cores[rows, None] != cores[right]) | (cores[right] == _NO_CORE)
         if low == high:
             linked &= rows[:, None] < right
         if linked.any():

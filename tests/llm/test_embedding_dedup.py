@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from loadstone.llm import embedding_dedup
 from loadstone.llm.embedding_dedup import similar_embeddings
 from tests.comparison import assert_rows
 from tests.llm.corpora import least_reachable, with_clashes
@@ -61,6 +62,36 @@ def test_a_crowd_with_a_third_of_all_vectors_loses_no_link(spark):
     assert_rows(found.groupBy("n_links").count(), [(1_999, 2_000), (0, 3_999)])
 
 
+def test_the_core_and_the_fringe_of_a_crowd_are_linked_as_by_brute_force(spark):
+    random = np.random.default_rng(4)
+    lone = units(random.standard_normal((30, 6)))
+    crowd = turned(lone[[0] * 300], random.uniform(0.95, 1, 300), random)
+    vectors = random.permutation(np.vstack([lone, crowd, crowd[:20]]))
+
+    linked = links_of(vectors)
+    least = least_reachable(range(len(vectors)), np.argwhere(linked).tolist())
+    padded = (len(vectors), [*lone[0].tolist(), 0.0])
+    found = similar_embeddings(embeddings(spark, *enumerate(vectors.tolist()), padded), block_rows=30)
+    expected = [(i, int(linked[i].sum()), least[i], i == least[i]) for i in least]
+    assert_rows(found, [*expected, (len(vectors), 0, len(vectors), True)])
+
+
+def test_a_crowd_is_sent_once_to_each_of_its_cells(spark, monkeypatch):
+    sent, compare = [], embedding_dedup._links_in_tiles
+
+    def counted(tiles, threshold):
+        sent.append(tiles.count())
+        return compare(tiles, threshold)
+
+    monkeypatch.setattr(embedding_dedup, "_links_in_tiles", counted)
+    random = np.random.default_rng(5)
+    lone = units(random.standard_normal((11, 64)))
+    vectors = np.vstack([turned(lone[[0] * 2_000], np.full(2_000, 0.99), random), lone[1:]])
+    found = similar_embeddings(embeddings(spark, *enumerate(vectors.tolist())), probes=2, block_rows=50)
+    assert_rows(found.groupBy("n_links").count(), [(1_999, 2_000), (0, 10)])
+    assert sent[0] <= 2 * (2_000 + 10 * 41)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, None], [NAN, 1.0], [INF, 1.0], [INF, 1.0]]
     usable = [(20, [1e300, 1e299]), (21, [1e-300, 0.0]), (21, [1e-300, 0.0]), (22, [-1.0, 0.0]), (None, [1.0, 0.0])]
