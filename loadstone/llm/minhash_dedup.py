@@ -8,6 +8,9 @@ A bucket is never expanded into pairs. Equal sets are reduced to one, and each m
 only with the bucket's least document. That settles a bucket of near copies of any size. Where it
 leaves a bucket in several components, the documents outside the largest are compared with all
 others, in tiles of bounded size that report only links which join components.
+
+Only shingles that several components hold can count towards such a link. Their number bounds a
+document's similarity to all others, so texts that merely share a template are not paired at all.
 """
 
 from collections.abc import Callable
@@ -33,6 +36,9 @@ from loadstone.workspace import scratch_tables, stored
 BLOCK_SHINGLES = 200_000
 MIN_LOAD = 800
 
+# The roles of a bucket's members, in the order of their blocks; see ``_with_roles``.
+_ROLES = ("strong", "weak", "inside")
+
 
 def near_duplicates(
     documents: DataFrame,
@@ -137,7 +143,8 @@ def _components(
 ) -> list[DataFrame]:
     """Two mappings to apply in turn: documents to their first components, and those to the final ones."""
     first = keep(connected_components(_links_to_least(members, sets, min_percent)))
-    tiles = look_up(_open_tiles(members, first), sets, ["doc_id"], "inner")
+    contenders = keep(_with_roles(keep(_unsettled(members, first)), sets, min_percent))
+    tiles = look_up(_tiles(contenders), sets, ["doc_id"], "inner")
     bridges = tiles.groupBy("bucket", "low_block", "high_block").applyInArrow(
         lambda tile: _bridges(tile, min_percent), "one bigint, other bigint"
     )
@@ -165,31 +172,67 @@ def _similar(shared: Column | np.ndarray, both_sizes: Column | np.ndarray, min_p
     return (100 + min_percent) * shared >= min_percent * both_sizes
 
 
-def _open_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that still span several components, once for each tile that they are in.
+def _load() -> Column:
+    return F.greatest("n_shingles", F.lit(MIN_LOAD))
+
 
-    The documents outside a bucket's largest component fill its first blocks, and those inside the
-    others. Two blocks form a tile unless both are inside. Buckets with the same members count once.
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of buckets that still span several components, and whether they are ``inside`` the largest.
+
+    Buckets with the same members count once.
     """
     # A bucket of two has had its only pair compared.
     placed = _with_component(members.where(F.col("members") > 2), [components])
     parts = placed.groupBy("bucket", "component").agg(
-        F.sum(F.greatest("n_shingles", F.lit(MIN_LOAD))).alias("load"), F.bit_xor(F.xxhash64("doc_id")).alias("roll")
+        F.sum(_load()).alias("load"), F.bit_xor(F.xxhash64("doc_id")).alias("roll")
     )
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("load", "component"))["component"].alias("largest"),
-        F.ceil(F.max("load") / BLOCK_SHINGLES).alias("inside"),
-        F.ceil((F.sum("load") - F.max("load")) / BLOCK_SHINGLES).alias("outside"),
+        F.count("*").alias("parts"),
         F.bit_xor("roll").alias("roll"),
     )
-    layout = F.min(F.struct("bucket", "largest", "inside", "outside")).alias("layout")
-    open_buckets = buckets.where(F.col("outside") > 0).groupBy("roll").agg(layout).select("layout.*")
-
-    inside, outside, draw = F.col("inside"), F.col("outside"), F.xxhash64("doc_id")
-    is_inside = F.col("component") == F.col("largest")
-    block = F.when(is_inside, outside + F.pmod(draw, inside)).otherwise(F.pmod(draw, outside))
-    partners = F.sequence(F.lit(0), F.when(is_inside, outside).otherwise(outside + inside) - 1)
-    dealt = look_up(placed, open_buckets, ["bucket"], "inner").select(
+    first = F.min(F.struct("bucket", "largest")).alias("first")
+    open_buckets = buckets.where(F.col("parts") > 1).groupBy("roll").agg(first).select("first.*")
+    return look_up(placed, open_buckets, ["bucket"], "inner").select(
+        "bucket", "doc_id", "n_shingles", "component", (F.col("component") == F.col("largest")).alias("inside")
+    )
+
+
+def _with_roles(unsettled: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The members that may still link to another component, each with its ``role``.
+
+    An outsider is strong if the shingles that other components hold too would link it to a text of its
+    own size, and weak if only to a smaller one. Two weak documents therefore never link.
+    """
+    documents = unsettled.groupBy("doc_id", "component").agg(F.bool_and("inside").alias("inside"))
+    held = documents.join(sets, "doc_id").withColumn("shingle", F.explode("shingles"))
+    holders = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("several"))
+    common = look_up(held.where(~F.col("inside")), holders.where("several"), ["shingle"], "inner")
+    counted = look_up(unsettled, common.groupBy("doc_id").agg(F.count("*").alias("shared")), ["doc_id"])
+
+    shared, size = F.col("shared"), F.col("n_shingles")
+    role = (
+        F.when(F.col("inside"), "inside")
+        .when(_similar(shared, 2 * size, min_percent), "strong")
+        .when(_similar(shared, size + shared, min_percent), "weak")
+    )
+    return counted.select("bucket", "doc_id", "n_shingles", "component", role.alias("role")).dropna(subset="role")
+
+
+def _tiles(contenders: DataFrame) -> DataFrame:
+    """The members, once for each tile that they are in. Two blocks form a tile unless both are weak or both inside."""
+    loads = {role: F.sum(F.when(F.col("role") == role, _load()).otherwise(0)) for role in _ROLES}
+    layouts = contenders.groupBy("bucket").agg(*(F.ceil(loads[role] / BLOCK_SHINGLES).alias(role) for role in _ROLES))
+    strong, weak, inside = map(F.col, _ROLES)
+    is_strong, is_weak = F.col("role") == "strong", F.col("role") == "weak"
+    start = F.when(is_strong, 0).when(is_weak, strong).otherwise(strong + weak)
+    own = F.when(is_strong, strong).when(is_weak, weak).otherwise(inside)
+
+    skipped = F.when(is_strong, 0).otherwise(own)
+    numbers = F.sequence(F.lit(0), strong + weak + inside - skipped - 1)
+    partners = F.transform(numbers, lambda number: F.when(number < start, number).otherwise(number + skipped))
+    block = start + F.pmod(F.xxhash64("doc_id"), own)
+    dealt = look_up(contenders, layouts.where(strong + weak > 0), ["bucket"], "inner").select(
         "bucket", "doc_id", "component", block.alias("block"), F.explode(partners).alias("partner")
     )
     tile = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}

@@ -56,6 +56,23 @@ def test_links_that_avoid_the_least_member_of_a_bucket_are_found(spark, monkeypa
     assert_rows(near_duplicates(corpus(spark, texts), bands=1, band_size=0), brute_force(texts))
 
 
+def test_texts_that_only_share_a_template_are_not_paired_with_each_other(spark, monkeypatch):
+    sent, deal = [], minhash_dedup._tiles
+
+    def counted(contenders):
+        sent.append(deal(contenders).count())
+        return deal(contenders)
+
+    monkeypatch.setattr(minhash_dedup, "_tiles", counted)
+    monkeypatch.setattr(minhash_dedup, "BLOCK_SHINGLES", 8_000)
+    forms = [words("form", 104) + words(seed, 18 + seed % 25) for seed in range(300)]
+    # These reach one another only through the last, which is their bare template.
+    letters = [*(words("letter", 104) + words(-seed, 30 + seed) for seed in range(1, 7)), words("letter", 104)]
+    texts = [*map(" ".join, forms + letters)]
+    assert_rows(near_duplicates(corpus(spark, texts), bands=1, band_size=0), brute_force(texts))
+    assert sent[0] <= 2 * len(texts)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 50), prose(2, 50)
     rows = documents(spark, (-4, text), (-4, text), (9, text), (None, other), (2**62, other), (5, None), (6, None))
