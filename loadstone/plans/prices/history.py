@@ -13,7 +13,7 @@ from loadstone.plans.prices.responses import FETCH_ORDER, series_of, unusable, u
 from loadstone.session import run_together
 from loadstone.sources.parquet_files import write_parquet
 from loadstone.sources.versioned import KeyedTable
-from loadstone.workspace import cut_lineage
+from loadstone.workspace import cut_lineage, stored
 
 BAR_KEY = ("symbol", "timestamp")
 
@@ -90,7 +90,9 @@ def rescale_history(responses: DataFrame, path: str) -> DataFrame:
     totals = logs.groupBy("symbol").agg(F.sum("log").alias("total"))
     factor = F.exp(F.round(F.col("total") - F.col("so_far"), 14)).alias("factor")
     factors = look_up(summed, totals, ["symbol"], "inner").select("response_id", factor)
-    rescaled = latest.join(factors, "response_id").select(*BAR_KEY, "response_id", "close", "factor")
+
+    # Both sides grow with the history and take far more memory than their files suggest, so neither is broadcast.
+    rescaled = latest.join(factors.hint("merge"), "response_id").select(*BAR_KEY, "response_id", "close", "factor")
     return write_parquet(rescaled.withColumn("adjusted_close", F.col("close") * F.col("factor")), path)
 
 
@@ -107,9 +109,14 @@ def _restatement_ratios(closes: DataFrame) -> DataFrame:
 
 
 def _observed_closes(responses: DataFrame, counts: Column) -> DataFrame:
-    """One close per response and timestamp: the one at the last position among those that count."""
+    """One close per response and timestamp: the one at the last position among those that count.
+
+    They are stored as files, whose size Spark knows. A checkpoint would keep the estimate from before
+    the bodies were expanded, which is so low that joins would broadcast the bars of a whole history.
+    """
     bars = observed_bars(unwrap(responses, typed=True)).select(*BAR_KEY, *FETCH_ORDER, "position", "close")
-    return cut_lineage(latest_per_key(bars.where(counts), ["response_id", "timestamp"], ["position"]).drop("position"))
+    closes = latest_per_key(bars.where(counts), ["response_id", "timestamp"], ["position"]).drop("position")
+    return stored(closes, "closes")
 
 
 def _refetched_closes(responses: DataFrame) -> DataFrame:

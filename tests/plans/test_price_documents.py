@@ -1,11 +1,14 @@
 """From raw responses to stored documents, exports and the price history."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
 
 from loadstone.plans.prices import documents, exports, history, loads, responses
+from loadstone.session import session_settings
+from loadstone.sources.parquet_files import write_parquet
 from loadstone.sources.tables import DatabaseTable, FolderTable
 from tests import samples
 from tests.comparison import assert_rows
@@ -178,3 +181,29 @@ def test_bars_from_before_two_splits_get_both_ratios(spark, folder):
     rescaled = history.rescale_history(raw.union(raw), folder).select("timestamp", "factor", "adjusted_close")
     expected = [(1, 0.125, 10.0), (2, 0.25, 10.0), (3, 0.25, 10.1), *((day, 1.0, 10.1) for day in range(4, 11))]
     assert_rows(rescaled, [(epoch(day), *figures) for day, *figures in expected], tolerance=1e-12)
+
+
+@pytest.fixture
+def long_fetches(spark, folder):
+    """Responses in a file, from whose size Spark estimates every later step."""
+    closes = [{day: number + day / 997 for day in range(1, 251)} for number in range(40)]
+    raw = samples.responses(spark, *({"body": chart_body(f"S{n // 2}", bars)} for n, bars in enumerate(closes)))
+    return write_parquet(raw.coalesce(1), f"{folder}/responses")
+
+
+def broadcast_columns(rows):
+    inputs = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan_of(rows))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def test_rescaling_never_broadcasts_the_bars(folder, long_fetches, monkeypatch):
+    monkeypatch.setattr(history, "write_parquet", lambda rows, path: rows)
+    rescaled = history.rescale_history(long_fetches, f"{folder}/rescaled")
+    assert not broadcast_columns(rescaled) & {"timestamp", "close", "factor"}
+    assert rescaled.count() == 20 * 250
+
+
+def test_many_revisions_are_not_mistaken_for_a_small_table(spark, long_fetches):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        joined = history.find_revisions(long_fetches).join(spark.range(10**6).toDF("response_id"), "response_id")
+        assert "new_close" not in broadcast_columns(joined)
