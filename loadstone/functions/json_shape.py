@@ -2,7 +2,7 @@
 
 import json
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,8 +48,8 @@ def json_shape(text: Column) -> Column:
         return json.dumps([{"path": path, "json_type": json_type} for path, json_type in sorted(found)])
 
     # The helpers are local so that they travel with the task and executors need not import this package.
-    @F.pandas_udf("string")
-    def shapes_of(bodies: pd.Series) -> pd.Series:
-        return bodies.map(shape_of)
+    @F.arrow_udf("string")
+    def shapes_of(bodies: pa.Array) -> pa.Array:
+        return pa.array((shape_of(body.as_py()) for body in bodies), bodies.type)
 
     return shapes_of(text)

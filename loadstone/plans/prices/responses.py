@@ -8,8 +8,9 @@ from loadstone.functions.json_values import as_text, fit, is_object, member, par
 from loadstone.operators.merge import latest_per_key
 from loadstone.operators.nested import compute_once, expand_struct, parse_json
 from loadstone.plans.prices.documents import SERIES_SCHEMA
+from loadstone.session import session_settings
 from loadstone.sources.parquet_files import write_parquet
-from loadstone.workspace import cached
+from loadstone.workspace import cached, stored
 
 RESPONSE_SCHEMA = "response_id bigint, requested_symbol string, fetched_at timestamp_ntz, http_status int, body string"
 _CHART_SCHEMA = f"chart struct<result: array<struct<{SERIES_SCHEMA}>>>"
@@ -17,6 +18,9 @@ _CHART_SCHEMA = f"chart struct<result: array<struct<{SERIES_SCHEMA}>>>"
 # Of two responses the greater in these columns is the newer.
 FETCH_ORDER = ("fetched_at", "response_id")
 
+# A Python worker needs several times the size of its batch. A batch ends with the body that fills it; none is cut.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 def is_usable() -> Column:
     """Whether an unwrapped response holds a document with a symbol."""
@@ -93,9 +97,10 @@ def infer_paths(responses: DataFrame) -> DataFrame:
     """Every path and JSON type found in the bodies, with the number of responses that have it.
 
     Each body is first reduced to its shape, so only shapes are shuffled and each is expanded once.
+    Bodies reach Python in small batches. That is a session setting, so the work is done in this call.
     """
     shaped = responses.select("response_id", json_shape(F.col("body")).alias("shape"))
-    return (
+    paths = (
         shaped.distinct()
         .groupBy("shape")
         .count()
@@ -103,3 +108,5 @@ def infer_paths(responses: DataFrame) -> DataFrame:
         .groupBy("path", "json_type")
         .agg(F.sum("count").alias("response_count"))
     )
+    with session_settings(responses.sparkSession, _SMALL_BATCHES):
+        return stored(paths, "paths")

@@ -4,7 +4,9 @@ import json
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from loadstone.plans.prices import documents, exports, history, loads, responses
 from loadstone.session import session_settings
@@ -47,6 +49,25 @@ def test_filtering_on_the_outcome_does_not_repeat_the_parse(spark, data_dir):
     assert plan_of(unwrapped.where(responses.is_usable())).count("parseJson(concat") == 1
 
 
+def test_paths_are_inferred_from_a_few_megabytes_of_bodies_at_a_time(spark, monkeypatch):
+    def batch_size_as_path(bodies: pa.Array) -> pa.Array:
+        return pa.array([json.dumps([{"path": str(bodies.nbytes)}])] * len(bodies))
+
+    monkeypatch.setattr(responses, "json_shape", F.arrow_udf(batch_size_as_path, "string"))
+    raw = spark.range(500, numPartitions=1).toDF("response_id").withColumn("body", F.lit("{}".ljust(40_000)))
+    batches = responses.infer_paths(raw).collect()
+    assert max(int(batch.path) for batch in batches) < 4_000_000
+    assert sum(batch.response_count for batch in batches) == 500
+
+
+def test_a_body_larger_than_a_batch_gives_all_its_paths(spark):
+    raw = samples.responses(spark, {"body": json.dumps({"note": "x" * 5_000_000, "é": [1.0]})}, {"body": '{"é":[]}'})
+    assert_rows(
+        responses.infer_paths(raw.union(raw).coalesce(1)),
+        [("note", "string", 1), ("é", "array", 2), ("é[]", "fraction", 1)],
+    )
+
+
 def test_the_store_keeps_whole_documents_and_untouched_symbols(spark, folder):
     store = f"{folder}/store"
     first = samples.responses(
