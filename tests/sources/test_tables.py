@@ -255,6 +255,38 @@ def test_a_stopped_reload_neither_loses_nor_doubles_rejects(spark, folder, wareh
     assert_rows(spark.read.parquet(path), [("x" * 5_000, "t:max_4000_bytes")])
 
 
+@pytest.mark.parametrize("load_id", [None, "monday"])
+def test_a_folder_refuses_text_over_its_limit_until_it_is_widened(spark, folder, load_id):
+    short = table(spark, "k int, t string", (123_456, "éé"), (2, None))
+    longer = table(spark, "k int, t string", (3, ""), (4, "ééé"))
+    FolderTable(spark, folder).create_if_missing(short, text_bytes=4)
+    target = FolderTable(spark, folder)
+    target.create_if_missing(short, text_bytes=99)
+    target.append(short)
+    with pytest.raises(ValueError, match="t:max_4_bytes"):
+        target.append(longer, load_id)
+    assert_rows(target.read(), short.collect())
+
+    for size in (10, 10, 5):
+        target.widen_text(size)
+    target.append(longer, load_id)
+    with pytest.raises(ValueError, match="t:max_10_bytes"):
+        target.append(longer.withColumn("t", F.repeat("t", 2)))
+    assert_rows(spark.read.parquet(folder), short.collect() + longer.collect())
+
+
+def test_widening_sets_no_limit_on_a_folder_that_was_made_or_replaced_without_one(spark, folder):
+    rows = table(spark, "t string", ("x" * 20,))
+    made, replaced = FolderTable(spark, f"{folder}/made"), FolderTable(spark, f"{folder}/replaced")
+    made.create_if_missing(rows)
+    replaced.create_if_missing(rows, text_bytes=4)
+    replaced.replace(rows.limit(0))
+    for target in (made, replaced):
+        target.widen_text(10)
+        target.append(rows)
+        assert_rows(target.read(), rows.collect())
+
+
 def test_database_errors_fail_the_load_and_leave_nothing_behind(spark, database):
     with pytest.raises(Exception, match="does not exist"):
         jdbc_loads.append_jdbc(spark.range(3), database, "absent")
