@@ -4,9 +4,11 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loadstone.session import local_session
 from loadstone.sources.jdbc import Database
+from tests.samples import plan_of
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -44,6 +46,26 @@ def folder(tmp_path):
     return str(tmp_path)
 
 
+@pytest.fixture
+def run_plans(spark, monkeypatch):
+    """The plans of all that is written, checkpointed, collected or counted from now on."""
+    plans, frame = [], type(spark.range(1))
+
+    def note(owner, name):
+        action = getattr(owner, name)
+
+        def noted(*arguments):
+            plans.extend(plan_of(rows.select("*")) for rows in arguments if isinstance(rows, frame))
+            return action(*arguments)
+
+        monkeypatch.setattr(owner, name, noted)
+
+    note(DataFrameWriter, "__init__")
+    for name in ("checkpoint", "collect", "count"):
+        note(frame, name)
+    return plans
+
+
 @pytest.fixture
 def database(spark):
     """An empty Derby database in the memory of the session's own process."""

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -113,6 +114,35 @@ def test_replace_load_without_contracts_empties_the_table(spark, folder, source,
     assert warehouse.read().isEmpty()
 
 
+def test_reports_count_null_keys_repeats_and_empty_extracts(spark, folder, source, contracts, customers):
+    def counts(load, day):
+        report = load(spark, source, f"{folder}/staging", FolderTable(spark, f"{folder}/{load.__name__}"), at(day))
+        staged = spark.read.parquet(f"{folder}/staging/enriched_contracts")
+        assert report.partition_count == staged.select("_metadata.file_name").distinct().count()
+        return (*report[:3], *report[4:])
+
+    contracts.write.parquet(f"{source.folder}/bank_contracts.parquet", mode="append")
+    assert counts(loads.append_load, 8) == (8, 4, 10, 4, 6, 6)
+    assert counts(loads.replace_load, 8) == (8, 4, 10, 0, 10, 10)
+    contracts.limit(0).write.parquet(f"{source.folder}/bank_contracts.parquet", mode="overwrite")
+    customers.limit(0).write.parquet(f"{source.folder}/bank_customers.parquet", mode="overwrite")
+    assert counts(loads.append_load, 9) == (0, 0, 0, 0, 0, 6)
+    assert counts(loads.replace_load, 9) == (0, 0, 0, 0, 0, 0)
+
+
+def row_scans(plans):
+    """How many Parquet scans go through rows, rather than taking a count from the footers."""
+    text = "".join(plans)
+    return len(re.findall(r"\(\d+\) (?:Batch)?Scan parquet", text)) - text.count("PushedAggregation: [COUNT(*)]")
+
+
+def test_a_report_does_not_read_the_staged_rows_again(spark, folder, source, run_plans):
+    loads.replace_load(spark, source, f"{folder}/staging", FolderTable(spark, f"{folder}/warehouse"))
+    *staging, _table_count = run_plans
+    # Two extracts, the two sides of the join, and the load.
+    assert row_scans(staging) == 5
+
+
 def test_a_stopped_refresh_resumes_at_its_load_with_its_own_time(spark, folder, source, monkeypatch):
     warehouse = VersionedTable(spark, f"{folder}/warehouse")
 

@@ -18,7 +18,14 @@ from loadstone.sources import storage
 from loadstone.sources.csv_files import read_csv, read_lines, write_csv
 from loadstone.sources.json_files import read_json, write_json, write_json_by_key
 from loadstone.sources.listing import count_files, list_files
-from loadstone.sources.parquet_files import read_parquet_tree, rebalance_files, write_parquet, write_parquet_legacy
+from loadstone.sources.parquet_files import (
+    filled_file_count,
+    read_parquet_tree,
+    rebalance_files,
+    stored_row_counts,
+    write_parquet,
+    write_parquet_legacy,
+)
 from loadstone.workspace import scratch_folder
 from tests.comparison import assert_rows
 from tests.samples import INF, NAN, data_files, table
@@ -40,6 +47,21 @@ def test_writing_replaces_the_dataset(spark, folder):
     assert_rows(write_parquet(table(spark, "t string", ("new",)), folder), [("new",)])
 
 
+def test_stored_counts_hold_for_split_and_empty_files_and_leave_the_settings(spark, folder):
+    spark.range(5000).write.option("parquet.block.size", 1024).parquet(f"{folder}/a b")
+    write_parquet(table(spark, "t string", (None,), (None,)), f"{folder}/nulls")
+    write_parquet(spark.range(0), f"{folder}/none")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        before = spark.conf.getAll
+        assert stored_row_counts(spark, f"{folder}/none", f"{folder}/a b", f"{folder}/nulls") == [0, 5000, 2]
+        assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize(("kept", "files"), [("true", 4), ("id < 20", 2), ("id >= 10", 3), ("id > 99", 0)])
+def test_only_files_with_rows_are_counted(spark, folder, kept, files):
+    assert filled_file_count(write_parquet(spark.range(40, numPartitions=4).where(kept), f"{folder}/a b")) == files
+
+
 @pytest.mark.parametrize("write", [write_parquet, write_csv, write_json])
 def test_an_input_is_never_overwritten(spark, folder, write):
     staged = write_parquet(spark.range(5), f"{folder}/a b/data")
