@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadstone.operators.columns import project
 from loadstone.operators.quality import max_bytes, split_by_rules
 from loadstone.sources import jdbc, jdbc_loads, storage
-from loadstone.sources.parquet_files import load_table, read_parquet, write_parquet
+from loadstone.sources.parquet_files import load_table, read_parquet, stored_row_counts, write_parquet
 
 
 class Source(Protocol):
@@ -111,6 +111,9 @@ class FolderTable(WarehouseTable):
     def replace(self, rows: DataFrame) -> None:
         write_parquet(rows, self.path)
 
+    def row_count(self) -> int:
+        return stored_row_counts(self.spark, self.path)[0]
+
     def widen_text(self, size: int) -> None:
         if (limit := self._text_limit()) is not None and limit < size:
             self._limits().add(str(size), {})

@@ -138,9 +138,19 @@ def row_scans(plans):
 
 def test_a_report_does_not_read_the_staged_rows_again(spark, folder, source, run_plans):
     loads.replace_load(spark, source, f"{folder}/staging", FolderTable(spark, f"{folder}/warehouse"))
-    *staging, _table_count = run_plans
     # Two extracts, the two sides of the join, and the load.
-    assert row_scans(staging) == 5
+    assert row_scans(run_plans) == 5
+
+
+def test_an_append_does_not_read_the_rows_of_earlier_loads(spark, folder, source, run_plans):
+    warehouse = FolderTable(spark, f"{folder}/warehouse")
+
+    def table_rows(load_id):
+        return loads.append_load(spark, source, f"{folder}/staging", warehouse, at(9), load_id=load_id).table_rows
+
+    assert [table_rows(load_id) for load_id in ("monday", "tuesday", "tuesday")] == [3, 6, 6]
+    # Per run: two extracts, the two sides of the join, the rejects, and the load, which a repeat skips.
+    assert row_scans(run_plans) == 6 + 6 + 5
 
 
 def test_a_stopped_refresh_resumes_at_its_load_with_its_own_time(spark, folder, source, monkeypatch):
