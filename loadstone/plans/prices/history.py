Shuffle each fetched close as a row once, not three times

Symptom: rescale_price_history shuffled 207 MB for 12 MB of responses.
Evidence: 2.66 million closes fed three shuffles of single rows: to drop repeats (73 MB), to compare fetches (67 MB) and to pick each bar's latest close (49 MB).
Fix: Repeats now meet while each response is still one row of arrays (20 MB), and the latest close is picked from the stored comparison, where a bar's closes already lie together (13 MB). Their partitions are not merged, so no sort grows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 808 -> 767 s, shuffle 2.89 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.13 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3232 -> 2518 s, shuffle 18.35 -> 8.31 GB, spill 0.00 -> 0.00 GB, read 10.71 -> 5.78 GB, longest task 56 -> 38 s, peak JVM execution memory of a task 872 -> 738 MB; with hot keys, at 1 GB of input CPU 788 -> 764 s, shuffle 2.88 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.13 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 268 -> 336 MB.

@@ -1,5 +1,7 @@
 """What overlapping fetches of one symbol add up to, and where they disagree."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,9 @@ from loadstone.operators.merge import latest_per_key
 from loadstone.operators.nested import expand_struct, zip_to_rows
 from loadstone.operators.ordered import scan_in_order
 from loadstone.operators.skew import look_up
-from loadstone.plans.prices.documents import BAR_FIELDS
+from loadstone.plans.prices.documents import BAR_FIELDS, QUOTE_FIELDS
 from loadstone.plans.prices.responses import FETCH_ORDER, series_of, unusable, unwrap
-from loadstone.session import run_together
+from loadstone.session import run_together, session_settings
 from loadstone.sources.parquet_files import write_parquet
 from loadstone.sources.versioned import KeyedTable
 from loadstone.workspace import cut_lineage, stored
@@ -23,12 +25,21 @@ RATIO_TOLERANCE = 0.01
 MIN_RESTATED_BARS = 5
 
 
-def observed_bars(unwrapped: DataFrame) -> DataFrame:
-    """The bars of each usable response's first quote that have a time and a close, with their ``position``."""
+def observed_bars(unwrapped: DataFrame, fields: Sequence[str] = QUOTE_FIELDS, by_response: bool = False) -> DataFrame:
+    """The bars of each usable response's first quote that have a time and a close, with their ``position``.
+
+    ``fields`` are the quote's values to keep, 'close' among them. ``by_response`` drops the copies of
+    a response and partitions by ``response_id`` while the bars are still arrays. That is a far smaller
+    shuffle than one of single bars, and grouping the bars by their response then needs no other.
+    """
     first_quotes = series_of(unwrapped).select(
         *FETCH_ORDER, "symbol", "timestamp", F.get("indicators.quote", 0).alias("quote")
     )
-    bars = zip_to_rows(expand_struct(first_quotes, "quote"), BAR_FIELDS, keep_incomplete=True, position_as="position")
+    series = expand_struct(first_quotes, "quote", fields)
+    if by_response:
+        contents = F.collect_set(F.struct(*series.drop("response_id").columns)).alias("contents")
+        series = series.groupBy("response_id").agg(contents).select("response_id", F.inline("contents"))
+    bars = zip_to_rows(series, ["timestamp", *fields], keep_incomplete=True, position_as="position")
     return bars.where(F.col("timestamp").isNotNull() & F.col("close").isNotNull())
 
 
@@ -81,8 +92,12 @@ def rescale_history(responses: DataFrame, path: str) -> DataFrame:
     always come from the closes as fetched, so a rerun rescales nothing twice.
     """
     closes = _observed_closes(responses, is_finite_positive(F.col("close")))
-    latest = latest_per_key(closes, BAR_KEY, FETCH_ORDER)
-    fetches = closes.select("symbol", *FETCH_ORDER).distinct().join(_restatement_ratios(closes), "response_id", "left")
+
+    # Comparing brings each bar's closes together. Read from there, only the latest of them is shuffled again.
+    compared = _store(scan_in_order(closes, BAR_KEY, FETCH_ORDER, previous={"earlier": F.col("close")}), "compared")
+    latest = latest_per_key(compared.drop("earlier"), BAR_KEY, FETCH_ORDER)
+    ratios = _restatement_ratios(compared)
+    fetches = closes.select("symbol", *FETCH_ORDER).distinct().join(ratios, "response_id", "left")
 
     # A product over the later fetches is the symbol's total of logarithms less their running sum.
     logs = cut_lineage(fetches.withColumn("log", F.zeroifnull(F.ln("ratio"))))
@@ -96,9 +111,8 @@ def rescale_history(responses: DataFrame, path: str) -> DataFrame:
     return write_parquet(rescaled.withColumn("adjusted_close", F.col("close") * F.col("factor")), path)
 
 
-def _restatement_ratios(closes: DataFrame) -> DataFrame:
+def _restatement_ratios(compared: DataFrame) -> DataFrame:
     """The median ``ratio`` of new to earlier closes, for the responses in which most closes follow it."""
-    compared = scan_in_order(closes, BAR_KEY, FETCH_ORDER, previous={"earlier": F.col("close")})
     quotient, ratio = F.col("close") / F.col("earlier"), F.col("ratio")
     fetches = compared.groupBy("response_id").agg(
         F.median(quotient).alias("ratio"), F.collect_list(quotient).alias("quotients")
@@ -114,9 +128,15 @@ def _observed_closes(responses: DataFrame, counts: Column) -> DataFrame:
     They are stored as files, whose size Spark knows. A checkpoint would keep the estimate from before
     the bodies were expanded, which is so low that joins would broadcast the bars of a whole history.
     """
-    bars = observed_bars(unwrap(responses, typed=True)).select(*BAR_KEY, *FETCH_ORDER, "position", "close")
+    bars = observed_bars(unwrap(responses, typed=True), ["close"], by_response=True)
     closes = latest_per_key(bars.where(counts), ["response_id", "timestamp"], ["position"]).drop("position")
-    return stored(closes, "closes")
+    return _store(closes, "closes")
+
+
+def _store(closes: DataFrame, label: str) -> DataFrame:
+    """``stored``, without merging partitions by size: closes take far more room in a sort than in a shuffle."""
+    with session_settings(closes.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        return stored(closes, label)
 
 
 def _refetched_closes(responses: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadstone.plans.prices import documents, exports, history, loads, responses
-from loadstone.session import session_settings
+from loadstone.session import session_settings, shuffle_partitions
 from loadstone.sources.parquet_files import write_parquet
 from loadstone.sources.tables import DatabaseTable, FolderTable
 from tests import samples
@@ -204,6 +204,27 @@ def test_bars_from_before_two_splits_get_both_ratios(spark, folder):
     assert_rows(rescaled, [(epoch(day), *figures) for day, *figures in expected], tolerance=1e-12)
 
 
+def test_rescaling_takes_the_last_sound_close_of_odd_and_repeated_responses(spark, folder):
+    def body(symbol, timestamps, closes):
+        document = {"meta": {"symbol": symbol}, "timestamp": timestamps, "indicators": {"quote": [{"close": closes}]}}
+        return json.dumps({"chart": {"result": [document]}})
+
+    # The uneven and broken bodies are made up for the test.
+    uneven = {"response_id": 1, "body": body("A", [1, 1, 1, None, 2, 3], [5, 6, -1, 7, 8])}
+    raw = samples.responses(
+        spark,
+        uneven,
+        uneven,
+        {"response_id": 3, "fetched_at": None, "body": body("A", [2, 3], [1, 9])},
+        {"response_id": 4, "body": body("B", [1, 2], [1, 2])},
+        {"response_id": 4, "body": body("B", [3, 1], [3, 4])},
+        *({"body": text} for text in (None, "{", body(None, [1], [1]), body("C", None, [1]), body("C", [1], None))),
+    )
+    kept = [("A", 1, 1, 6.0), ("A", 2, 1, 8.0), ("A", 3, 3, 9.0), ("B", 1, 4, 4.0), ("B", 2, 4, 2.0), ("B", 3, 4, 3.0)]
+    assert_rows(history.rescale_history(raw, folder), [(*bar, 1.0, bar[-1]) for bar in kept])
+    assert_rows(history.rescale_history(raw.limit(0), folder), [])
+
+
 @pytest.fixture
 def long_fetches(spark, folder):
     """Responses in a file, from whose size Spark estimates every later step."""
@@ -224,6 +245,19 @@ def test_rescaling_never_broadcasts_the_bars(folder, long_fetches, monkeypatch):
     assert rescaled.count() == 20 * 250
 
 
+def test_copies_are_dropped_in_one_shuffle_of_whole_responses(folder, long_fetches, run_plans):
+    history.rescale_history(long_fetches, f"{folder}/rescaled")
+    parsing = run_plans[0]
+    assert re.findall(r"hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", parsing)) == ["response_id"]
+
+
+def test_the_latest_closes_are_read_from_files_that_keep_each_bar_together(spark, folder, long_fetches, monkeypatch):
+    monkeypatch.setattr(history, "write_parquet", lambda rows, path: rows)
+    closes = spark.read.parquet(*history.rescale_history(long_fetches, f"{folder}/rescaled").inputFiles())
+    assert len(closes.inputFiles()) == shuffle_partitions(spark)
+    assert closes.select(*history.BAR_KEY, "_metadata.file_name").distinct().count() == 20 * 250
+
+
 def test_many_revisions_are_not_mistaken_for_a_small_table(spark, long_fetches):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
         joined = history.find_revisions(long_fetches).join(spark.range(10**6).toDF("response_id"), "response_id")
